@@ -8,6 +8,18 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from casegrid.functions.calendar import epoch_day, utc_month, utc_year
+from casegrid.functions.scalar import blank_to_empty
+from casegrid.functions.sqltext import int_array, quote
+from casegrid.operators.reshape import (
+    LOCATION,
+    collapse_locations,
+    day_columns,
+    melt_measure_raw,
+    melt_packed,
+    pack_days,
+    packed_wide,
+)
 from casegrid.operators.series import COUNTS, SMOOTHED
 
 
@@ -63,3 +75,293 @@ def refined_top_rows(refined: DataFrame, k: int = 20) -> DataFrame:
     stacked = reduce(DataFrame.unionByName, tops)
     w = Window.partitionBy("measure").orderBy(F.desc("value"), "pais", "data")
     return stacked.select("measure", F.row_number().over(w).alias("rank"), "pais", "data", "value")
+
+
+# Name of each wide measure table and its column in the trusted table.
+MEASURES = {
+    "confirmed": "quantidade_confirmados",
+    "deaths": "quantidade_mortes",
+    "recovered": "quantidade_recuperados",
+}
+TRUSTED_ROW = (
+    "pais",
+    "estado",
+    "latitude",
+    "longitude",
+    "data",
+    *COUNTS,
+    "ano",
+    "mes",
+)
+
+
+def _null_sum(values: Column) -> Column:
+    """Sum of an array's non-null elements; NULL when every element is NULL."""
+    return F.aggregate(
+        values,
+        F.lit(None).cast("bigint"),
+        lambda acc, x: F.when(x.isNull(), acc).otherwise(F.coalesce(acc, F.lit(0).cast("bigint")) + x),
+    )
+
+
+def source_monthly_totals(wide: DataFrame, measure: str) -> DataFrame:
+    """Per (country as stored, year, month): the sum of a wide table's cells, repeated rows
+    included; NULL and '' countries are groups of their own; all-NULL sums are NULL.
+
+    Each row is first folded into one partial sum per month (a few dozen
+    values instead of one per day), and the grouped sum then combines partial
+    sums on the map side.
+    """
+    months: dict[tuple[int, int], list[str]] = {}
+    for d in day_columns(wide):
+        months.setdefault((d.day.year, d.day.month), []).append(d.name)
+    parts = F.expr(
+        "array("
+        + ", ".join(
+            f"named_struct('ano', {y}, 'mes', {m}, 'v', "
+            f"aggregate({_sql_cells(cols)}, CAST(NULL AS BIGINT), "
+            "(acc, x) -> CASE WHEN x IS NULL THEN acc ELSE coalesce(acc, 0L) + x END))"
+            for (y, m), cols in sorted(months.items())
+        )
+        + ")"
+    )
+    folded = wide.select(F.col("country_region").alias("pais"), F.inline(parts))
+    return folded.groupBy("pais", "ano", "mes").agg(F.sum("v").alias("source_total")).withColumn(
+        "measure", F.lit(measure)
+    )
+
+
+def reconcile_monthly_totals(sources: dict[str, DataFrame], trusted: DataFrame) -> DataFrame:
+    """Monthly totals per country and measure, source cells against trusted rows.
+
+    A group missing on one side gets NULL there; ``matches`` is true when both
+    sides have the group and the totals are equal or both NULL.
+    """
+    src = reduce(DataFrame.unionByName, [source_monthly_totals(df, m) for m, df in sources.items()])
+    src = src.withColumn("_s", F.lit(True))
+    stacked = stack_measures(trusted, ["pais", "ano", "mes"], list(MEASURES.values()))
+    names = F.create_map(*[x for m, c in MEASURES.items() for x in (F.lit(c), F.lit(m))])
+    tgt = (
+        stacked.groupBy("pais", "ano", "mes", "measure")
+        .agg(F.sum("value").alias("trusted_total"))
+        .withColumn("measure", names[F.col("measure")])
+        .withColumn("_t", F.lit(True))
+    )
+    cond = (
+        (src["measure"] == tgt["measure"])
+        & src["pais"].eqNullSafe(tgt["pais"])
+        & (src["ano"] == tgt["ano"])
+        & (src["mes"] == tgt["mes"])
+    )
+    j = src.join(tgt, cond, "full")
+    both = src["_s"].isNotNull() & tgt["_t"].isNotNull()
+    return j.select(
+        F.coalesce(src["measure"], tgt["measure"]).alias("measure"),
+        F.when(src["_s"].isNotNull(), src["pais"]).otherwise(tgt["pais"]).alias("pais"),
+        F.coalesce(src["ano"], tgt["ano"]).cast("int").alias("ano"),
+        F.coalesce(src["mes"], tgt["mes"]).cast("int").alias("mes"),
+        "source_total",
+        "trusted_total",
+        (both & src["source_total"].eqNullSafe(tgt["trusted_total"])).alias("matches"),
+    )
+
+
+def unpivot_checksum(sources: dict[str, DataFrame], trusted: DataFrame) -> DataFrame:
+    """Per measure: cell count, sum of the wide cells, sum of their long form and sum of
+    the trusted column (NULL as 0 everywhere), and whether the first two agree."""
+    zero = F.lit(0).cast("bigint")
+    rows = []
+    for measure, wide in sources.items():
+        days = day_columns(wide)
+        row_sum = F.expr(f"aggregate({_sql_cells(d.name for d in days)}, 0L, (acc, x) -> acc + coalesce(x, 0L))")
+        raw = wide.agg(
+            (F.count(F.lit(1)) * F.lit(len(days))).cast("bigint").alias("cells"),
+            F.coalesce(F.sum(row_sum), zero).alias("raw_sum"),
+        ).withColumn("measure", F.lit(measure))
+        melted = melt_measure_raw(wide).agg(
+            F.coalesce(F.sum(F.coalesce("value", zero)), zero).alias("melted_sum")
+        ).withColumn("measure", F.lit(measure))
+        rows.append(raw.join(melted, "measure"))
+    wide_side = reduce(DataFrame.unionByName, rows)
+    stacked = stack_measures(trusted, [], list(MEASURES.values()))
+    names = F.create_map(*[x for m, c in MEASURES.items() for x in (F.lit(c), F.lit(m))])
+    tgt = stacked.groupBy(names[F.col("measure")].alias("measure")).agg(
+        F.coalesce(F.sum(F.coalesce("value", zero)), zero).alias("trusted_sum")
+    )
+    out = wide_side.join(tgt, "measure", "left").withColumn(
+        "trusted_sum", F.coalesce("trusted_sum", zero)
+    )
+    return out.select(
+        "measure",
+        "cells",
+        "raw_sum",
+        "melted_sum",
+        "trusted_sum",
+        (F.col("raw_sum") == F.col("melted_sum")).alias("melt_matches"),
+    )
+
+
+def location_pairs(wide: DataFrame) -> DataFrame:
+    """Distinct (pais, estado) of a wide table, NULL read as ''."""
+    return wide.select(
+        blank_to_empty("country_region").alias("pais"), blank_to_empty("province_state").alias("estado")
+    ).distinct()
+
+
+def composite_key_collisions(sources: dict[str, DataFrame]) -> DataFrame:
+    """(pais, estado) pairs whose underscore-joined key equals another pair's."""
+    pairs = reduce(DataFrame.unionByName, [location_pairs(df) for df in sources.values()]).distinct()
+    keyed = pairs.withColumn("composite_key", F.concat_ws("_", "pais", "estado"))
+    n = F.count(F.lit(1)).over(Window.partitionBy("composite_key"))
+    return keyed.withColumn("_n", n).filter(F.col("_n") > 1).select("composite_key", "pais", "estado")
+
+
+def location_coverage(sources: dict[str, DataFrame]) -> DataFrame:
+    """Per (pais, estado) of any table: which tables report it and whether it reaches trusted."""
+    flags = [f"in_{name}" for name in sources]
+    parts = [
+        location_pairs(df).select(
+            "pais", "estado", *[F.lit(f == f"in_{name}").alias(f) for f in flags]
+        )
+        for name, df in sources.items()
+    ]
+    merged = reduce(DataFrame.unionByName, parts).groupBy("pais", "estado").agg(
+        *[F.max(f).alias(f) for f in flags]
+    )
+    return merged.withColumn(
+        "reaches_trusted", F.col("in_confirmed") & (F.col("pais") != "")
+    )
+
+
+def conflicting_duplicates(sources: dict[str, DataFrame]) -> DataFrame:
+    """Locations (country, province as stored, NULLs equal) listed more than once in a table,
+    with their number of rows, of distinct coordinate pairs, and whether all copies are equal."""
+    parts = []
+    for name, wide in sources.items():
+        days = day_columns(wide, drop_invalid=True)
+        extra = [c for c in wide.columns if c not in ("province_state", "country_region", "lat", "lon") and c not in {d.name for d in days}]
+        rowval = F.struct("lat", "lon", pack_days(days).alias("vals"), *[F.col(f"`{c}`") for c in extra])
+        g = wide.groupBy(F.col("country_region").alias("pais"), F.col("province_state").alias("estado")).agg(
+            F.count(F.lit(1)).alias("rows"),
+            F.count_distinct(F.struct("lat", "lon")).alias("coordinate_pairs"),
+            F.count_distinct(rowval).alias("_versions"),
+        )
+        parts.append(
+            g.filter(F.col("rows") > 1).select(
+                F.lit(name).alias("source"),
+                "pais",
+                "estado",
+                "rows",
+                "coordinate_pairs",
+                (F.col("_versions") == 1).alias("identical"),
+            )
+        )
+    return reduce(DataFrame.unionByName, parts)
+
+
+def trusted_rule_checks(trusted: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Validate trusted rows. Returns (violations, clean rows).
+
+    Violations: one row per input row and broken rule, named in ``rule``:
+    'empty_country', 'null_day', 'calendar_mismatch', 'negative_count', and
+    'repeated_row' for each copy after the first of an identical row. Clean
+    rows are the rest: one copy of each row that breaks no per-row rule.
+    Copies are counted with a grouped aggregate, so a row repeated many times
+    never gathers in one task.
+    """
+    cols = list(TRUSTED_ROW)
+    counted = trusted.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
+    pais, data = F.col("pais"), F.col("data")
+    differs = (F.col("ano") != utc_year(data)) | (F.col("mes") != utc_month(data))
+    rules = {
+        "empty_country": pais.isNull() | (pais == ""),
+        "null_day": data.isNull(),
+        "calendar_mismatch": F.col("ano").isNull() | F.col("mes").isNull() | F.coalesce(differs, F.lit(False)),
+        "negative_count": reduce(lambda a, b: a | b, [F.coalesce(F.col(m) < 0, F.lit(False)) for m in COUNTS]),
+    }
+    flags = F.array(*[F.when(cond, F.lit(rule)) for rule, cond in rules.items()])
+    flagged = counted.withColumn("_broken", F.filter(flags, lambda r: r.isNotNull()))
+    per_row = flagged.select(
+        *cols, "_copies", F.explode("_broken").alias("rule")
+    ).select("rule", *cols, F.explode(F.array_repeat(F.lit(1), F.col("_copies").cast("int"))).alias("_x"))
+    repeated = flagged.filter(F.col("_copies") > 1).select(
+        F.lit("repeated_row").alias("rule"),
+        *cols,
+        F.explode(F.array_repeat(F.lit(1), (F.col("_copies") - 1).cast("int"))).alias("_x"),
+    )
+    violations = per_row.unionByName(repeated).drop("_x")
+    clean = flagged.filter(F.size("_broken") == 0).select(*cols)
+    return violations, clean
+
+
+DROPPED_COLUMNS = ("source", "reason", "pais", "estado", "latitude", "longitude", "data", "value")
+
+
+def _copies(n: Column) -> Column:
+    """Generator of ``n`` identical rows (nothing for n <= 0)."""
+    return F.explode(F.array_repeat(F.lit(1), F.greatest(n, F.lit(0)).cast("int")))
+
+
+def dropped_cells(sources: dict[str, DataFrame]) -> DataFrame:
+    """Every raw cell that the trusted build does not carry, with the reason.
+
+    'no_country': confirmed cells whose country is NULL or ''. 'duplicate':
+    among cells of one table, location and day, all but one cell holding
+    the largest value. 'unmatched': deduplicated deaths or recovered cells
+    whose (country, province, day) has no kept confirmed cell.
+
+    Duplicates are found on packed rows: copies of a location collapse into
+    (version, count) pairs with partial aggregation, and only locations with
+    more than one row are unpivoted.
+    """
+    parts = []
+    anchor_keys = None
+    anchor_days: set[int] = set()
+    for name, wide in sources.items():
+        days = day_columns(wide)
+        packed = packed_wide(wide, days, fill_country=False)
+        pais = F.col("pais")
+        if name == "confirmed":
+            empty = pais.isNull() | (pais == "")
+            parts.append(
+                melt_packed(packed.filter(empty), days, LOCATION).select(
+                    F.lit(name).alias("source"), F.lit("no_country").alias("reason"), *LOCATION, "data", "value"
+                )
+            )
+            packed = packed.filter(~empty)
+            anchor_keys = packed.select("pais", "estado").distinct().withColumn("_anchored", F.lit(True))
+            anchor_days = {d.number for d in days}
+        versions = packed.groupBy(*LOCATION, "vals").agg(F.count(F.lit(1)).alias("_n"))
+        loc_rows = F.sum("_n").over(Window.partitionBy(*LOCATION))
+        repeated = versions.withColumn("_rows", loc_rows).filter(F.col("_rows") > 1)
+        cells = melt_packed(repeated.select(*LOCATION, "_n", "vals"), days, [*LOCATION, "_n"])
+        by_value = cells.groupBy(*LOCATION, "data", "value").agg(F.sum("_n").alias("_n"))
+        best = F.max("value").over(Window.partitionBy(*LOCATION, "data"))
+        kept = F.col("value").eqNullSafe(best)
+        dups = by_value.withColumn("_drop", F.when(kept, F.col("_n") - 1).otherwise(F.col("_n")))
+        parts.append(
+            dups.select(
+                F.lit(name).alias("source"), F.lit("duplicate").alias("reason"), *LOCATION, "data", "value", _copies(F.col("_drop")).alias("_x")
+            ).drop("_x")
+        )
+        if name != "confirmed":
+            collapsed = collapse_locations(packed)
+            flagged = collapsed.join(anchor_keys, ["pais", "estado"], "left") if anchor_keys is not None else collapsed.withColumn("_anchored", F.lit(None).cast("boolean"))
+            cells = melt_packed(flagged, days, [*LOCATION, "_anchored"])
+            day_known = F.lit(False) if not anchor_days else _epoch_day_in(cells, anchor_days)
+            unmatched = cells.filter(F.col("_anchored").isNull() | ~day_known)
+            parts.append(
+                unmatched.select(
+                    F.lit(name).alias("source"), F.lit("unmatched").alias("reason"), *LOCATION, "data", "value"
+                )
+            )
+    return reduce(DataFrame.unionByName, parts).select(*DROPPED_COLUMNS)
+
+
+def _epoch_day_in(cells: DataFrame, numbers: set[int]) -> Column:
+    return F.array_contains(int_array(sorted(numbers)), epoch_day("data"))
+
+
+def _sql_cells(names) -> str:
+    """SQL text of an array of the named cells as bigints."""
+    return "array(" + ", ".join(f"CAST({quote(n)} AS BIGINT)" for n in names) + ")"

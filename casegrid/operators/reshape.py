@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from casegrid.functions.calendar import utc_midnight
 from casegrid.functions.scalar import blank_to_empty
+from casegrid.functions.sqltext import bigint_array, int_array
 from casegrid.sources.tables import WIDE_ID_COLUMNS
 
 DAY_HEADER = re.compile(r"d_(\d{4})_(\d{2})_(\d{2})")
@@ -77,7 +78,7 @@ def day_columns(
 
 def day_literals(days: Sequence[DayColumn]) -> Column:
     """A literal array of the epoch-day numbers, in the order of ``days``."""
-    return F.array(*[F.lit(d.number) for d in days])
+    return int_array(d.number for d in days)
 
 
 def with_calendar(df: DataFrame, day_number: str = "_day") -> DataFrame:
@@ -106,7 +107,7 @@ def melt_cells(df: DataFrame, days: Sequence[DayColumn], keep: Sequence[str], va
 
 def pack_days(days: Sequence[DayColumn]) -> Column:
     """The day cells of a row as one bigint array, in the order of ``days``."""
-    return F.array(*[F.col(d.name).cast("bigint") for d in days])
+    return bigint_array(d.name for d in days)
 
 
 LOCATION = ("pais", "estado", "latitude", "longitude")

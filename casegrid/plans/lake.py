@@ -17,9 +17,11 @@ from pyspark.sql import functions as F
 
 from casegrid.operators.align import TRUSTED_COLUMNS, align_anchored
 from casegrid.operators.growth import weekly_growth
+from casegrid.functions.sqltext import select_names
+from casegrid.operators.reshape import day_columns
 from casegrid.operators.quality import monthly_audit, refined_top_rows
 from casegrid.operators.series import refined_rows
-from casegrid.sources.sinks import overwrite_table
+from casegrid.sources.sinks import overwrite_partitions, overwrite_table
 from casegrid.sources.tables import MEASURE_TABLES, read_trusted, require_readable
 from casegrid.sources.workspace import new_run_dir
 
@@ -143,12 +145,11 @@ def run_daily(
     Returns one row per written table with its row count, or no rows when
     the gate fails (then nothing is written).
     """
-    spark_rows = spark.createDataFrame([], "table_name string, row_count bigint")
     sources = read_sources(spark, data_dir)
     gate = source_row_counts(sources, threshold).first()
     log.info("ingestion gate: %s", gate.asDict())
     if not gate["passed"]:
-        return spark_rows
+        return spark.createDataFrame([], "table_name string, row_count bigint")
 
     trusted_path = write_trusted(align_anchored(*sources), lake_dir)
     trusted = _read_back(spark, trusted_path, TRUSTED_COLUMNS)
@@ -178,3 +179,50 @@ def gated_daily_run(
 ) -> DataFrame:
     """The daily run into a new lake folder under the workspace."""
     return run_daily(spark, data_dir, new_run_dir(spark, "lake"), threshold)
+
+
+def _month_key(year_month: tuple[int, int]) -> int:
+    return year_month[0] * 100 + year_month[1]
+
+
+def restrict_days(wide: DataFrame, first: tuple[int, int], last: tuple[int, int]) -> DataFrame:
+    """Keep the identifier columns and the day columns whose month lies in [first, last].
+
+    Month selection on a wide table is column pruning: the Parquet scan
+    then reads only those days.
+    """
+    lo, hi = _month_key(first), _month_key(last)
+    days = [d.name for d in day_columns(wide) if lo <= d.day.year * 100 + d.day.month <= hi]
+    ids = [c for c in wide.columns if c in ("province_state", "country_region", "lat", "lon")]
+    return wide.selectExpr(*select_names([*ids, *days]))
+
+
+def backfill_months(
+    sources: Sequence[DataFrame], trusted_path: str, first: tuple[int, int], last: tuple[int, int]
+) -> None:
+    """Rebuild the trusted partitions of the months ``first``..``last`` (inclusive) from the
+    wide sources; every other partition stays as it is. Rerunning gives the same table."""
+    restricted = [restrict_days(w, first, last) for w in sources]
+    overwrite_partitions(align_anchored(*restricted), trusted_path, TRUSTED_PARTITIONS)
+
+
+def backfill_trusted_months(
+    spark: SparkSession,
+    data_dir: str,
+    first: tuple[int, int] = (2021, 1),
+    last: tuple[int, int] = (2021, 3),
+    lake_dir: str | None = None,
+) -> DataFrame:
+    """Rebuild chosen months of a stored trusted table and return the rebuilt rows.
+
+    Without ``lake_dir`` a trusted table is first built into a new lake
+    folder, so the backfill has a stored table to update.
+    """
+    if lake_dir is None:
+        lake_dir = new_run_dir(spark, "lake")
+        write_trusted(align_anchored(*read_sources(spark, data_dir)), lake_dir)
+    path = f"{lake_dir}/trusted"
+    backfill_months(read_sources(spark, data_dir), path, first, last)
+    month = F.col("ano") * 100 + F.col("mes")
+    rebuilt = _read_back(spark, path, TRUSTED_COLUMNS)
+    return rebuilt.filter((month >= _month_key(first)) & (month <= _month_key(last)))
