@@ -115,7 +115,7 @@ def weekly_forecast(trusted: DataFrame, history: int = 8) -> DataFrame:
 
 
 LOGISTIC_SCHEMA = (
-    "pais string, days_used int, capacity double, growth_rate double, midpoint timestamp, rmse double"
+    "pais string, days_used int, capacity double, growth_rate double, midpoint_day double, rmse double"
 )
 
 
@@ -160,16 +160,16 @@ def logistic_parameters(t: np.ndarray, y: np.ndarray) -> tuple[float, float, flo
 def _logistic_group(pdf: pd.DataFrame) -> pd.DataFrame:
     pdf = pdf[pdf[CONFIRMED] > 0]
     if pdf.empty:
-        return pd.DataFrame(columns=["pais", "days_used", "capacity", "growth_rate", "midpoint", "rmse"])
+        return pd.DataFrame(columns=["pais", "days_used", "capacity", "growth_rate", "midpoint_day", "rmse"])
     k, r, t0, rmse = logistic_parameters(pdf["_day"].to_numpy(), pdf[CONFIRMED].to_numpy())
-    mid = pd.Timestamp("1970-01-01", tz="UTC") + pd.to_timedelta(t0, unit="D") if np.isfinite(t0) else None
+    mid = float(t0) if np.isfinite(t0) else None
     return pd.DataFrame(
         {
             "pais": [pdf["pais"].iloc[0]],
             "days_used": [len(pdf)],
             "capacity": [k],
             "growth_rate": [r],
-            "midpoint": [mid],
+            "midpoint_day": [mid],
             "rmse": [rmse],
         }
     )
@@ -184,4 +184,8 @@ def logistic_curve_fit(trusted: DataFrame) -> DataFrame:
     """
     daily = country_daily(trusted, [CONFIRMED]).filter(F.col(CONFIRMED) > 0)
     series = daily.select("pais", epoch_day("data").alias("_day"), CONFIRMED)
-    return series.groupBy("pais").applyInPandas(_logistic_group, LOGISTIC_SCHEMA)
+    fitted = series.groupBy("pais").applyInPandas(_logistic_group, LOGISTIC_SCHEMA)
+    midpoint = F.timestamp_seconds(F.round(F.col("midpoint_day") * 86_400).cast("bigint"))
+    return fitted.select(
+        "pais", "days_used", "capacity", "growth_rate", midpoint.alias("midpoint"), "rmse"
+    )
