@@ -140,7 +140,7 @@ def collapse_locations(packed: DataFrame, keys: Sequence[str] = LOCATION) -> Dat
     per day.
     """
     merge = F.aggregate(
-        F.slice("versions", 2, 2**31 - 1),
+        F.slice("versions", 2, F.size("versions")),
         F.col("versions")[0],
         lambda acc, row: F.zip_with(acc, row, lambda a, b: F.greatest(a, b)),
     )

@@ -226,3 +226,44 @@ def backfill_trusted_months(
     month = F.col("ano") * 100 + F.col("mes")
     rebuilt = _read_back(spark, path, TRUSTED_COLUMNS)
     return rebuilt.filter((month >= _month_key(first)) & (month <= _month_key(last)))
+
+
+# Reference SQL (DuckDB dialect, over views named after the tables) stating what
+# the lake jobs return; the tests compare the Spark jobs with it.
+
+
+def cells_sql(table: str, fill_country: bool) -> str:
+    """SQL of one table's cells, deduplicated to the largest value per location and day."""
+    country = "coalesce(country_region, '')" if fill_country else "country_region"
+    return f"""
+    SELECT {country} AS pais, coalesce(province_state, '') AS estado, lat AS latitude, lon AS longitude,
+           timezone('UTC', strptime(day, 'd_%Y_%m_%d')) AS data, max(v) AS v
+    FROM (SELECT * FROM {table} UNPIVOT INCLUDE NULLS (v FOR day IN (COLUMNS('^d_'))))
+    GROUP BY ALL"""
+
+
+TRUSTED_ROWS_CTE = f"""
+confirmed_cells AS ({cells_sql("confirmed", False)}),
+deaths_cells AS ({cells_sql("deaths", True)}),
+recovered_cells AS ({cells_sql("recovered", True)}),
+trusted_rows AS (
+    SELECT c.pais, c.estado, c.latitude, c.longitude, c.data,
+           c.v AS quantidade_confirmados, d.v AS quantidade_mortes, r.v AS quantidade_recuperados,
+           CAST(year(c.data) AS INTEGER) AS ano, CAST(month(c.data) AS INTEGER) AS mes
+    FROM confirmed_cells c
+    LEFT JOIN deaths_cells d ON c.pais = d.pais AND c.estado = d.estado AND c.data = d.data
+    LEFT JOIN recovered_cells r ON c.pais = r.pais AND c.estado = r.estado AND c.data = r.data
+    WHERE c.pais IS NOT NULL AND c.pais <> ''
+)"""
+
+BUILD_TRUSTED_SQL = "WITH" + TRUSTED_ROWS_CTE + "\nSELECT * FROM trusted_rows"
+
+BACKFILL_TRUSTED_MONTHS_SQL = (
+    "WITH" + TRUSTED_ROWS_CTE + "\nSELECT * FROM trusted_rows WHERE ano * 100 + mes BETWEEN 202101 AND 202103"
+)
+
+INGESTION_GATE_SQL = """
+SELECT (SELECT count(*) FROM confirmed) AS confirmed_rows,
+       (SELECT count(*) FROM deaths) AS deaths_rows,
+       (SELECT count(*) FROM recovered) AS recovered_rows,
+       (SELECT count(*) FROM confirmed) > 250 AS passed"""

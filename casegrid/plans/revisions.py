@@ -118,3 +118,130 @@ def incremental_refined_refresh(spark: SparkSession, data_dir: str, lake_dir: st
     merged = rv.upsert_revisions(trusted, read_revisions(spark, data_dir))
     changed = merged.filter("_changed").select("pais").distinct()
     return refresh_refined(spark, refined_path, merged.drop("_changed"), changed)
+
+
+# Reference SQL (DuckDB dialect, over views named after the tables) stating what
+# the revision jobs return; the tests compare the Spark jobs with it.
+
+KEYED_REVISIONS_CTE = """
+keyed AS (
+    SELECT DISTINCT * REPLACE (coalesce(estado, '') AS estado) FROM count_revisions WHERE pais IS NOT NULL
+),
+latest AS (
+    SELECT pais, estado, data, report_id, reported_at, latitude, longitude,
+           quantidade_confirmados, quantidade_mortes, quantidade_recuperados
+    FROM keyed
+    QUALIFY row_number() OVER (PARTITION BY pais, estado, data ORDER BY reported_at DESC, report_id DESC) = 1
+)"""
+
+LATEST_REVISIONS_SQL = "WITH" + KEYED_REVISIONS_CTE + "\nSELECT * FROM latest"
+
+RESEND_REPORT_SQL = """
+SELECT report_id, count(*) AS copies, any_value(pais) AS pais, any_value(estado) AS estado,
+       any_value(data) AS data, any_value(reported_at) AS reported_at
+FROM count_revisions GROUP BY report_id HAVING count(*) > 1"""
+
+REVISION_CHANGE_LOG_SQL = (
+    "WITH"
+    + KEYED_REVISIONS_CTE
+    + """
+SELECT pais, estado, data,
+       CAST(row_number() OVER w AS INTEGER) AS version, report_id, reported_at, quantidade_confirmados,
+       quantidade_confirmados - lag(quantidade_confirmados) OVER w AS delta_confirmados
+FROM keyed WINDOW w AS (PARTITION BY pais, estado, data ORDER BY reported_at, report_id)"""
+)
+
+REVISION_CONFLICTS_SQL = (
+    "WITH"
+    + KEYED_REVISIONS_CTE
+    + """,
+tied AS (SELECT * FROM keyed QUALIFY reported_at = max(reported_at) OVER (PARTITION BY pais, estado, data))
+SELECT pais, estado, data, max(reported_at) AS reported_at, count(*) AS messages,
+       list(report_id ORDER BY report_id) AS report_ids
+FROM tied GROUP BY pais, estado, data
+HAVING count(DISTINCT {'c': quantidade_confirmados, 'm': quantidade_mortes, 'r': quantidade_recuperados}) > 1"""
+)
+
+REVISION_LATENESS_PROFILE_SQL = """
+WITH m AS (SELECT DISTINCT * FROM count_revisions),
+b AS (
+    SELECT pais, floor((epoch_us(reported_at) - epoch_us(data)) / 86400000000) AS days FROM m
+), k AS (
+    SELECT pais, CASE WHEN days < 0 THEN '<0' WHEN days <= 1 THEN '0-1' WHEN days <= 7 THEN '2-7'
+                      WHEN days <= 30 THEN '8-30' ELSE '31+' END AS bucket
+    FROM b
+), c AS (SELECT pais, bucket, count(*) AS messages FROM k GROUP BY ALL)
+SELECT pais, bucket, messages, messages / sum(messages) OVER (PARTITION BY pais) AS share FROM c"""
+
+MERGED_TRUSTED_CTE = (
+    KEYED_REVISIONS_CTE
+    + """,
+stored AS (SELECT *, coalesce(estado, '') AS k_estado FROM trusted_daily),
+merged AS (
+    SELECT CASE WHEN t.pais IS NOT NULL THEN t.pais ELSE l.pais END AS pais,
+           CASE WHEN t.pais IS NOT NULL THEN t.estado ELSE l.estado END AS estado,
+           CASE WHEN t.pais IS NOT NULL THEN t.latitude ELSE l.latitude END AS latitude,
+           CASE WHEN t.pais IS NOT NULL THEN t.longitude ELSE l.longitude END AS longitude,
+           coalesce(t.data, l.data) AS data,
+           CASE WHEN t.pais IS NOT NULL THEN coalesce(l.quantidade_confirmados, t.quantidade_confirmados) ELSE l.quantidade_confirmados END AS quantidade_confirmados,
+           CASE WHEN t.pais IS NOT NULL THEN coalesce(l.quantidade_mortes, t.quantidade_mortes) ELSE l.quantidade_mortes END AS quantidade_mortes,
+           CASE WHEN t.pais IS NOT NULL THEN coalesce(l.quantidade_recuperados, t.quantidade_recuperados) ELSE l.quantidade_recuperados END AS quantidade_recuperados,
+           CASE WHEN t.pais IS NOT NULL THEN t.ano ELSE CAST(year(l.data) AS INTEGER) END AS ano,
+           CASE WHEN t.pais IS NOT NULL THEN t.mes ELSE CAST(month(l.data) AS INTEGER) END AS mes
+    FROM stored t FULL JOIN latest l ON t.pais = l.pais AND t.k_estado = l.estado AND t.data = l.data
+)"""
+)
+
+UPSERT_REVISIONS_INTO_TRUSTED_SQL = "WITH" + MERGED_TRUSTED_CTE + "\nSELECT * FROM merged"
+
+
+def _refined_of(table: str, name: str) -> str:
+    return f"""
+{name}_day AS (
+    SELECT pais, data,
+           CAST(sum(quantidade_confirmados) AS BIGINT) AS c, CAST(sum(quantidade_mortes) AS BIGINT) AS m,
+           CAST(sum(quantidade_recuperados) AS BIGINT) AS r
+    FROM {table} GROUP BY pais, data
+),
+{name} AS (
+    SELECT pais, data,
+           CAST(round(avg(c) OVER w) AS BIGINT) AS media_movel_confirmados,
+           CAST(round(avg(m) OVER w) AS BIGINT) AS media_movel_mortes,
+           CAST(round(avg(r) OVER w) AS BIGINT) AS media_movel_recuperados,
+           CAST(year(data) AS INTEGER) AS ano
+    FROM {name}_day WINDOW w AS (PARTITION BY pais ORDER BY data ROWS BETWEEN 6 PRECEDING AND CURRENT ROW)
+)"""
+
+
+INCREMENTAL_REFINED_REFRESH_SQL = (
+    "WITH" + MERGED_TRUSTED_CTE + "," + _refined_of("merged", "after_refined") + "\nSELECT * FROM after_refined"
+)
+
+REVISION_IMPACT_ON_REFINED_SQL = (
+    "WITH"
+    + MERGED_TRUSTED_CTE
+    + ","
+    + _refined_of("trusted_daily", "before_refined")
+    + ","
+    + _refined_of("merged", "after_refined")
+    + """
+SELECT pais, data, b.media_movel_confirmados AS before_confirmados, a.media_movel_confirmados AS after_confirmados,
+       a.media_movel_confirmados - b.media_movel_confirmados AS change
+FROM before_refined b FULL JOIN after_refined a USING (pais, data)
+WHERE b.media_movel_confirmados IS DISTINCT FROM a.media_movel_confirmados OR a.pais IS NULL OR b.pais IS NULL"""
+)
+
+STREAM_COUNTRY_DAILY_TOTALS_SQL = (
+    "WITH"
+    + KEYED_REVISIONS_CTE
+    + """
+SELECT pais, data, CAST(sum(quantidade_confirmados) AS BIGINT) AS quantidade_confirmados, count(*) AS locations
+FROM latest GROUP BY pais, data"""
+)
+
+LATE_REVISION_SPLIT_SQL = """
+WITH m AS (SELECT DISTINCT * FROM count_revisions)
+SELECT report_id, pais, estado, data, reported_at,
+       (epoch_us(reported_at) - epoch_us(data)) / 86400000000 AS lateness_days,
+       (epoch_us(reported_at) - epoch_us(data)) / 86400000000 > 7 AS late
+FROM m"""
