@@ -81,39 +81,83 @@ def loglinear_growth_fit(trusted: DataFrame, window: int = 28) -> DataFrame:
     return fit.withColumn("doubling_days", F.when(rate > 0, F.lit(math.log(2)) / rate))
 
 
-def weekly_forecast(trusted: DataFrame, history: int = 8) -> DataFrame:
-    """Per country, next week's new confirmed cases from a linear trend over the last
-    ``history`` weeks present (weeks start on Monday, UTC), floored at zero.
-
-    Returns the forecast week, the forecast, the weeks used and the last
-    observed week's cases. A country with one week repeats that week.
-    """
+def weekly_new_cases(trusted: DataFrame) -> DataFrame:
+    """Per country and Monday-start week (UTC), the sum of its non-null daily new confirmed cases."""
     new = country_new_cases(trusted, [CONFIRMED]).withColumn("semana", week_start("data"))
     weekly = new.groupBy("pais", "semana").agg(F.sum("novos_confirmados").alias("novos_semana"))
-    weekly = weekly.filter(F.col("novos_semana").isNotNull())
+    return weekly.filter(F.col("novos_semana").isNotNull())
+
+
+def _week_number(c: str = "semana") -> F.Column:
+    return (epoch_day(c) / 7).cast("double")
+
+
+def trend_fit(weekly: DataFrame, history: int = 8) -> DataFrame:
+    """Per country, the OLS line of weekly new cases on the week number over its last
+    ``history`` weeks present, with the last week's number and value."""
     recent = weekly.withColumn(
         "_rn", F.row_number().over(Window.partitionBy("pais").orderBy(F.desc("semana")))
     ).filter(F.col("_rn") <= history)
-    x = (epoch_day("semana") / 7).cast("double")
-    y = F.col("novos_semana").cast("double")
-    fit = recent.groupBy("pais").agg(
+    x, y = _week_number(), F.col("novos_semana").cast("double")
+    return recent.groupBy("pais").agg(
         F.count(F.lit(1)).cast("int").alias("weeks_used"),
         F.regr_slope(y, x).alias("_slope"),
         F.regr_intercept(y, x).alias("_icpt"),
         F.max(F.struct(x.alias("x"), F.col("novos_semana").alias("y"))).alias("_last"),
     )
+
+
+def trend_at(x: F.Column) -> F.Column:
+    """The fitted weekly value at week number ``x``, floored at zero; the last value when the
+    history is a single week."""
+    trend = F.col("_icpt") + F.col("_slope") * x
+    return F.greatest(F.coalesce(trend, F.col("_last.y").cast("double")), F.lit(0.0))
+
+
+def weekly_forecast(trusted: DataFrame, history: int = 8) -> DataFrame:
+    """Per country, next week's new confirmed cases from a linear trend over the last
+    ``history`` weeks present, floored at zero.
+
+    Returns the forecast week, the forecast, the weeks used and the last
+    observed week's cases.
+    """
+    fit = trend_fit(weekly_new_cases(trusted), history)
     next_x = F.col("_last.x") + 1
-    trend = F.col("_icpt") + F.col("_slope") * next_x
-    predicted = F.greatest(F.coalesce(trend, F.col("_last.y").cast("double")), F.lit(0.0))
     return fit.select(
         "pais",
         utc_midnight((next_x * 7).cast("int")).alias("semana"),
-        predicted.alias("previsao_novos"),
+        trend_at(next_x).alias("previsao_novos"),
         "weeks_used",
         F.col("_last.y").alias("ultima_semana_novos"),
     )
 
 
+def forecast_backtest(trusted: DataFrame, history: int = 8) -> DataFrame:
+    """Hold out each country's last week present, forecast it from the weeks before, and
+    report the error next to that of repeating the previous week.
+
+    Countries with a single week have nothing to train on and give no row.
+    """
+    weekly = weekly_new_cases(trusted)
+    last = Window.partitionBy("pais").orderBy(F.desc("semana"))
+    ranked = weekly.withColumn("_rn", F.row_number().over(last))
+    held = ranked.filter(F.col("_rn") == 1).select("pais", "semana", F.col("novos_semana").alias("real"))
+    fit = trend_fit(ranked.filter(F.col("_rn") > 1).drop("_rn"), history)
+    joined = held.join(fit, "pais")
+    forecast = trend_at(_week_number())
+    naive = F.col("_last.y").cast("double")
+    return joined.select(
+        "pais",
+        "semana",
+        "real",
+        forecast.alias("previsao"),
+        naive.alias("previsao_ingenua"),
+        F.abs(forecast - F.col("real")).alias("erro_abs"),
+        F.abs(naive - F.col("real")).alias("erro_abs_ingenua"),
+        "weeks_used",
+    )
+
+
 LOGISTIC_SCHEMA = (
     "pais string, days_used int, capacity double, growth_rate double, midpoint_day double, rmse double"
 )
@@ -141,13 +185,13 @@ def logistic_parameters(t: np.ndarray, y: np.ndarray) -> tuple[float, float, flo
         fitted = k / (1.0 + np.exp(np.clip(-r * (t - t0), -700, 700)))
         return k, r, t0, float(np.sqrt(np.mean((y - fitted) ** 2)))
 
-    grid = top * np.geomspace(1.0005, 50.0, 80)
+    grid = top * np.geomspace(1.0005, 50.0, 48)
     scores = [at(k) for k in grid]
     i = int(np.argmin([s[3] for s in scores]))
     lo, hi = grid[max(i - 1, 0)], grid[min(i + 1, len(grid) - 1)]
     g = (math.sqrt(5) - 1) / 2
     a, b = lo, hi
-    for _ in range(40):
+    for _ in range(30):
         c, d = b - g * (b - a), a + g * (b - a)
         if at(c)[3] <= at(d)[3]:
             b = d

@@ -175,6 +175,11 @@ def forecast_weekly_cases(spark: SparkSession, data_dir: str) -> DataFrame:
     return fits.weekly_forecast(read_trusted(spark, data_dir))
 
 
+def forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Held-out error of the weekly forecast on each country's last week."""
+    return fits.forecast_backtest(read_trusted(spark, data_dir))
+
+
 def approx_distinct_locations(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
     """Approximate number of distinct locations per country (HyperLogLog++)."""
     t = read_trusted(spark, data_dir)
