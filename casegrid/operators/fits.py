@@ -18,7 +18,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from casegrid.functions.calendar import epoch_day, utc_midnight, week_start
-from casegrid.operators.series import COUNTS, LOCATION, country_daily, country_new_cases, location_daily
+from casegrid.operators.series import (
+    COUNTS,
+    LOCATION,
+    LOCATION_KEY,
+    country_daily,
+    country_new_cases,
+    location_daily,
+)
 
 CONFIRMED = COUNTS[0]
 
@@ -62,7 +69,7 @@ def monotone_cumulative_repair(trusted: DataFrame) -> DataFrame:
     series, at most one row per day.
     """
     daily = location_daily(trusted, [CONFIRMED])
-    return daily.groupBy(*LOCATION).applyInPandas(_repair_group, REPAIR_SCHEMA)
+    return daily.groupBy(*LOCATION_KEY).applyInPandas(_repair_group, REPAIR_SCHEMA)
 
 
 def loglinear_growth_fit(trusted: DataFrame, window: int = 28) -> DataFrame:

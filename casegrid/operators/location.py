@@ -16,8 +16,10 @@ from casegrid.functions.calendar import epoch_day, utc_midnight
 from casegrid.functions.scalar import blank_to_empty
 from casegrid.operators.series import (
     COUNTS,
+    coordinate_key,
     INCREMENTS,
     LOCATION,
+    LOCATION_KEY,
     SMOOTHED,
     by_day,
     daily_increments,
@@ -29,19 +31,19 @@ from casegrid.operators.series import (
 
 def location_new_cases(trusted: DataFrame) -> DataFrame:
     """Daily increments of each location's running totals (previous present day; gaps skipped)."""
-    inc = daily_increments(location_daily(trusted), LOCATION)
+    inc = daily_increments(location_daily(trusted), LOCATION_KEY)
     return inc.select(*LOCATION, "data", *INCREMENTS.values())
 
 
 def location_moving_average(trusted: DataFrame, rows: int = 7) -> DataFrame:
     """Rounded 7-row moving averages of the three counts per location."""
-    smoothed = moving_average(location_daily(trusted), LOCATION, rows=rows)
+    smoothed = moving_average(location_daily(trusted), LOCATION_KEY, rows=rows)
     return smoothed.select(*LOCATION, "data", *SMOOTHED.values())
 
 
 def cumulative_decreases(trusted: DataFrame) -> DataFrame:
     """Days where a running total falls below the previous present day's value of the location."""
-    w = by_day(LOCATION)
+    w = by_day(LOCATION_KEY)
     daily = location_daily(trusted).withColumns({f"_prev_{m}": F.lag(m).over(w) for m in COUNTS})
     cells = F.array(
         *[
@@ -59,18 +61,10 @@ def cumulative_decreases(trusted: DataFrame) -> DataFrame:
     )
 
 
-def location_days(trusted: DataFrame) -> DataFrame:
-    """The distinct days present per location, hash-partitioned on the location."""
-    keyed = trusted.select(
-        "pais", blank_to_empty("estado").alias("estado"), "latitude", "longitude", "data"
-    )
-    return keyed.repartition(*LOCATION).dropDuplicates()
-
-
 def date_gaps(trusted: DataFrame) -> DataFrame:
     """Runs of missing days between consecutive present days of each location."""
-    days = location_days(trusted)
-    nxt = F.lead(epoch_day("data")).over(by_day(LOCATION))
+    days = location_daily(trusted, [])
+    nxt = F.lead(epoch_day("data")).over(by_day(LOCATION_KEY))
     spans = days.select(*LOCATION, epoch_day("data").alias("_d"), nxt.alias("_next"))
     gaps = spans.filter(F.col("_next") - F.col("_d") > 1)
     return gaps.select(
@@ -89,7 +83,7 @@ def fill_missing_days(trusted: DataFrame) -> DataFrame:
     location are bounded by its calendar span.
     """
     daily = location_daily(trusted)
-    nxt = F.lead(epoch_day("data")).over(by_day(LOCATION))
+    nxt = F.lead(epoch_day("data")).over(by_day(LOCATION_KEY))
     spans = daily.select(*LOCATION, *COUNTS, epoch_day("data").alias("_d"), nxt.alias("_next"))
     last = F.coalesce(F.col("_next") - 1, F.col("_d"))
     filled = spans.select(*LOCATION, *COUNTS, "_d", F.explode(F.sequence(F.col("_d"), last)).alias("_day"))

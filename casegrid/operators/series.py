@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from casegrid.functions.calendar import epoch_day, utc_month, utc_year
@@ -41,19 +41,41 @@ def country_daily(trusted: DataFrame, measures: Sequence[str] = COUNTS) -> DataF
     return trusted.groupBy("pais", "data").agg(*[F.sum(m).alias(m) for m in measures])
 
 
+def coordinate_key(c: str) -> Column:
+    """An exact, non-floating key for a coordinate: its shortest decimal text, -0.0 read as 0.0.
+
+    Spark normalises floating grouping and window keys (-0.0 and NaN) but not
+    the keys of an explicit repartition, so a window on raw doubles would not
+    reuse the location shuffle; a text key shuffles and windows alike.
+    """
+    return F.when(F.col(c) == 0, F.lit(0.0)).otherwise(F.col(c)).cast("string")
+
+
+# Columns a location is shuffled, grouped and windowed on (see location_daily).
+LOCATION_KEY = ("pais", "estado", "_lat_k", "_lon_k")
+
+
 def location_daily(trusted: DataFrame, measures: Sequence[str] = COUNTS) -> DataFrame:
     """Per location (pais, estado with NULL as '', latitude, longitude) and day.
 
     Exact repeated rows count once; distinct rows of one location and day are
-    summed per count, NULL if all are NULL. The result stays hash-partitioned
-    on the location, so windows by location add no shuffle.
+    summed per count, NULL if all are NULL. The result carries the location
+    key columns ``_lat_k``/``_lon_k`` and stays hash-partitioned on
+    :data:`LOCATION_KEY`, so windows by location add no shuffle.
     """
-    keyed = trusted.withColumn("_estado", blank_to_empty("estado"))
-    located = keyed.repartition("pais", "_estado", "latitude", "longitude").dropDuplicates()
-    return (
-        located.groupBy("pais", "_estado", "latitude", "longitude", "data")
-        .agg(*[F.sum(m).alias(m) for m in measures])
-        .withColumnRenamed("_estado", "estado")
+    keyed = trusted.withColumns(
+        {
+            "_estado_raw": F.col("estado"),
+            "estado": blank_to_empty("estado"),
+            "_lat_k": coordinate_key("latitude"),
+            "_lon_k": coordinate_key("longitude"),
+        }
+    )
+    located = keyed.repartition(*LOCATION_KEY).dropDuplicates()
+    return located.groupBy(*LOCATION_KEY, "data").agg(
+        F.any_value("latitude").alias("latitude"),
+        F.any_value("longitude").alias("longitude"),
+        *[F.sum(m).alias(m) for m in measures],
     )
 
 
