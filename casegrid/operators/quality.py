@@ -15,7 +15,6 @@ from casegrid.operators.reshape import (
     LOCATION,
     collapse_locations,
     day_columns,
-    melt_measure_raw,
     melt_packed,
     pack_days,
     packed_wide,
@@ -168,20 +167,29 @@ def reconcile_monthly_totals(sources: dict[str, DataFrame], trusted: DataFrame)
 
 def unpivot_checksum(sources: dict[str, DataFrame], trusted: DataFrame) -> DataFrame:
     """Per measure: cell count, sum of the wide cells, sum of their long form and sum of
-    the trusted column (NULL as 0 everywhere), and whether the first two agree."""
+    the trusted column (NULL as 0 everywhere), and whether the first two agree.
+
+    The wide and long sums come from one scan per table: each row's cells are
+    summed in the row and carried on its first long row, so one aggregate
+    over the long form yields the cell count, the long sum and the wide sum.
+    """
     zero = F.lit(0).cast("bigint")
     rows = []
     for measure, wide in sources.items():
         days = day_columns(wide)
-        row_sum = F.expr(f"aggregate({_sql_cells(d.name for d in days)}, 0L, (acc, x) -> acc + coalesce(x, 0L))")
-        raw = wide.agg(
-            (F.count(F.lit(1)) * F.lit(len(days))).cast("bigint").alias("cells"),
-            F.coalesce(F.sum(row_sum), zero).alias("raw_sum"),
-        ).withColumn("measure", F.lit(measure))
-        melted = melt_measure_raw(wide).agg(
-            F.coalesce(F.sum(F.coalesce("value", zero)), zero).alias("melted_sum")
-        ).withColumn("measure", F.lit(measure))
-        rows.append(raw.join(melted, "measure"))
+        cells = _sql_cells(d.name for d in days)
+        packed = wide.select(
+            F.expr(cells).alias("vals"),
+            F.expr(f"aggregate({cells}, 0L, (acc, x) -> acc + coalesce(x, 0L))").alias("_row_sum"),
+        )
+        melted = packed.select("_row_sum", F.posexplode("vals").alias("_pos", "value"))
+        rows.append(
+            melted.agg(
+                F.count(F.lit(1)).alias("cells"),
+                F.coalesce(F.sum(F.when(F.col("_pos") == 0, F.col("_row_sum"))), zero).alias("raw_sum"),
+                F.coalesce(F.sum(F.coalesce("value", zero)), zero).alias("melted_sum"),
+            ).withColumn("measure", F.lit(measure))
+        )
     wide_side = reduce(DataFrame.unionByName, rows)
     stacked = stack_measures(trusted, [], list(MEASURES.values()))
     names = F.create_map(*[x for m, c in MEASURES.items() for x in (F.lit(c), F.lit(m))])
