@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from casegrid.functions.calendar import utc_month, utc_year
+from casegrid.operators.relational import filter_nonblank
 from casegrid.operators.reshape import (
     LOCATION,
     DayColumn,
@@ -69,7 +70,7 @@ def _explode_days(joined: DataFrame, keep: Sequence[str], days: Sequence[DayColu
 def _collapsed(df: DataFrame, days: Sequence[DayColumn], anchor: bool = False) -> DataFrame:
     packed = packed_wide(df, days, fill_country=not anchor)
     if anchor:
-        packed = packed.filter(F.col("pais").isNotNull() & (F.col("pais") != ""))
+        packed = filter_nonblank(packed, ["pais"])
     return collapse_locations(packed)
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from casegrid.functions.calendar import epoch_day, utc_month, utc_year
-from casegrid.functions.scalar import blank_to_empty
+from casegrid.functions.scalar import blank_to_empty, composite_key
 from casegrid.functions.sqltext import int_array, quote
 from casegrid.operators.reshape import (
     LOCATION,
@@ -19,6 +19,7 @@ from casegrid.operators.reshape import (
     pack_days,
     packed_wide,
 )
+from casegrid.operators.relational import top_k
 from casegrid.operators.series import COUNTS, SMOOTHED
 
 
@@ -64,11 +65,8 @@ def refined_top_rows(refined: DataFrame, k: int = 20) -> DataFrame:
     """
     tops = []
     for measure in SMOOTHED.values():
-        top = (
-            refined.filter(F.col(measure).isNotNull())
-            .orderBy(F.desc(measure), "pais", "data")
-            .limit(k)
-            .select(F.lit(measure).alias("measure"), "pais", "data", F.col(measure).alias("value"))
+        top = top_k(refined, measure, k, ("pais", "data")).select(
+            F.lit(measure).alias("measure"), "pais", "data", F.col(measure).alias("value")
         )
         tops.append(top)
     stacked = reduce(DataFrame.unionByName, tops)
@@ -219,7 +217,7 @@ def location_pairs(wide: DataFrame) -> DataFrame:
 def composite_key_collisions(sources: dict[str, DataFrame]) -> DataFrame:
     """(pais, estado) pairs whose underscore-joined key equals another pair's."""
     pairs = reduce(DataFrame.unionByName, [location_pairs(df) for df in sources.values()]).distinct()
-    keyed = pairs.withColumn("composite_key", F.concat_ws("_", "pais", "estado"))
+    keyed = pairs.withColumn("composite_key", composite_key("pais", "estado"))
     n = F.count(F.lit(1)).over(Window.partitionBy("composite_key"))
     return keyed.withColumn("_n", n).filter(F.col("_n") > 1).select("composite_key", "pais", "estado")
 

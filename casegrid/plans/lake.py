@@ -20,6 +20,7 @@ from casegrid.operators.growth import weekly_growth
 from casegrid.functions.sqltext import select_names
 from casegrid.operators.reshape import day_columns
 from casegrid.operators.quality import monthly_audit, refined_top_rows
+from casegrid.operators.relational import preview
 from casegrid.operators.series import refined_rows
 from casegrid.sources.sinks import overwrite_partitions, overwrite_table
 from casegrid.sources.tables import MEASURE_TABLES, read_trusted, require_readable
@@ -154,7 +155,7 @@ def run_daily(
     trusted_path = write_trusted(align_anchored(*sources), lake_dir)
     trusted = _read_back(spark, trusted_path, TRUSTED_COLUMNS)
     log.info("trusted schema: %s", trusted.schema.simpleString())
-    _log_frame("trusted preview", trusted.orderBy("data", "pais"))
+    _log_frame("trusted preview", preview(trusted, ["data", "pais"]))
     audit = monthly_audit(trusted, audit_pairs)
     overwrite_table(audit, f"{lake_dir}/audit/trusted_monthly")
 

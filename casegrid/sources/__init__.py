@@ -1,12 +1,14 @@
 """Reading the wide and long tables and writing partitioned Parquet tables."""
 
 from casegrid.sources.sinks import (
+    compact_partition_files,
     materialize,
     overwrite_partitions,
     overwrite_table,
 )
 from casegrid.sources.tables import (
     MEASURE_TABLES,
+    read_csv,
     read_revisions,
     read_table,
     read_trusted,
@@ -18,6 +20,8 @@ from casegrid.sources.workspace import new_run_dir, workspace_root
 
 __all__ = [
     "MEASURE_TABLES",
+    "compact_partition_files",
+    "read_csv",
     "materialize",
     "new_run_dir",
     "overwrite_partitions",

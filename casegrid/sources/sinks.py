@@ -14,13 +14,20 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 
-def _rebalanced(df: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+def compact_partition_files(df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Cluster rows by the partition columns so each partition directory gets few files.
+
+    Adaptive execution coalesces small partitions into one file and splits a
+    large one into files of the advisory size, instead of funnelling the
+    whole table through one task.
+    """
     return df.hint("rebalance", *partition_by) if partition_by else df.hint("rebalance")
 
 
+
 def overwrite_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     """Replace the whole table at ``path``; partitions absent from ``df`` disappear."""
-    writer = _rebalanced(df, partition_by).write.mode("overwrite")
+    writer = compact_partition_files(df, partition_by).write.mode("overwrite")
     writer = writer.option("partitionOverwriteMode", "static")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -35,7 +42,7 @@ def overwrite_partitions(df: DataFrame, path: str, partition_by: Sequence[str])
     does.
     """
     (
-        _rebalanced(df, partition_by)
+        compact_partition_files(df, partition_by)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_by)

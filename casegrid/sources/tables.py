@@ -46,6 +46,17 @@ def require_readable(spark: SparkSession, data_dir: str, name: str) -> DataFrame
         raise RuntimeError(f"source table '{name}' cannot be read from {data_dir}") from exc
 
 
+def read_csv(spark: SparkSession, path: str, schema=None) -> DataFrame:
+    """Read a CSV file with a header; empty fields become NULL.
+
+    With a ``schema`` the file is read in one pass; without one, types are
+    inferred, which costs an extra pass over the data.
+    """
+    reader = spark.read.option("header", True)
+    reader = reader.schema(schema) if schema is not None else reader.option("inferSchema", True)
+    return reader.csv(path)
+
+
 def read_wide(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one wide measure table."""
     return read_table(spark, data_dir, name)
