@@ -116,3 +116,28 @@ def first_case_day(trusted: DataFrame) -> DataFrame:
         (-F.col("_first.neg")).alias("first_value"),
         "days_reported",
     )
+
+
+def location_completeness(trusted: DataFrame) -> DataFrame:
+    """Per location, its first and last day, the days present, the calendar span and the
+    share of the span that was reported.
+
+    The per-day rows and the per-location aggregate share the location shuffle.
+    """
+    days = location_daily(trusted, [])
+    agg = days.groupBy(*LOCATION_KEY).agg(
+        F.any_value("latitude").alias("latitude"),
+        F.any_value("longitude").alias("longitude"),
+        F.min("data").alias("first_day"),
+        F.max("data").alias("last_day"),
+        F.count(F.lit(1)).alias("days_present"),
+    )
+    span = (epoch_day("last_day") - epoch_day("first_day") + 1).cast("int")
+    return agg.select(
+        *LOCATION,
+        "first_day",
+        "last_day",
+        "days_present",
+        span.alias("span_days"),
+        (F.col("days_present") / span).alias("completeness"),
+    )

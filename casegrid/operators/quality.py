@@ -354,7 +354,7 @@ def dropped_cells(sources: dict[str, DataFrame]) -> DataFrame:
             collapsed = collapse_locations(packed)
             flagged = collapsed.join(anchor_keys, ["pais", "estado"], "left") if anchor_keys is not None else collapsed.withColumn("_anchored", F.lit(None).cast("boolean"))
             cells = melt_packed(flagged, days, [*LOCATION, "_anchored"])
-            day_known = F.lit(False) if not anchor_days else _epoch_day_in(cells, anchor_days)
+            day_known = F.lit(False) if not anchor_days else _epoch_day_in(anchor_days)
             unmatched = cells.filter(F.col("_anchored").isNull() | ~day_known)
             parts.append(
                 unmatched.select(
@@ -364,7 +364,7 @@ def dropped_cells(sources: dict[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, parts).select(*DROPPED_COLUMNS)
 
 
-def _epoch_day_in(cells: DataFrame, numbers: set[int]) -> Column:
+def _epoch_day_in(numbers: set[int]) -> Column:
     return F.array_contains(int_array(sorted(numbers)), epoch_day("data"))
 
 

@@ -52,11 +52,6 @@ def latest_revisions(rev: DataFrame) -> DataFrame:
     return picked.select(*KEY, *[F.col(f"_n.{c}").alias(c) for c in LATEST_COLUMNS[3:]])
 
 
-def merge_latest(current: DataFrame, incoming: DataFrame) -> DataFrame:
-    """Merge two sets of newest revisions per key, keeping the newer of each (used by upserts)."""
-    return latest_revisions(current.unionByName(incoming))
-
-
 def lateness_micros() -> F.Column:
     return F.unix_micros("reported_at") - F.unix_micros("data")
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,10 +12,13 @@ from casegrid.functions.scalar import blank_to_empty
 from casegrid.operators import country, fits, growth, location
 from casegrid.operators.quality import monthly_audit, refined_top_rows, trusted_rule_checks
 from casegrid.operators.series import country_new_cases, refined_rows
+from casegrid.plans.lake import report_trusted
 from casegrid.sources.sinks import overwrite_table
 from casegrid.sources.tables import read_trusted
 from casegrid.sources.workspace import new_run_dir
 
+log = logging.getLogger(__name__)
+
 
 def country_daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three running totals summed per country and day."""
@@ -145,6 +149,11 @@ def fill_missing_days(spark: SparkSession, data_dir: str) -> DataFrame:
     return location.fill_missing_days(read_trusted(spark, data_dir))
 
 
+def location_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per location, how much of its reporting span has reports."""
+    return location.location_completeness(read_trusted(spark, data_dir))
+
+
 def date_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Runs of missing days inside each location's series."""
     return location.date_gaps(read_trusted(spark, data_dir))
@@ -200,13 +209,20 @@ def approx_new_case_quantiles(spark: SparkSession, data_dir: str, accuracy: int
 def trusted_audit(
     spark: SparkSession, data_dir: str, pairs: Sequence[tuple[str, str]] | None = None
 ) -> DataFrame:
-    """Monthly totals of (country, measure) pairs in the trusted table; all pairs when None."""
-    return monthly_audit(read_trusted(spark, data_dir), pairs)
+    """Monthly totals of (country, measure) pairs in the trusted table; all pairs when None.
+
+    Also logs the table's schema and a 20-row preview by data, then pais.
+    """
+    trusted = read_trusted(spark, data_dir)
+    report_trusted(trusted)
+    return monthly_audit(trusted, pairs)
 
 
 def refined_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 20 highest refined rows for each moving average."""
-    return refined_top_rows(refined_rows(read_trusted(spark, data_dir)))
+    """The 20 highest refined rows for each moving average; logs the refined schema."""
+    refined = refined_rows(read_trusted(spark, data_dir))
+    log.info("refined schema: %s", refined.schema.simpleString())
+    return refined_top_rows(refined)
 
 
 def trusted_rule_violations(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -654,6 +670,13 @@ SELECT pais, data, novos_confirmados, CAST(baseline AS DOUBLE) AS baseline FROM
 WHERE novos_confirmados IS NOT NULL AND n >= 7 AND baseline > 0 AND novos_confirmados > 5 * baseline"""
 )
 
+LOCATION_COMPLETENESS_SQL = """
+WITH d AS (SELECT DISTINCT pais, coalesce(estado, '') AS estado, latitude, longitude, data FROM trusted_daily)
+SELECT pais, estado, latitude, longitude, min(data) AS first_day, max(data) AS last_day, count(*) AS days_present,
+       CAST(date_diff('day', min(data), max(data)) + 1 AS INTEGER) AS span_days,
+       count(*) / (date_diff('day', min(data), max(data)) + 1) AS completeness
+FROM d GROUP BY pais, estado, latitude, longitude"""
+
 TRUSTED_RULE_VIOLATIONS_SQL = """
 WITH c AS (SELECT pais, estado, latitude, longitude, data, quantidade_confirmados, quantidade_mortes,
                   quantidade_recuperados, ano, mes, count(*) AS n FROM trusted_daily GROUP BY ALL),

@@ -129,11 +129,18 @@ def build_weekly_growth(spark: SparkSession, data_dir: str, lake_dir: str | None
     return _read_back(spark, path, WEEKLY_COLUMNS)
 
 
-def _log_frame(title: str, df: DataFrame, n: int = 20) -> None:
+def log_frame(title: str, df: DataFrame, n: int = 20) -> None:
+    """Log up to ``n`` rows of ``df`` (a bounded fetch) under ``title``."""
     rows = df.take(n)
     log.info("%s\n%s", title, "\n".join(str(r) for r in rows))
 
 
+def report_trusted(trusted: DataFrame) -> None:
+    """Log the trusted schema and its first 20 rows by data, then pais."""
+    log.info("trusted schema: %s", trusted.schema.simpleString())
+    log_frame("trusted preview", preview(trusted, ["data", "pais"]))
+
+
 def run_daily(
     spark: SparkSession,
     data_dir: str,
@@ -154,8 +161,7 @@ def run_daily(
 
     trusted_path = write_trusted(align_anchored(*sources), lake_dir)
     trusted = _read_back(spark, trusted_path, TRUSTED_COLUMNS)
-    log.info("trusted schema: %s", trusted.schema.simpleString())
-    _log_frame("trusted preview", preview(trusted, ["data", "pais"]))
+    report_trusted(trusted)
     audit = monthly_audit(trusted, audit_pairs)
     overwrite_table(audit, f"{lake_dir}/audit/trusted_monthly")
 

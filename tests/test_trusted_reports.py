@@ -29,6 +29,7 @@ CASES = {
     "location_moving_average": (A.location_moving_average, A.LOCATION_MOVING_AVERAGE_SQL),
     "moving_average_7_days": (A.moving_average_7_days, A.MOVING_AVERAGE_7_DAYS_SQL),
     "date_gaps": (A.date_gaps, A.DATE_GAPS_SQL),
+    "location_completeness": (A.location_completeness, A.LOCATION_COMPLETENESS_SQL),
     "cumulative_decreases": (A.cumulative_decreases, A.CUMULATIVE_DECREASES_SQL),
     "fill_missing_days": (A.fill_missing_days, A.FILL_MISSING_DAYS_SQL),
     "weekly_mean_moving_average": (A.weekly_mean_moving_average, A.WEEKLY_MEAN_MOVING_AVERAGE_SQL),
