@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from casegrid.functions.scalar import cast_count
+from casegrid.functions.sqltext import quote
 
 # The three wide measure tables of one load, in the order the jobs use them.
 MEASURE_TABLES = ("confirmed", "deaths", "recovered")
@@ -88,20 +88,19 @@ def read_wide_csv(spark: SparkSession, path: str) -> DataFrame:
 
     All columns are read as text (no schema-inference pass over the data),
     then coordinates become doubles and day cells bigints, a fractional cell
-    truncating toward zero. A header that is neither an identifier nor an
+    truncating toward zero (as :func:`casegrid.functions.cast_count` does). A header that is neither an identifier nor an
     ``M/d/yy`` day keeps its name, so the day-header check can reject it.
     """
     raw = spark.read.option("header", True).option("inferSchema", False).csv(path)
-    cols = []
+    exprs = []
     for name in raw.columns:
-        src = F.col(f"`{name}`")
-        if name in CSV_ID_RENAMES:
-            target = CSV_ID_RENAMES[name]
-            if target in ("lat", "lon"):
-                cols.append(src.try_cast("double").alias(target))
-            else:
-                cols.append(src.alias(target))
-            continue
-        day_name = _csv_day_name(name)
-        cols.append(cast_count(src, from_text=True).alias(day_name or name))
-    return raw.select(*cols)
+        src = quote(name)
+        target = CSV_ID_RENAMES.get(name)
+        if target in ("lat", "lon"):
+            exprs.append(f"try_cast({src} AS DOUBLE) AS {target}")
+        elif target:
+            exprs.append(f"{src} AS {target}")
+        else:
+            out = quote(_csv_day_name(name) or name)
+            exprs.append(f"try_cast(try_cast({src} AS DECIMAL(38, 6)) AS BIGINT) AS {out}")
+    return raw.selectExpr(*exprs)
