@@ -15,7 +15,8 @@ not matter for the same reason.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -86,6 +87,16 @@ def feed_stream(spark: SparkSession, feed_path: str, files_per_batch: int | None
     return reader.parquet(feed_path)
 
 
+@contextmanager
+def _persisted(batch: DataFrame) -> Iterator[DataFrame]:
+    """Keep a micro-batch cached while the handler reads it more than once."""
+    batch.persist()
+    try:
+        yield batch
+    finally:
+        batch.unpersist()
+
+
 def _run(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str) -> None:
     query = (
         stream.writeStream.foreachBatch(handler)
@@ -129,7 +140,8 @@ def stream_latest_revisions(
     totals_path = f"{sink_dir}/country_daily" if with_totals else None
 
     def handler(batch: DataFrame, batch_id: int) -> None:
-        upsert_latest_batch(batch, latest_path, totals_path)
+        with _persisted(batch) as rows:
+            upsert_latest_batch(rows, latest_path, totals_path)
 
     _run(feed_stream(spark, feed_path, files_per_batch), handler, f"{sink_dir}/_checkpoint")
 
@@ -180,9 +192,8 @@ def split_late_batch(batch: DataFrame, on_time_path: str, late_path: str, limit_
         seen = _read_months(spark, path, months)
         if seen is not None:
             part = part.join(seen.select("report_id"), "report_id", "left_anti")
-        part = materialize(part)
-        if not part.isEmpty():
-            part.write.mode("append").partitionBy(*MONTH).parquet(path)
+        # Appending never rewrites the files the anti-join read, so no checkpoint is needed.
+        part.write.mode("append").partitionBy(*MONTH).parquet(path)
 
 
 def late_revision_split(
@@ -201,7 +212,8 @@ def late_revision_split(
     on_time, late = f"{sink_dir}/on_time", f"{sink_dir}/late_quarantine"
 
     def handler(batch: DataFrame, batch_id: int) -> None:
-        split_late_batch(batch, on_time, late, limit_days)
+        with _persisted(batch) as rows:
+            split_late_batch(rows, on_time, late, limit_days)
 
     feed = f"{data_dir.rstrip('/')}/count_revisions.parquet"
     _run(feed_stream(spark, feed, files_per_batch), handler, f"{sink_dir}/_checkpoint")
