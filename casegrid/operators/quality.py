@@ -316,45 +316,64 @@ def dropped_cells(sources: dict[str, DataFrame]) -> DataFrame:
     the largest value. 'unmatched': deduplicated deaths or recovered cells
     whose (country, province, day) has no kept confirmed cell.
 
-    Duplicates are found on packed rows: copies of a location collapse into
-    (version, count) pairs with partial aggregation, and only locations with
-    more than one row are unpivoted.
+    Each table is reduced once to its distinct packed rows with their number
+    of copies (partial aggregation collapses copies before the shuffle); every
+    branch below starts from that aggregate, so Spark reuses its exchange
+    instead of scanning the table again, and only locations listed more than
+    once are unpivoted to look for duplicates.
     """
     parts = []
     anchor_keys = None
     anchor_days: set[int] = set()
     for name, wide in sources.items():
         days = day_columns(wide)
-        packed = packed_wide(wide, days, fill_country=False)
-        pais = F.col("pais")
+        versions = (
+            packed_wide(wide, days, fill_country=False)
+            .groupBy(*LOCATION, "vals")
+            .agg(F.count(F.lit(1)).alias("_n"))
+        )
         if name == "confirmed":
+            pais = F.col("pais")
             empty = pais.isNull() | (pais == "")
+            orphan = melt_packed(versions.filter(empty), days, [*LOCATION, "_n"])
             parts.append(
-                melt_packed(packed.filter(empty), days, LOCATION).select(
-                    F.lit(name).alias("source"), F.lit("no_country").alias("reason"), *LOCATION, "data", "value"
-                )
+                orphan.select(
+                    F.lit(name).alias("source"),
+                    F.lit("no_country").alias("reason"),
+                    *LOCATION,
+                    "data",
+                    "value",
+                    _copies(F.col("_n")).alias("_x"),
+                ).drop("_x")
             )
-            packed = packed.filter(~empty)
-            anchor_keys = packed.select("pais", "estado").distinct().withColumn("_anchored", F.lit(True))
+            versions = versions.filter(~empty)
+            anchor_keys = versions.select("pais", "estado").distinct().withColumn("_anchored", F.lit(True))
             anchor_days = {d.number for d in days}
-        versions = packed.groupBy(*LOCATION, "vals").agg(F.count(F.lit(1)).alias("_n"))
         loc_rows = F.sum("_n").over(Window.partitionBy(*LOCATION))
         repeated = versions.withColumn("_rows", loc_rows).filter(F.col("_rows") > 1)
-        cells = melt_packed(repeated.select(*LOCATION, "_n", "vals"), days, [*LOCATION, "_n"])
+        cells = melt_packed(repeated, days, [*LOCATION, "_n"])
         by_value = cells.groupBy(*LOCATION, "data", "value").agg(F.sum("_n").alias("_n"))
         best = F.max("value").over(Window.partitionBy(*LOCATION, "data"))
         kept = F.col("value").eqNullSafe(best)
         dups = by_value.withColumn("_drop", F.when(kept, F.col("_n") - 1).otherwise(F.col("_n")))
         parts.append(
             dups.select(
-                F.lit(name).alias("source"), F.lit("duplicate").alias("reason"), *LOCATION, "data", "value", _copies(F.col("_drop")).alias("_x")
+                F.lit(name).alias("source"),
+                F.lit("duplicate").alias("reason"),
+                *LOCATION,
+                "data",
+                "value",
+                _copies(F.col("_drop")).alias("_x"),
             ).drop("_x")
         )
         if name != "confirmed":
-            collapsed = collapse_locations(packed)
-            flagged = collapsed.join(anchor_keys, ["pais", "estado"], "left") if anchor_keys is not None else collapsed.withColumn("_anchored", F.lit(None).cast("boolean"))
+            collapsed = collapse_locations(versions.select(*LOCATION, "vals"))
+            if anchor_keys is not None:
+                flagged = collapsed.join(anchor_keys, ["pais", "estado"], "left")
+            else:
+                flagged = collapsed.withColumn("_anchored", F.lit(None).cast("boolean"))
             cells = melt_packed(flagged, days, [*LOCATION, "_anchored"])
-            day_known = F.lit(False) if not anchor_days else _epoch_day_in(anchor_days)
+            day_known = _epoch_day_in(anchor_days) if anchor_days else F.lit(False)
             unmatched = cells.filter(F.col("_anchored").isNull() | ~day_known)
             parts.append(
                 unmatched.select(
