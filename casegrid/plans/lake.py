@@ -23,7 +23,7 @@ from casegrid.operators.quality import monthly_audit, refined_top_rows
 from casegrid.operators.relational import preview
 from casegrid.operators.series import refined_rows
 from casegrid.sources.sinks import overwrite_partitions, overwrite_table
-from casegrid.sources.tables import MEASURE_TABLES, read_trusted, require_readable
+from casegrid.sources.tables import MEASURE_TABLES, read_trusted, read_wide_csv, require_readable
 from casegrid.sources.workspace import new_run_dir
 
 log = logging.getLogger(__name__)
@@ -41,11 +41,28 @@ TRUSTED_PARTITIONS = ("ano", "mes")
 REFINED_PARTITIONS = ("ano",)
 
 
-def read_sources(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """The confirmed, deaths and recovered wide tables; a clear error if one cannot be read."""
+def read_sources(
+    spark: SparkSession, data_dir: str, fmt: str = "parquet"
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The confirmed, deaths and recovered wide tables; a clear error if one cannot be read.
+
+    ``fmt="csv"`` reads ``<table>.csv`` files in the public layout instead of
+    ``<table>.parquet``.
+    """
+    if fmt == "csv":
+        return tuple(_readable_csv(spark, data_dir, t) for t in MEASURE_TABLES)
     return tuple(require_readable(spark, data_dir, t) for t in MEASURE_TABLES)
 
 
+def _readable_csv(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    try:
+        df = read_wide_csv(spark, f"{data_dir.rstrip('/')}/{name}.csv")
+        df.schema
+        return df
+    except Exception as exc:
+        raise RuntimeError(f"source table '{name}' cannot be read from {data_dir}") from exc
+
+
 def source_row_counts(sources: Sequence[DataFrame], threshold: int = DEFAULT_GATE_THRESHOLD) -> DataFrame:
     """One row: the row count of each source and whether confirmed passes the gate.
 
@@ -147,13 +164,15 @@ def run_daily(
     lake_dir: str,
     threshold: int = DEFAULT_GATE_THRESHOLD,
     audit_pairs: Sequence[tuple[str, str]] = DEFAULT_AUDIT_PAIRS,
+    fmt: str = "parquet",
 ) -> DataFrame:
     """Gate, then build and audit trusted, refined and research_r0 under ``lake_dir``.
 
     Returns one row per written table with its row count, or no rows when
-    the gate fails (then nothing is written).
+    the gate fails (then nothing is written). ``fmt="csv"`` reads the wide
+    sources as CSV files in the public layout.
     """
-    sources = read_sources(spark, data_dir)
+    sources = read_sources(spark, data_dir, fmt)
     gate = source_row_counts(sources, threshold).first()
     log.info("ingestion gate: %s", gate.asDict())
     if not gate["passed"]:
