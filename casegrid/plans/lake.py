@@ -86,7 +86,8 @@ def ingestion_gate(spark: SparkSession, data_dir: str, threshold: int = DEFAULT_
     return source_row_counts(read_sources(spark, data_dir), threshold)
 
 
-def _read_back(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
+def read_back(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
+    """Read a written table, with its partition columns typed as ints and in ``columns`` order."""
     df = spark.read.parquet(path)
     casts = {c: F.col(c).cast("int") for c in ("ano", "mes") if c in columns}
     return df.withColumns(casts).select(*columns)
@@ -106,7 +107,7 @@ def build_trusted(spark: SparkSession, data_dir: str, lake_dir: str | None = Non
     """
     lake_dir = lake_dir or new_run_dir(spark, "lake")
     path = write_trusted(align_anchored(*read_sources(spark, data_dir)), lake_dir)
-    return _read_back(spark, path, TRUSTED_COLUMNS)
+    return read_back(spark, path, TRUSTED_COLUMNS)
 
 
 REFINED_COLUMNS = (
@@ -136,14 +137,14 @@ def build_refined(spark: SparkSession, data_dir: str, lake_dir: str | None = Non
     """Per country and day, the 7-row moving averages of the summed counts; written partitioned by ano."""
     lake_dir = lake_dir or new_run_dir(spark, "lake")
     path = write_refined(read_trusted(spark, data_dir), lake_dir)
-    return _read_back(spark, path, REFINED_COLUMNS)
+    return read_back(spark, path, REFINED_COLUMNS)
 
 
 def build_weekly_growth(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Per country and split-year week, summed confirmed and the ratio to the previous week."""
     lake_dir = lake_dir or new_run_dir(spark, "lake")
     path = write_weekly_growth(read_trusted(spark, data_dir), lake_dir)
-    return _read_back(spark, path, WEEKLY_COLUMNS)
+    return read_back(spark, path, WEEKLY_COLUMNS)
 
 
 def log_frame(title: str, df: DataFrame, n: int = 20) -> None:
@@ -179,13 +180,13 @@ def run_daily(
         return spark.createDataFrame([], "table_name string, row_count bigint")
 
     trusted_path = write_trusted(align_anchored(*sources), lake_dir)
-    trusted = _read_back(spark, trusted_path, TRUSTED_COLUMNS)
+    trusted = read_back(spark, trusted_path, TRUSTED_COLUMNS)
     report_trusted(trusted)
     audit = monthly_audit(trusted, audit_pairs)
     overwrite_table(audit, f"{lake_dir}/audit/trusted_monthly")
 
     refined_path = write_refined(trusted, lake_dir)
-    refined = _read_back(spark, refined_path, REFINED_COLUMNS)
+    refined = read_back(spark, refined_path, REFINED_COLUMNS)
     log.info("refined schema: %s", refined.schema.simpleString())
     overwrite_table(refined_top_rows(refined), f"{lake_dir}/audit/refined_top")
 
@@ -250,7 +251,7 @@ def backfill_trusted_months(
     path = f"{lake_dir}/trusted"
     backfill_months(read_sources(spark, data_dir), path, first, last)
     month = F.col("ano") * 100 + F.col("mes")
-    rebuilt = _read_back(spark, path, TRUSTED_COLUMNS)
+    rebuilt = read_back(spark, path, TRUSTED_COLUMNS)
     return rebuilt.filter((month >= _month_key(first)) & (month <= _month_key(last)))
 
 

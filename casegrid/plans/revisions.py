@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from casegrid.operators import revisions as rv
 from casegrid.operators.align import TRUSTED_COLUMNS
 from casegrid.operators.series import SMOOTHED, refined_rows
-from casegrid.plans.lake import REFINED_COLUMNS, REFINED_PARTITIONS, TRUSTED_PARTITIONS, _read_back
+from casegrid.plans.lake import REFINED_COLUMNS, REFINED_PARTITIONS, TRUSTED_PARTITIONS, read_back
 from casegrid.sources.sinks import materialize, overwrite_partitions, overwrite_table
 from casegrid.sources.tables import read_revisions, read_trusted
 from casegrid.sources.workspace import new_run_dir
@@ -58,7 +58,7 @@ def merge_into_trusted(spark: SparkSession, trusted_path: str, rev: DataFrame) -
     touched = merged.filter("_changed").select(*TRUSTED_PARTITIONS).distinct()
     rewrite = materialize(merged.join(touched, list(TRUSTED_PARTITIONS), "left_semi").drop("_changed"))
     overwrite_partitions(rewrite.select(*TRUSTED_COLUMNS), trusted_path, TRUSTED_PARTITIONS)
-    return _read_back(spark, trusted_path, TRUSTED_COLUMNS)
+    return read_back(spark, trusted_path, TRUSTED_COLUMNS)
 
 
 def store_trusted_copy(spark: SparkSession, data_dir: str, lake_dir: str) -> str:
@@ -106,7 +106,7 @@ def refresh_refined(spark: SparkSession, refined_path: str, merged: DataFrame, c
     fresh = refined_rows(merged.join(changed, "pais", "left_semi"))
     result = materialize(kept.unionByName(fresh.select(*REFINED_COLUMNS)))
     overwrite_table(result, refined_path, REFINED_PARTITIONS)
-    return _read_back(spark, refined_path, REFINED_COLUMNS)
+    return read_back(spark, refined_path, REFINED_COLUMNS)
 
 
 def incremental_refined_refresh(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:

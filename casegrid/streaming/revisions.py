@@ -97,7 +97,8 @@ def _persisted(batch: DataFrame) -> Iterator[DataFrame]:
         batch.unpersist()
 
 
-def _run(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str) -> None:
+def run_until_caught_up(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str) -> None:
+    """Run ``handler`` on each micro-batch of ``stream`` until all available input is processed."""
     query = (
         stream.writeStream.foreachBatch(handler)
         .option("checkpointLocation", checkpoint)
@@ -143,7 +144,7 @@ def stream_latest_revisions(
         with _persisted(batch) as rows:
             upsert_latest_batch(rows, latest_path, totals_path)
 
-    _run(feed_stream(spark, feed_path, files_per_batch), handler, f"{sink_dir}/_checkpoint")
+    run_until_caught_up(feed_stream(spark, feed_path, files_per_batch), handler, f"{sink_dir}/_checkpoint")
 
 
 def stream_revisions_upsert(spark: SparkSession, data_dir: str, sink_dir: str | None = None) -> DataFrame:
@@ -216,6 +217,6 @@ def late_revision_split(
             split_late_batch(rows, on_time, late, limit_days)
 
     feed = f"{data_dir.rstrip('/')}/count_revisions.parquet"
-    _run(feed_stream(spark, feed, files_per_batch), handler, f"{sink_dir}/_checkpoint")
+    run_until_caught_up(feed_stream(spark, feed, files_per_batch), handler, f"{sink_dir}/_checkpoint")
     parts = [_read_sink(spark, p, SPLIT_COLUMNS) for p in (on_time, late)]
     return parts[0].unionByName(parts[1])

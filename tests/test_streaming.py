@@ -64,11 +64,11 @@ def test_late_split_keeps_each_message_once_across_restarts(spark):
     for f in files[:2]:
         shutil.copy(f, feed)
     handler_run = S.feed_stream(spark, feed, files_per_batch=1)
-    S._run(handler_run, lambda b, i: S.split_late_batch(b, on_time, late, 7.0), f"{sink}/_checkpoint")
+    S.run_until_caught_up(handler_run, lambda b, i: S.split_late_batch(b, on_time, late, 7.0), f"{sink}/_checkpoint")
     shutil.copy(files[2], feed)
     # The same feed file again under another name: every message in it is a resend.
     shutil.copy(files[0], os.path.join(feed, "resent.parquet"))
-    S._run(S.feed_stream(spark, feed, files_per_batch=1), lambda b, i: S.split_late_batch(b, on_time, late, 7.0), f"{sink}/_checkpoint")
+    S.run_until_caught_up(S.feed_stream(spark, feed, files_per_batch=1), lambda b, i: S.split_late_batch(b, on_time, late, 7.0), f"{sink}/_checkpoint")
     got = spark.read.parquet(on_time).unionByName(spark.read.parquet(late))
     ids = [r["report_id"] for r in got.select("report_id").collect()]
     source = spark.read.parquet(os.path.join(path, "count_revisions.parquet"))
