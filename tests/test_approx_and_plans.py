@@ -79,8 +79,10 @@ def test_lateness_quantiles_within_rank_error(spark, path):
 
 def test_country_filter_reaches_the_parquet_scan(spark):
     path = data_dirs()[0]
-    plan = _plan(A.trusted_audit(spark, path, [("Hecesuene", "quantidade_mortes")]))
-    assert "PushedFilters: [In(pais" in plan or "PushedFilters: [IsNotNull(pais), In(pais" in plan or "EqualTo(pais" in plan
+    one = _plan(A.trusted_audit(spark, path, [("Hecesuene", "quantidade_mortes")]))
+    assert "EqualTo(pais,Hecesuene)]" in one
+    two = _plan(A.trusted_audit(spark, path, [("Hecesuene", "quantidade_mortes"), ("Docekiland", "quantidade_confirmados")]))
+    assert "In(pais, [Docekiland,Hecesuene])]" in two
 
 
 def test_location_jobs_shuffle_once(spark):
