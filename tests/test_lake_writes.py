@@ -94,6 +94,9 @@ def test_backfill_replaces_only_the_chosen_months(spark):
     assert stored.filter("ano = 2019").count() == 1
     assert stored.filter("pais = 'Oldland' AND ano = 2021").count() == 0
     assert rebuilt.count() == stored.filter("ano = 2021 AND mes BETWEEN 1 AND 3").count() > 0
+    snapshot = rows_of_spark(spark.read.parquet(trusted))
+    lake.backfill_trusted_months(spark, data_dir("sf0.001"), (2021, 1), (2021, 3), lake_dir)
+    assert rows_of_spark(spark.read.parquet(trusted)) == snapshot
 
 
 def test_revision_merge_rewrites_only_touched_months_and_is_repeatable(spark):
