@@ -86,13 +86,17 @@ def top_countries_per_month(trusted: DataFrame, k: int = 10) -> DataFrame:
 def province_share(trusted: DataFrame) -> DataFrame:
     """Each distinct row's share of its country's confirmed total on the same day.
 
-    One shuffle on (pais, data): the exact-row dedupe and the per-day total
-    both reuse it, and a partition holds one country-day's locations.
+    Copies are dropped with a grouped aggregate (partial on the map side), the
+    country-day totals come from a second grouped aggregate, and the rows are
+    joined back to their total. A country-day with very many rows is then a
+    skewed join partition, which adaptive execution splits, rather than one
+    window partition held by a single task.
     """
-    distinct = trusted.repartition("pais", "data").dropDuplicates()
-    total = F.sum(CONFIRMED).over(Window.partitionBy("pais", "data"))
-    return distinct.select(
-        "pais", "estado", "latitude", "longitude", "data", CONFIRMED, total.alias("total_pais")
+    distinct = trusted.dropDuplicates()
+    totals = distinct.groupBy("pais", "data").agg(F.sum(CONFIRMED).alias("total_pais"))
+    joined = distinct.join(totals, ["pais", "data"])
+    return joined.select(
+        "pais", "estado", "latitude", "longitude", "data", CONFIRMED, "total_pais"
     ).withColumn("share", guarded_ratio(CONFIRMED, "total_pais"))
 
 

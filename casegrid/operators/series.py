@@ -5,9 +5,11 @@ map side, so a country that holds a large share of all rows never lands in one
 task) and windowed afterwards: a country's window partition then holds one row
 per day, bounded by the calendar rather than by the data volume.
 
-Location series are repartitioned once on the location key. The exact-row
-dedupe, the per-day sum and every window partitioned by location then reuse
-that one shuffle, and a location holds at most one row per day.
+Location series first drop exact repeated rows (a grouped aggregate, so
+copies collapse on the map side even when one row is repeated a huge number
+of times), then shuffle once on the location key; the per-day sum and every
+window partitioned by location reuse that shuffle, and a location holds at
+most one row per day.
 """
 
 from __future__ import annotations
@@ -61,7 +63,8 @@ def location_daily(trusted: DataFrame, measures: Sequence[str] = COUNTS) -> Data
     Exact repeated rows count once; distinct rows of one location and day are
     summed per count, NULL if all are NULL. The result carries the location
     key columns ``_lat_k``/``_lon_k`` and stays hash-partitioned on
-    :data:`LOCATION_KEY`, so windows by location add no shuffle.
+    :data:`LOCATION_KEY`, so windows by location add no shuffle. Copies are
+    dropped before that shuffle, with partial aggregation on the map side.
     """
     keyed = trusted.withColumns(
         {
@@ -71,7 +74,7 @@ def location_daily(trusted: DataFrame, measures: Sequence[str] = COUNTS) -> Data
             "_lon_k": coordinate_key("longitude"),
         }
     )
-    located = keyed.repartition(*LOCATION_KEY).dropDuplicates()
+    located = keyed.dropDuplicates().repartition(*LOCATION_KEY)
     return located.groupBy(*LOCATION_KEY, "data").agg(
         F.any_value("latitude").alias("latitude"),
         F.any_value("longitude").alias("longitude"),

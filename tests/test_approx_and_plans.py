@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import re
 
 import pytest
 
@@ -85,12 +86,14 @@ def test_country_filter_reaches_the_parquet_scan(spark):
     assert "In(pais, [Docekiland,Hecesuene])]" in two
 
 
-def test_location_jobs_shuffle_once(spark):
+def test_location_jobs_shuffle_for_the_dedupe_and_once_on_the_location(spark):
     path = data_dirs()[0]
     spark.conf.set("spark.sql.adaptive.enabled", "false")
     try:
-        for df in (A.daily_new_cases(spark, path), A.location_moving_average(spark, path), A.province_share(spark, path)):
-            assert _plan(df).count("Exchange hashpartitioning") == 1
+        for df in (A.daily_new_cases(spark, path), A.location_moving_average(spark, path), A.cumulative_decreases(spark, path)):
+            plan = _plan(df)
+            assert plan.count("Exchange hashpartitioning") == 2
+            assert len(re.findall(r"Exchange hashpartitioning\(pais#\d+, estado#\d+, _lat_k#\d+, _lon_k#\d+,", plan)) == 1
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", "true")
 
