@@ -119,9 +119,10 @@ def revision_change_log(rev: DataFrame) -> DataFrame:
     """Every distinct revision of each key in (reported_at, report_id) order, numbered from 1,
     with the change in confirmed count from the previous version.
 
-    One shuffle on the key: the copy dedupe and the window both reuse it.
+    Resent copies are dropped first (partial aggregation on the map side), then one
+    shuffle on the key serves the window.
     """
-    keyed = keyed_revisions(rev).repartition(*KEY).dropDuplicates()
+    keyed = keyed_revisions(rev).dropDuplicates().repartition(*KEY)
     w = Window.partitionBy(*KEY).orderBy("reported_at", "report_id")
     c = F.col("quantidade_confirmados")
     return keyed.select(
@@ -136,7 +137,7 @@ def revision_change_log(rev: DataFrame) -> DataFrame:
 
 def revision_conflicts(rev: DataFrame) -> DataFrame:
     """Keys whose newest messages share one ``reported_at`` yet differ in a count."""
-    keyed = keyed_revisions(rev).repartition(*KEY).dropDuplicates()
+    keyed = keyed_revisions(rev).dropDuplicates().repartition(*KEY)
     newest = F.max("reported_at").over(Window.partitionBy(*KEY))
     tied = keyed.withColumn("_newest", newest).filter(F.col("reported_at") == F.col("_newest"))
     grouped = tied.groupBy(*KEY).agg(
