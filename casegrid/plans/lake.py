@@ -15,15 +15,21 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from casegrid.functions.sqltext import select_names
 from casegrid.operators.align import TRUSTED_COLUMNS, align_anchored
 from casegrid.operators.growth import weekly_growth
-from casegrid.functions.sqltext import select_names
-from casegrid.operators.reshape import day_columns
 from casegrid.operators.quality import monthly_audit, refined_top_rows
 from casegrid.operators.relational import preview
+from casegrid.operators.reshape import day_columns
 from casegrid.operators.series import refined_rows
 from casegrid.sources.sinks import overwrite_partitions, overwrite_table
-from casegrid.sources.tables import MEASURE_TABLES, read_trusted, read_wide_csv, require_readable
+from casegrid.sources.tables import (
+    MEASURE_TABLES,
+    WIDE_ID_COLUMNS,
+    read_trusted,
+    read_wide_csv,
+    require_readable,
+)
 from casegrid.sources.workspace import new_run_dir
 
 log = logging.getLogger(__name__)
@@ -220,7 +226,7 @@ def restrict_days(wide: DataFrame, first: tuple[int, int], last: tuple[int, int]
     """
     lo, hi = _month_key(first), _month_key(last)
     days = [d.name for d in day_columns(wide) if lo <= d.day.year * 100 + d.day.month <= hi]
-    ids = [c for c in wide.columns if c in ("province_state", "country_region", "lat", "lon")]
+    ids = [c for c in wide.columns if c in WIDE_ID_COLUMNS]
     return wide.selectExpr(*select_names([*ids, *days]))
 
 
