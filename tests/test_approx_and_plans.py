@@ -128,3 +128,15 @@ def test_results_do_not_depend_on_the_session_time_zone(spark, job):
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert len(other) == sum(utc.values())
     assert rows_of_spark(job(spark, path)) == utc
+
+
+def test_chosen_pairs_and_countries_are_slices_of_the_full_reports(spark):
+    path = data_dirs()[0]
+    pairs = [("Hecesuene", "quantidade_mortes"), ("Docekiland", "quantidade_confirmados")]
+    full = A.trusted_audit(spark, path)
+    wanted = full.filter(
+        "(pais = 'Hecesuene' AND measure = 'quantidade_mortes') OR (pais = 'Docekiland' AND measure = 'quantidade_confirmados')"
+    )
+    assert rows_of_spark(A.trusted_audit(spark, path, pairs)) == rows_of_spark(wanted)
+    chosen = A.compare_countries_weekly(spark, path, ["Hecesuene"])
+    assert rows_of_spark(chosen) == rows_of_spark(A.compare_countries_weekly(spark, path).filter("pais = 'Hecesuene'"))

@@ -110,3 +110,12 @@ def test_revision_merge_rewrites_only_touched_months_and_is_repeatable(spark):
     changed = {m for m in before if before[m] != after.get(m)}
     assert changed <= {"ano=2020/mes=5"}
     assert rows_of_spark(revisions.merge_into_trusted(spark, path, one_month)) == first
+
+
+def test_daily_run_writes_its_audits(spark):
+    lake_dir = tempfile.mkdtemp()
+    lake.run_daily(spark, data_dir("sf0.001"), lake_dir, threshold=1, audit_pairs=[("Hecesuene", "quantidade_mortes")]).collect()
+    audit = spark.read.parquet(f"{lake_dir}/audit/trusted_monthly")
+    assert audit.count() > 0 and {r["pais"] for r in audit.collect()} == {"Hecesuene"}
+    top = spark.read.parquet(f"{lake_dir}/audit/refined_top")
+    assert top.groupBy("measure").count().agg(F.max("count")).first()[0] <= 20
