@@ -24,6 +24,7 @@ MOST_GRAMS = 500_000
 #: Labelled texts, in the order of a hash, from which the rejection limits are taken.
 CALIBRATION_TEXTS = 4_000
 _CODE = np.uint64(16)
+_PLACE_BITS = 20
 
 
 @cache
@@ -40,16 +41,18 @@ def character_grams(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
     """
     joined = "".join("\0\0\0" + (text or "").lower().replace("\0", " ") for text in texts)
     codes = np.frombuffer(joined.encode("utf-32-le", "replace"), np.uint32)
+    letters = _letters()[codes]
     marks = codes == 0
-    other = ~_letters()[codes] & ~marks
-    kept = ~other | ~np.concatenate([[True], other[:-1] | marks[:-1]])
-    owner = np.cumsum(marks)[kept] // 3 - 1
-    folded = np.where(other, 32, codes ^ (codes >> 16))[kept].astype(np.uint64) & np.uint64(0xFFFF)
-    real = np.flatnonzero(~marks[kept])
-    grams = np.zeros(real.size, np.uint64)
-    for back in range(ORDER - 1, -1, -1):
-        grams = grams << _CODE | folded[real - back]
-    return grams, owner[real]
+    # A character stays if it is a letter, a marker or the first after one.
+    kept = letters | marks
+    kept[1:] |= letters[:-1] | marks[:-1]
+    owner = np.cumsum(marks, dtype=np.int32)[kept] // 3 - 1
+    folded = np.where(letters | marks, codes ^ (codes >> 16), 32)[kept].astype(np.uint16).astype(np.uint64)
+    grams = folded.copy()
+    for back in range(1, ORDER):
+        grams[back:] |= folded[:-back] << np.uint64(16 * back)
+    real = folded != 0
+    return grams[real], owner[real]
 
 
 class _Counts:
@@ -98,14 +101,27 @@ class LanguageModels:
         self.models = [CharacterModel(*counts[lang]) for lang in self.languages]
         self.known = np.unique(np.concatenate([counts[lang][0] for lang in self.languages]))
         self.table = np.stack([m.bits(self.known) for m in self.models], axis=1).astype(np.float32)
+        # One place for most sequences; the sorted table has those that share a place.
+        self.places = np.zeros(1 << _PLACE_BITS, np.int32)
+        self.places[self._place(self.known)] = np.arange(self.known.size)
         self.limits = np.full(len(self.languages), np.inf)
 
+    @staticmethod
+    def _place(grams: np.ndarray) -> np.ndarray:
+        return (grams * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - _PLACE_BITS)
+
+    def _find(self, grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Row of each sequence in the table, and the indexes of those that are not in it."""
+        at = self.places[self._place(grams)]
+        other = np.flatnonzero(self.known[at] != grams)
+        at[other] = np.minimum(np.searchsorted(self.known, grams[other]), self.known.size - 1)
+        return at, other[self.known[at[other]] != grams[other]]
+
     def cross_entropy(self, texts: list[str | None]) -> np.ndarray:
         """Bits a character of each text under each language's model; NaN for texts without letters."""
         grams, owner = character_grams(texts)
-        at = np.minimum(np.searchsorted(self.known, grams), self.known.size - 1)
+        at, new = self._find(grams)
         bits = self.table[at]
-        new = np.flatnonzero(self.known[at] != grams)
         for column, model in enumerate(self.models):
             bits[new, column] = model.bits(grams[new])
         n = np.bincount(owner, minlength=len(texts)).astype(float)
@@ -139,7 +155,9 @@ def train(labelled: DataFrame, most_grams: int = MOST_GRAMS, calibration_texts:
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for lang, rows in batch.groupby("lang"):
-                grams, n = np.unique(character_grams(rows["text"].tolist())[0], return_counts=True)
+                texts = rows["text"].tolist()
+                grams = np.concatenate([character_grams(texts[i : i + 200])[0] for i in range(0, len(texts), 200)])
+                grams, n = np.unique(grams, return_counts=True)
                 yield pd.DataFrame({"lang": lang, "gram": grams.astype(np.int64), "n": n})
 
     counts = labelled.mapInPandas(count, "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n")).persist()
@@ -176,7 +194,7 @@ def identify_languages(docs: DataFrame, models: LanguageModels, text: str = "tex
     @F.pandas_udf("lang_pred string, score double, rejected boolean")
     def identify(texts: pd.Series) -> pd.DataFrame:
         texts = texts.tolist()
-        return pd.concat([shared.value.identify(texts[i : i + 1000]) for i in range(0, len(texts), 1000)] or [shared.value.identify([])])
+        return pd.concat([shared.value.identify(texts[i : i + 200]) for i in range(0, len(texts), 200)] or [shared.value.identify([])])
 
     found = docs.withColumn("__found", identify(F.col(text)))
     return found.withColumns({c: F.col(f"__found.{c}") for c in ("lang_pred", "score", "rejected")}).drop("__found")

@@ -8,7 +8,6 @@ on a corpus too large for it more lines are suspected and shuffled, with the sam
 
 from __future__ import annotations
 
-import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -17,11 +16,9 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from casegrid.llm.filters import FILTER_BITS, repeated_filter, suspected_hashes
 from casegrid.llm.text import read_documents, stored
 
-#: Bits of each filter (16 MB), and the parts in which they are merged.
-FILTER_BITS = 1 << 27
-PARTS = 256
 LEAST_LENGTH = 10
 
 
@@ -36,53 +33,8 @@ def repeatable_keys(text: str | None, least_length: int = LEAST_LENGTH) -> set[b
     return {key for key in keys if len(key) >= least_length and (len(key) >= 4 * least_length or len(key.decode()) >= least_length)}
 
 
-def filter_places(hashes: np.ndarray, bits: int) -> np.ndarray:
-    """Two places in a filter for each 64-bit hash, as columns."""
-    mask = np.uint64(bits - 1)
-    return np.stack([hashes & mask, (hashes >> np.uint64(32)) * np.uint64(0x9E3779B1) & mask])
-
-
-def _fill(batches: Iterator[pd.DataFrame], bits: int) -> Iterator[pd.DataFrame]:
-    once, twice = np.zeros(bits // 8, np.uint8), np.zeros(bits // 8, np.uint8)
-    for batch in batches:
-        hashes = np.array([xxhash.xxh3_64_intdigest(key) for text in batch["text"] for key in repeatable_keys(text)], np.uint64)
-        hashes, counts = np.unique(hashes, return_counts=True)
-        if not hashes.size:
-            continue
-        places = filter_places(hashes, bits)
-        again = (counts > 1) | test_filter(once, places)
-        for table, chosen in ((twice, places[:, again]), (once, places)):
-            np.bitwise_or.at(table, (chosen >> np.uint64(3)).ravel().astype(np.int64), (1 << (chosen & np.uint64(7)).ravel()).astype(np.uint8))
-    size = bits // 8 // PARTS
-    parts = [(p, once[p * size : (p + 1) * size], twice[p * size : (p + 1) * size]) for p in range(PARTS)]
-    yield pd.DataFrame([(p, zlib.compress(a, 1), zlib.compress(b, 1)) for p, a, b in parts if a.any()], columns=["part", "once", "twice"])
-
-
-def test_filter(table: np.ndarray, places: np.ndarray) -> np.ndarray:
-    """Whether both places of each hash are set."""
-    found = (table[(places >> np.uint64(3)).astype(np.int64)] >> (places & np.uint64(7)).astype(np.uint8)) & 1
-    return found.all(axis=0)
-
-
-def _merge(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """A hash held by two tasks has its places set in both, so it is in the intersection of their filters."""
-    merged: dict[int, tuple[np.ndarray, np.ndarray]] = {}
-    for batch in batches:
-        for part, *filters in batch.itertuples(index=False):
-            once, twice = (np.frombuffer(zlib.decompress(f), np.uint8) for f in filters)
-            before = merged.get(part)
-            merged[part] = (before[0] | once, before[1] | twice | (before[0] & once)) if before else (once, twice)
-    yield pd.DataFrame([(part, zlib.compress(twice, 1)) for part, (_, twice) in merged.items()], columns=["part", "twice"])
-
-
-def repeated_filter(docs: DataFrame, bits: int = FILTER_BITS) -> np.ndarray:
-    """The filter of hashes seen in two documents or more; its size is fixed, so it may go through the driver."""
-    filled = docs.select("text").mapInPandas(lambda batches: _fill(batches, bits), "part int, once binary, twice binary")
-    merged = filled.repartition("part").mapInPandas(_merge, "part int, twice binary")
-    table = np.zeros((PARTS, bits // 8 // PARTS), np.uint8)
-    for part, twice in merged.toLocalIterator():
-        table[part] = np.frombuffer(zlib.decompress(twice), np.uint8)
-    return table.ravel()
+def key_hashes(text: str | None) -> np.ndarray:
+    return np.array([xxhash.xxh3_64_intdigest(key) for key in repeatable_keys(text)], np.uint64)
 
 
 def dedupe_lines(docs: DataFrame, bits: int = FILTER_BITS) -> DataFrame:
@@ -95,13 +47,13 @@ def dedupe_lines(docs: DataFrame, bits: int = FILTER_BITS) -> DataFrame:
     neither cause nor suffer removals, rows that share one are one document. Other columns stay.
     """
     known = docs.select("doc_id", "text").where("doc_id is not null")
-    suspected = docs.sparkSession.sparkContext.broadcast(repeated_filter(known, bits))
+    suspected = docs.sparkSession.sparkContext.broadcast(repeated_filter(known, key_hashes, bits))
 
     def suspects(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = [(doc, key) for doc, text in zip(batch["doc_id"], batch["text"]) for key in repeatable_keys(text)]
             hashes = np.array([xxhash.xxh3_64_intdigest(key) for _, key in rows], np.uint64)
-            chosen = np.flatnonzero(test_filter(suspected.value, filter_places(hashes, bits))) if rows else []
+            chosen = np.flatnonzero(suspected_hashes(suspected.value, hashes)) if rows else []
             yield pd.DataFrame([(rows[i][0], xxhash.xxh3_128_digest(rows[i][1])) for i in chosen], columns=["doc_id", "line"])
 
     held = stored(known.mapInPandas(suspects, "doc_id long, line binary"), "suspected-lines")
