@@ -21,8 +21,8 @@ from casegrid.llm.text import read_documents, stored
 
 #: Words in a window, and in an anchor.
 WINDOW, ANCHOR = 13, 6
-#: Documents for which there is one shard.
-DOCS_A_SHARD = 2_000
+#: Documents for which there is one shard, and shards that one task handles in turn.
+DOCS_A_SHARD, SHARDS_A_TASK = 250, 8
 
 
 class BitRanks:
@@ -60,21 +60,23 @@ class FMIndex:
             bits = (transformed >> shift & 1).astype(bool)
             self.levels.append((shift, BitRanks(bits)))
             transformed = np.concatenate([transformed[~bits], transformed[bits]])
+        # What turns a place below the last level into the start of an interval: the symbol's own first places.
+        every = np.arange(self.starts.size - 1)
+        self.offsets = self.starts[:-1] - self._descend(every, np.zeros_like(every))
 
-    def _rank(self, symbol: np.ndarray, low: np.ndarray, high: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Occurrences of each symbol before two places of the transformed sequence, through the wavelet levels."""
-        first = np.zeros_like(low)
+    def _descend(self, symbol: np.ndarray, at: np.ndarray) -> np.ndarray:
+        """Where places of the transformed sequence lie below the last wavelet level, on each symbol's path."""
         for shift, bits in self.levels:
-            one = (symbol >> shift & 1).astype(bool)
-            first, low, high = (np.where(one, bits.zeros + ones, at - ones) for at in (first, low, high) for ones in [bits.ones(at)])
-        return low - first, high - first
+            ones = bits.ones(at)
+            at = np.where(symbol >> shift & 1, bits.zeros + ones, at - ones)
+        return at
 
     def find(self, patterns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The interval of suffixes that begin with each row of ``patterns``, by backward search."""
         last = patterns[:, -1]
         low, high = self.starts[last], self.starts[last + 1]
         for symbol in patterns.T[-2::-1]:
-            low, high = (self.starts[symbol] + n for n in self._rank(symbol, low, high))
+            low, high = (self.offsets[symbol] + self._descend(symbol, at) for at in (low, high))
         return low, high
 
 
@@ -127,6 +129,22 @@ def _first_holders(docs: np.ndarray, lengths: np.ndarray, words: np.ndarray) ->
     return holders[which]
 
 
+def _later_windows(docs: bytes, first: bytes, lengths: bytes, words: bytes) -> pd.DataFrame:
+    """Places of the windows of a shard that an earlier document holds too, by document."""
+    doc, start, n_words = np.frombuffer(docs, np.int64), np.frombuffer(first, np.int32), np.frombuffer(lengths, np.int32).astype(np.int64)
+    holders = _first_holders(doc, n_words, np.frombuffer(words, np.uint32))
+    n = n_words - WINDOW + 1
+    place = np.repeat(start - np.cumsum(n) + n, n) + np.arange(n.sum())
+    owner = np.repeat(doc, n)
+    later = holders < owner
+    owner, place = owner[later], place[later].astype(np.int32)
+    order = np.argsort(owner, kind="stable")
+    owner, place = owner[order], place[order]
+    cuts = np.flatnonzero(np.diff(owner)) + 1
+    parts = np.split(place, cuts) if owner.size else []
+    return pd.DataFrame({"doc_id": owner[np.append(0, cuts)] if parts else [], "places": [part.tobytes() for part in parts]})
+
+
 def dedupe_passages(docs: DataFrame) -> DataFrame:
     """Drop every word of a 13-word window that also stands in a document with a smaller ``doc_id``.
 
@@ -166,26 +184,12 @@ def dedupe_passages(docs: DataFrame) -> DataFrame:
                     yield pd.DataFrame([(int(shard[part[0]]), *(column.tobytes() for column in packed))], columns=["shard", "docs", "first", "lengths", "words"])
 
     def repeats(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        rows = [row for batch in batches for row in batch[["docs", "first", "lengths", "words"]].itertuples(index=False)]
-        if not rows:
-            return
-        kinds = (np.int64, np.int32, np.int32, np.uint32)
-        doc, first, lengths, words = (np.frombuffer(b"".join(column), kind) for column, kind in zip(zip(*rows), kinds))
-        lengths = lengths.astype(np.int64)
-        holders = _first_holders(doc, lengths, words)
-        n = lengths - WINDOW + 1
-        place = np.repeat(first - np.cumsum(n) + n, n) + np.arange(n.sum())
-        owner = np.repeat(doc, n)
-        later = holders < owner
-        owner, place = owner[later], place[later].astype(np.int32)
-        order = np.argsort(owner, kind="stable")
-        owner, place = owner[order], place[order]
-        cuts = np.flatnonzero(np.diff(owner)) + 1
-        if owner.size:
-            yield pd.DataFrame({"doc_id": owner[np.append(0, cuts)], "places": [part.tobytes() for part in np.split(place, cuts)]})
+        rows = pd.concat([pd.DataFrame({"shard": [], "docs": []}), *batches])
+        for _, own in rows.groupby("shard"):
+            yield _later_windows(*(b"".join(own[column]) for column in ("docs", "first", "lengths", "words")))
 
     sent = known.mapInPandas(stretches, "shard int, docs binary, first binary, lengths binary, words binary")
-    found = stored(sent.repartition(shards, "shard").mapInPandas(repeats, "doc_id long, places binary"), "repeated-passages")
+    found = stored(sent.repartition(-(-shards // SHARDS_A_TASK), "shard").mapInPandas(repeats, "doc_id long, places binary"), "repeated-passages")
     gathered = found.groupBy("doc_id").agg(F.collect_list("places").alias("__places"))
 
     @F.pandas_udf("text string, n_words long, n_removed long")
