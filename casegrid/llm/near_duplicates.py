@@ -6,18 +6,18 @@ coordinates are candidates, and every link is confirmed on the full sets.
 
 A large group is never expanded into all its pairs. Equal sets count once. Each bucket checks its
 members against one hub of its own, which joins nearly everything that belongs together; what a
-bucket still holds apart is then compared in blocks with all members of the larger families it met.
+bucket still holds apart is then compared in blocks, around the largest family met.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import cache
 
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casegrid.llm.text import read_documents, stored
@@ -132,67 +132,75 @@ def families(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
         return pd.Series([_alike(np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64), percent) for x, y in zip(a, b)], dtype=bool)
 
     pairs = buckets.where("id != hub").select(F.least("id", "hub").alias("a"), F.greatest("id", "hub").alias("b")).distinct()
-    pairs = pairs.join(members.select(F.col("id").alias("a"), F.col("own").alias("own_a")), "a").join(members.select(F.col("id").alias("b"), F.col("own").alias("own_b")), "b")
-    links = stored(pairs.where(alike("own_a", "own_b")).select("a", "b"), "links")
+    links = stored(_confirmed(pairs, members, alike), "links")
     roots = components(links)
 
-    links = links.union(_late_links(buckets, members, roots, percent))
+    links = links.union(_late_links(buckets, members, roots, alike, percent))
     roots = components(links)
     joined = contents.join(roots, "id", "left").select("content", F.coalesce("root", "id").alias("component_id"))
     return signed.drop("bands").join(joined, "content", "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
 
 
-def _late_links(buckets: DataFrame, members: DataFrame, roots: DataFrame, percent: int) -> DataFrame:
+def _late_links(buckets: DataFrame, members: DataFrame, roots: DataFrame, alike: Callable[..., Column], percent: int) -> DataFrame:
     """Links between families that share a bucket but were not joined through its hub.
 
-    The smaller family's documents are held against all members of the larger one, in blocks of both.
+    Every document of such a bucket has a home, the largest family it meets in any. Documents with
+    one home are compared in blocks, so a large group and the many texts around it never become rows
+    of pairs; only pairs with different homes do.
     """
     named = members.select("id").join(roots, "id", "left").select("id", F.coalesce("root", "id").alias("root"))
-    sizes = named.groupBy("root").agg(F.count("*").alias("n"))
-    named = stored(named.join(sizes, "root"), "families")
+    named = stored(named.join(named.groupBy("root").agg(F.count("*").alias("n")), "root"), "families")
     placed = buckets.select("band", "id").join(named, "id")
-    met = placed.groupBy("band", "root", "n").agg(F.lit(1).alias("one"))
-    several = met.groupBy("band").agg(F.count("*").alias("k")).where("k > 1").select("band")
-    met = met.join(several, "band").select("band", F.col("root").alias("other"), F.col("n").alias("other_n"))
-    apart = placed.join(met, "band").where("struct(other_n, other) > struct(n, root)").select("id", "other", "other_n").distinct()
-    apart = stored(apart, "documents-apart")
-    guests = apart.groupBy("other", "other_n").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("guest_blocks"))
-    hosts = F.ceil(F.col("other_n") / BLOCK).cast("int")
-
-    guest_rows = (
-        apart.join(guests, ["other", "other_n"])
-        .select("id", "other", F.pmod(F.xxhash64("id"), "guest_blocks").cast("int").alias("g"), F.explode(F.sequence(F.lit(0), hosts - 1)).alias("h"))
-        .join(members, "id")
+    largest = placed.groupBy("band").agg(F.max(F.struct("n", "root")).alias("top"), F.min("root").alias("a"), F.max("root").alias("b"))
+    met = placed.join(largest.where("a != b").select("band", "top"), "band")
+    homes = stored(met.groupBy("id", "root").agg(F.max("top").getField("root").alias("home")), "homes")
+
+    mixed = stored(met.select("band", "id").join(homes, "id"), "mixed-buckets")
+    left, right = (mixed.select("band", *(F.col(c).alias(f"{c}_{side}") for c in ("id", "root", "home"))) for side in "ab")
+    across = left.join(right, "band").where("home_a < home_b and root_a != root_b")
+    across = _confirmed(across.select(F.least("id_a", "id_b").alias("a"), F.greatest("id_a", "id_b").alias("b")).distinct(), members, alike)
+
+    counted = homes.groupBy("home").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("hosts"), F.ceil(F.count_if(F.col("root") != F.col("home")) / BLOCK).cast("int").alias("guests"))
+    dealt = homes.join(counted.where("guests > 0"), "home").join(members, "id")
+    block = F.xxhash64("id")
+    guests = dealt.where("root != home").select(
+        "home", F.pmod(block, "guests").cast("int").alias("g"), F.explode(F.sequence(F.lit(0), F.col("hosts") - 1)).alias("h"), "id", "root", "own"
     )
-    host_rows = (
-        named.join(guests.select(F.col("other").alias("root"), "guest_blocks"), "root")
-        .select("id", F.col("root").alias("other"), F.explode(F.sequence(F.lit(0), F.col("guest_blocks") - 1)).alias("g"), F.pmod(F.xxhash64("id"), F.ceil(F.col("n") / BLOCK)).cast("int").alias("h"))
-        .join(members.select("id", F.col("own").alias("own")), "id")
+    hosts = dealt.select(
+        *(F.col(c).alias(c) for c in ("home", "id", "root", "own")), F.explode(F.sequence(F.lit(0), F.col("guests") - 1)).alias("g"), F.pmod(block, "hosts").cast("int").alias("h")
     )
 
     def compare(key: tuple, guest: pd.DataFrame, host: pd.DataFrame) -> pd.DataFrame:
         if guest.empty or host.empty:
             return pd.DataFrame({"a": [], "b": []})
         own = [np.frombuffer(x, np.uint64) for x in host["own"]]
-        owner = np.repeat(np.arange(len(own)), [x.size for x in own])
-        every = np.concatenate(own)
+        sizes = np.array([x.size for x in own])
+        every, owner = np.concatenate(own), np.repeat(np.arange(len(own)), sizes)
         order = np.argsort(every, kind="stable")
         every, owner = every[order], owner[order]
-        sizes = np.array([x.size for x in own])
+        ids, families = host["id"].to_numpy(), host["root"].to_numpy()
         found = []
-        for doc, x in zip(guest["id"], guest["own"]):
+        for doc, root, x in zip(guest["id"], guest["root"], guest["own"]):
             x = np.frombuffer(x, np.uint64)
             first, last = np.searchsorted(every, x, "left"), np.searchsorted(every, x, "right")
             n = last - first
-            at = np.repeat(first - np.concatenate([[0], np.cumsum(n)[:-1]]), n) + np.arange(n.sum())
+            at = np.repeat(first - np.cumsum(n) + n, n) + np.arange(n.sum())
             shared = np.bincount(owner[at], minlength=len(own))
-            linked = np.flatnonzero(100 * shared >= percent * (sizes + x.size - shared))
-            # The members are one family already, so one link joins the document to all of them.
-            found += [(doc, host["id"].iloc[i]) for i in linked[:1]]
+            linked = np.flatnonzero((100 * shared >= percent * (sizes + x.size - shared)) & (families != root))
+            # One link joins the document to the whole of a family.
+            found += [(doc, ids[linked[i]]) for i in np.unique(families[linked], return_index=True)[1]]
         return pd.DataFrame(found, columns=["a", "b"])
 
-    keys = ["other", "g", "h"]
-    return stored(guest_rows.groupBy(*keys).cogroup(host_rows.groupBy(*keys)).applyInPandas(compare, "a long, b long"), "late-links")
+    keys = ["home", "g", "h"]
+    within = guests.groupBy(*keys).cogroup(hosts.groupBy(*keys)).applyInPandas(compare, "a long, b long")
+    return stored(across.union(within), "late-links")
+
+
+def _confirmed(pairs: DataFrame, members: DataFrame, alike: Callable[..., Column]) -> DataFrame:
+    """The pairs ``a, b`` whose full sets are alike."""
+    for side in "ab":
+        pairs = pairs.join(members.select(F.col("id").alias(side), F.col("own").alias(f"own_{side}")), side)
+    return pairs.where(alike("own_a", "own_b")).select("a", "b")
 
 
 def without_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
