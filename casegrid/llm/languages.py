@@ -22,7 +22,7 @@ DISCOUNT = 0.75
 #: The most frequent four-character sequences kept for a language; bounds the model's size to 8 MB a language.
 MOST_GRAMS = 500_000
 #: Labelled texts, in the order of a hash, from which the rejection limits are taken.
-CALIBRATION_TEXTS = 4_000
+CALIBRATION_TEXTS = 1_000
 _CODE = np.uint64(16)
 _PLACE_BITS = 20
 
@@ -172,13 +172,17 @@ def train(labelled: DataFrame, most_grams: int = MOST_GRAMS, calibration_texts:
     finally:
         counts.unpersist()
     models = LanguageModels(kept)
-    sample = labelled.orderBy(F.xxhash64("text")).limit(calibration_texts).toPandas() if calibration_texts else None
-    if sample is not None:
-        needed = models.cross_entropy(sample["text"].tolist())
-        for column, lang in enumerate(models.languages):
-            own = needed[(sample["lang"] == lang).to_numpy() & ~np.isnan(needed[:, column]), column]
-            if own.size:
-                models.limits[column] = np.quantile(own, 0.99) + 1
+    shared = labelled.sparkSession.sparkContext.broadcast(models)
+
+    def own_bits(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            needed = shared.value.cross_entropy(batch["text"].tolist())
+            column = [shared.value.languages.index(lang) for lang in batch["lang"]]
+            yield pd.DataFrame({"lang": batch["lang"], "bits": needed[np.arange(len(batch)), column]})
+
+    sample = labelled.orderBy(F.xxhash64("text")).limit(calibration_texts).mapInPandas(own_bits, "lang string, bits double")
+    for lang, limit in sample.where("not isnan(bits)").groupBy("lang").agg(F.percentile("bits", F.lit(0.99))).collect():
+        models.limits[models.languages.index(lang)] = limit + 1
     return models
 
 
