@@ -106,7 +106,9 @@ def keep_good(docs: DataFrame, policy: str = "v1", text: str = "text") -> DataFr
     """The documents that a policy accepts, with their own columns only."""
     own = F.struct(*docs.columns).alias("__own")
     ledger = quality_ledger(docs.select(own, F.col(text).alias("__text")), "__text")
-    return ledger.where(passes(POLICIES[policy])).select("__own.*")
+    # A plain filter would be pushed below the measurements, which then multiply in its condition.
+    kept = F.explode_outer(F.when(passes(POLICIES[policy]), F.array("__own"))).alias("__kept")
+    return ledger.select(kept).where("__kept is not null").select("__kept.*")
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
