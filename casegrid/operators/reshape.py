@@ -22,7 +22,7 @@ from casegrid.functions.scalar import blank_to_empty
 from casegrid.functions.sqltext import bigint_array, int_array
 from casegrid.sources.tables import WIDE_ID_COLUMNS
 
-DAY_HEADER = re.compile(r"d_(\d{4})_(\d{2})_(\d{2})")
+DAY_HEADER = re.compile(r"d_(\d{4})_(\d{2})_(\d{2})", re.ASCII)
 EPOCH = dt.date(1970, 1, 1)
 
 

@@ -84,8 +84,10 @@ def quarantine_dropped_cells(spark: SparkSession, data_dir: str, lake_dir: str |
     """Write every raw cell the trusted build drops, with its reason, beside trusted; return it."""
     lake_dir = lake_dir or new_run_dir(spark, "lake")
     path = f"{lake_dir}/quarantine/dropped_cells"
-    overwrite_table(quality.dropped_cells(_sources(spark, data_dir)), path, ("source",))
-    return spark.read.parquet(path).select(*quality.DROPPED_COLUMNS)
+    cells = quality.dropped_cells(_sources(spark, data_dir))
+    overwrite_table(cells, path, ("source",))
+    # Clean sources leave no file to take a schema from.
+    return spark.read.schema(cells.schema).parquet(path).select(*quality.DROPPED_COLUMNS)
 
 
 def source_row_check(spark: SparkSession, data_dir: str) -> DataFrame:

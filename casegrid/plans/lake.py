@@ -92,11 +92,24 @@ def ingestion_gate(spark: SparkSession, data_dir: str, threshold: int = DEFAULT_
     return source_row_counts(read_sources(spark, data_dir), threshold)
 
 
+#: Types of the stored tables' columns; all others are counts.
+COLUMN_TYPES = {
+    "pais": "string",
+    "estado": "string",
+    "latitude": "double",
+    "longitude": "double",
+    "data": "timestamp",
+    "semana": "timestamp",
+    "R0_semanal": "double",
+    "ano": "int",
+    "mes": "int",
+}
+
+
 def read_back(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
-    """Read a written table, with its partition columns typed as ints and in ``columns`` order."""
-    df = spark.read.parquet(path)
-    casts = {c: F.col(c).cast("int") for c in ("ano", "mes") if c in columns}
-    return df.withColumns(casts).select(*columns)
+    """Read a written table in ``columns`` order; a table without rows has no file to take types from."""
+    schema = ", ".join(f"{c} {COLUMN_TYPES.get(c, 'bigint')}" for c in columns)
+    return spark.read.schema(schema).parquet(path).select(*columns)
 
 
 def write_trusted(rows: DataFrame, lake_dir: str) -> str:
