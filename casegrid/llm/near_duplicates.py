@@ -64,6 +64,11 @@ def band_hashes(own: np.ndarray) -> np.ndarray:
     return np.array([xxhash.xxh3_64_intdigest(band.tobytes(), seed) for seed, band in enumerate(bands)], np.uint64).astype(np.int64)
 
 
+def _state(edges: DataFrame) -> tuple:
+    """Count and checksum of a set of edges; equal if a step changed nothing."""
+    return edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
+
+
 def components(edges: DataFrame) -> DataFrame:
     """The smallest id that each id of ``a, b`` can reach: ``id, root``.
 
@@ -71,7 +76,7 @@ def components(edges: DataFrame) -> DataFrame:
     larger and of smaller neighbours. Each step is stored, so a lost executor costs that step only.
     """
     edges = stored(edges.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "edges")
-    before = None
+    before = _state(edges)
     while True:
         both = edges.union(edges.select("b", "a"))
         least = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
@@ -79,7 +84,7 @@ def components(edges: DataFrame) -> DataFrame:
         least = large.groupBy("a").agg(F.min("b").alias("m"))
         small = large.join(least, "a").select(F.explode(F.array(F.struct("b", "m"), F.struct(F.col("a").alias("b"), "m"))).alias("e"))
         edges = stored(small.select(F.col("e.b").alias("a"), F.col("e.m").alias("b")).where("a != b").distinct(), "edges")
-        state = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
+        state = _state(edges)
         if state == before:
             return edges.select(F.col("a").alias("id"), F.col("b").alias("root"))
         before = state
@@ -135,8 +140,9 @@ def families(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     links = stored(_confirmed(pairs, members, alike), "links")
     roots = components(links)
 
-    links = links.union(_late_links(buckets, members, roots, alike, percent))
-    roots = components(links)
+    # Families found so far are stars already, so only the late links leave steps to take.
+    late = _late_links(buckets, members, roots, alike, percent)
+    roots = components(roots.toDF("a", "b").union(late))
     joined = contents.join(roots, "id", "left").select("content", F.coalesce("root", "id").alias("component_id"))
     return signed.drop("bands").join(joined, "content", "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
 
