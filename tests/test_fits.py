@@ -100,10 +100,39 @@ def test_forecast_is_exact_on_a_linear_weekly_trend_and_backtest_error_is_zero(s
             running += 10 + 10 * week
             totals.append(running)
     df = spark.createDataFrame(_rows(totals), SCHEMA)
-    f = fits.weekly_forecast(df, history=4).collect()[0]
-    assert f["weeks_used"] == 4
+    f = fits.weekly_forecast(df).collect()[0]
+    assert f["weeks_used"] == 9  # the first day has no earlier total, so its week is incomplete
     assert math.isclose(f["previsao_novos"], 7 * (10 + 10 * 10), rel_tol=1e-9)
     assert f["semana"].date() == dt.date(2021, 1, 4) + dt.timedelta(weeks=10)
-    b = fits.forecast_backtest(df, history=4).collect()[0]
+    b = fits.forecast_backtest(df).collect()[0]
     assert math.isclose(b["previsao"], b["real"], rel_tol=1e-9)
     assert b["erro_abs"] < 1e-6 < b["erro_abs_ingenua"]
+
+
+def test_forecast_covers_a_whole_week_and_ignores_missed_reports(spark):
+    # Made-up totals growing by 100 a day in two places, up to a Friday; one misses nine days.
+    steady = [100 * i for i in range(40)]
+    gappy = [... if 15 <= i < 24 else v for i, v in enumerate(steady)]
+    df = spark.createDataFrame(_rows(steady) + _rows(gappy, estado="North"), SCHEMA)
+    f = fits.weekly_forecast(df).collect()[0]
+    assert f["previsao_novos"] == f["ultima_semana_novos"] == 1400
+    assert f["semana"].date() == dt.date(2021, 2, 8)
+    assert fits.forecast_backtest(df).collect()[0]["erro_abs"] == 0
+
+
+def test_logistic_fit_returns_flat_countries_beside_others(spark):
+    t = np.arange(100)
+    curve = [int(v) for v in np.round(8000 / (1 + np.exp(-0.1 * (t - 50))))]
+    rows = _rows(curve) + _rows([70] * 30, pais="Flat") + _rows([10**6] * 29 + [10**6 + 1], pais="Nearly") + _rows([5], pais="Once")
+    out = {r["pais"]: r for r in fits.logistic_curve_fit(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert set(out) == {"Testland", "Flat", "Nearly", "Once"}
+    assert out["Testland"]["midpoint"] is not None
+    assert out["Flat"]["midpoint"] is None and out["Once"]["midpoint"] is None
+
+
+def test_logistic_fit_finds_a_capacity_far_above_the_data():
+    t = np.arange(60, dtype=float)
+    y = 1e6 / (1 + np.exp(-0.1 * (t - 110)))
+    assert y.max() < 1e6 / 100
+    k, r, t0, _ = fits.logistic_parameters(t, y)
+    assert abs(k - 1e6) < 1e4 and abs(r - 0.1) < 1e-3 and abs(t0 - 110) < 0.5
