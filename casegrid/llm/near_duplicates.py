@@ -64,9 +64,11 @@ def band_hashes(own: np.ndarray) -> np.ndarray:
     return np.array([xxhash.xxh3_64_intdigest(band.tobytes(), seed) for seed, band in enumerate(bands)], np.uint64).astype(np.int64)
 
 
-def _state(edges: DataFrame) -> tuple:
-    """Count and checksum of a set of edges; equal if a step changed nothing."""
-    return edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
+def _settled(edges: DataFrame) -> bool:
+    """Whether distinct edges towards smaller ids are stars: each id has one edge, or is a root."""
+    ends = F.array(F.struct(F.col("a").alias("id"), F.lit(1).alias("out")), F.struct(F.col("b").alias("id"), F.lit(0).alias("out")))
+    uses = edges.select(F.inline(ends)).groupBy("id").agg(F.sum("out").alias("out"), F.count("*").alias("n"))
+    return uses.where("out > 0 and n > 1").count() == 0
 
 
 def components(edges: DataFrame) -> DataFrame:
@@ -76,18 +78,14 @@ def components(edges: DataFrame) -> DataFrame:
     larger and of smaller neighbours. Each step is stored, so a lost executor costs that step only.
     """
     edges = stored(edges.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "edges")
-    before = _state(edges)
-    while True:
+    while not _settled(edges):
         both = edges.union(edges.select("b", "a"))
         least = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
         large = both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
         least = large.groupBy("a").agg(F.min("b").alias("m"))
         small = large.join(least, "a").select(F.explode(F.array(F.struct("b", "m"), F.struct(F.col("a").alias("b"), "m"))).alias("e"))
         edges = stored(small.select(F.col("e.b").alias("a"), F.col("e.m").alias("b")).where("a != b").distinct(), "edges")
-        state = _state(edges)
-        if state == before:
-            return edges.select(F.col("a").alias("id"), F.col("b").alias("root"))
-        before = state
+    return edges.select(F.col("a").alias("id"), F.col("b").alias("root"))
 
 
 def _alike(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
