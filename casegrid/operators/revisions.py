@@ -38,6 +38,12 @@ def keyed_revisions(rev: DataFrame) -> DataFrame:
     return rev.filter(F.col("pais").isNotNull()).withColumn("estado", blank_to_empty("estado"))
 
 
+def month_key(year: str | F.Column, month: str | F.Column) -> F.Column:
+    """A calendar month as one number, such as 202103."""
+    year, month = (F.col(c) if isinstance(c, str) else c for c in (year, month))
+    return year * 100 + month
+
+
 def distinct_messages(rev: DataFrame) -> DataFrame:
     """One row per ``report_id`` (copies of a message are equal in every column)."""
     return rev.dropDuplicates(["report_id"])

@@ -22,7 +22,7 @@ from casegrid.operators.quality import monthly_audit, refined_top_rows
 from casegrid.operators.relational import preview
 from casegrid.operators.reshape import day_columns
 from casegrid.operators.series import refined_rows
-from casegrid.sources.sinks import overwrite_partitions, overwrite_table
+from casegrid.sources.sinks import finish_replacement, overwrite_table, replace_partitions, stage_rows, table_exists
 from casegrid.sources.tables import (
     MEASURE_TABLES,
     WIDE_ID_COLUMNS,
@@ -231,6 +231,11 @@ def _month_key(year_month: tuple[int, int]) -> int:
     return year_month[0] * 100 + year_month[1]
 
 
+def months_between(first: tuple[int, int], last: tuple[int, int]) -> F.Column:
+    """Whether a row's (ano, mes) lies in [first, last]; prunes partitions."""
+    return (F.col("ano") * 100 + F.col("mes")).between(_month_key(first), _month_key(last))
+
+
 def restrict_days(wide: DataFrame, first: tuple[int, int], last: tuple[int, int]) -> DataFrame:
     """Keep the identifier columns and the day columns whose month lies in [first, last].
 
@@ -247,9 +252,16 @@ def backfill_months(
     sources: Sequence[DataFrame], trusted_path: str, first: tuple[int, int], last: tuple[int, int]
 ) -> None:
     """Rebuild the trusted partitions of the months ``first``..``last`` (inclusive) from the
-    wide sources; every other partition stays as it is. Rerunning gives the same table."""
+    wide sources; every other partition stays as it is. A chosen month that the sources no longer
+    hold ends up empty. Rerunning gives the same table, also after a stop."""
+    spark = sources[0].sparkSession
+    finish_replacement(spark, trusted_path)
     restricted = [restrict_days(w, first, last) for w in sources]
-    overwrite_partitions(align_anchored(*restricted), trusted_path, TRUSTED_PARTITIONS)
+    months = stage_rows(align_anchored(*restricted), trusted_path, TRUSTED_PARTITIONS).select(*TRUSTED_PARTITIONS)
+    if table_exists(spark, trusted_path):
+        stored = read_back(spark, trusted_path, TRUSTED_COLUMNS).select(*TRUSTED_PARTITIONS)
+        months = months.union(stored.filter(months_between(first, last)))
+    replace_partitions(months.distinct(), trusted_path)
 
 
 def backfill_trusted_months(
@@ -269,9 +281,7 @@ def backfill_trusted_months(
         write_trusted(align_anchored(*read_sources(spark, data_dir)), lake_dir)
     path = f"{lake_dir}/trusted"
     backfill_months(read_sources(spark, data_dir), path, first, last)
-    month = F.col("ano") * 100 + F.col("mes")
-    rebuilt = read_back(spark, path, TRUSTED_COLUMNS)
-    return rebuilt.filter((month >= _month_key(first)) & (month <= _month_key(last)))
+    return read_back(spark, path, TRUSTED_COLUMNS).filter(months_between(first, last))
 
 
 # Reference SQL (DuckDB dialect, over views named after the tables) stating what

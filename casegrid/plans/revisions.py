@@ -5,11 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from casegrid.functions.calendar import utc_month, utc_year
 from casegrid.operators import revisions as rv
 from casegrid.operators.align import TRUSTED_COLUMNS
 from casegrid.operators.series import SMOOTHED, refined_rows
 from casegrid.plans.lake import REFINED_COLUMNS, REFINED_PARTITIONS, TRUSTED_PARTITIONS, read_back
-from casegrid.sources.sinks import materialize, overwrite_partitions, overwrite_table
+from casegrid.sources.sinks import (
+    finish_replacement,
+    materialize,
+    overwrite_table,
+    replace_partitions,
+    stage_rows,
+    table_exists,
+)
 from casegrid.sources.tables import read_revisions, read_trusted
 from casegrid.sources.workspace import new_run_dir
 
@@ -47,17 +55,18 @@ def approx_lateness_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_into_trusted(spark: SparkSession, trusted_path: str, rev: DataFrame) -> DataFrame:
     """Merge the newest revisions into the stored trusted table at ``trusted_path``.
 
-    Only the (ano, mes) partitions holding changed or inserted rows are
-    rewritten; all others stay as they are. The merged rows of those
-    partitions are checkpointed before the overwrite, since they were read
-    from the same table. Rerunning with the same feed gives the same table.
-    Returns the whole merged table.
+    Only the (ano, mes) partitions of revised days are read, and only those
+    holding changed or inserted rows are rewritten; all others stay as they
+    are. The merged rows are staged before they replace anything, so a rerun
+    after a stop loses none. Rerunning with the same feed gives the same
+    table. Returns the whole merged table.
     """
-    stored = spark.read.parquet(trusted_path).select(*TRUSTED_COLUMNS)
-    merged = rv.upsert_revisions(stored, rev)
-    touched = merged.filter("_changed").select(*TRUSTED_PARTITIONS).distinct()
-    rewrite = materialize(merged.join(touched, list(TRUSTED_PARTITIONS), "left_semi").drop("_changed"))
-    overwrite_partitions(rewrite.select(*TRUSTED_COLUMNS), trusted_path, TRUSTED_PARTITIONS)
+    finish_replacement(spark, trusted_path)
+    days = rv.keyed_revisions(rev).select(rv.month_key(utc_year("data"), utc_month("data")).alias("m"))
+    months = [r["m"] for r in days.distinct().collect()]  # bounded by the calendar
+    stored = read_back(spark, trusted_path, TRUSTED_COLUMNS).filter(rv.month_key("ano", "mes").isin(months))
+    merged = stage_rows(rv.upsert_revisions(stored, rev), trusted_path, TRUSTED_PARTITIONS)
+    replace_partitions(merged.filter("_changed").select(*TRUSTED_PARTITIONS).distinct(), trusted_path)
     return read_back(spark, trusted_path, TRUSTED_COLUMNS)
 
 
@@ -69,9 +78,14 @@ def store_trusted_copy(spark: SparkSession, data_dir: str, lake_dir: str) -> str
 
 
 def upsert_revisions_into_trusted(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
-    """Store trusted_daily as the trusted table, merge the newest revisions into it, return it."""
+    """Merge the newest revisions into the lake's trusted table and return it.
+
+    A lake without a trusted table first gets a copy of trusted_daily.
+    """
     lake_dir = lake_dir or new_run_dir(spark, "lake")
-    path = store_trusted_copy(spark, data_dir, lake_dir)
+    path = f"{lake_dir}/trusted"
+    if not table_exists(spark, path):
+        store_trusted_copy(spark, data_dir, lake_dir)
     return merge_into_trusted(spark, path, read_revisions(spark, data_dir))
 
 
@@ -94,29 +108,32 @@ def revision_impact_on_refined(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def refresh_refined(spark: SparkSession, refined_path: str, merged: DataFrame, changed: DataFrame) -> DataFrame:
-    """Recompute refined rows only for the countries in ``changed`` and keep the others.
+    """Replace the refined rows of the countries in ``changed`` and keep all others.
 
-    The stored refined table is read once; rows of unchanged countries are
-    carried over as they are, those of changed countries are recomputed from
-    the merged trusted rows. The result replaces the stored table through a
-    checkpoint, since it is read from it.
+    ``merged`` holds the merged trusted rows of the changed countries. Rows of
+    other countries are carried over as they are stored, and years without a
+    changed country keep their files.
     """
-    stored = spark.read.parquet(refined_path).select(*REFINED_COLUMNS)
-    kept = stored.join(changed, "pais", "left_anti")
-    fresh = refined_rows(merged.join(changed, "pais", "left_semi"))
-    result = materialize(kept.unionByName(fresh.select(*REFINED_COLUMNS)))
-    overwrite_table(result, refined_path, REFINED_PARTITIONS)
+    finish_replacement(spark, refined_path)
+    kept = read_back(spark, refined_path, REFINED_COLUMNS).join(changed, "pais", "left_anti")
+    fresh = refined_rows(merged).select(*REFINED_COLUMNS, F.lit(True).alias("_fresh"))
+    rows = stage_rows(kept.withColumn("_fresh", F.lit(False)).unionByName(fresh), refined_path, REFINED_PARTITIONS)
+    replace_partitions(rows.filter("_fresh").select(*REFINED_PARTITIONS).distinct(), refined_path)
     return read_back(spark, refined_path, REFINED_COLUMNS)
 
 
 def incremental_refined_refresh(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
-    """After merging revisions into trusted, refresh refined only for countries that changed."""
+    """Refresh the lake's refined table for the countries whose trusted rows the revisions change.
+
+    A lake without a refined table first gets that of the unrevised rows.
+    """
     lake_dir = lake_dir or new_run_dir(spark, "lake")
-    trusted = read_trusted(spark, data_dir)
+    trusted, rev = read_trusted(spark, data_dir), read_revisions(spark, data_dir)
     refined_path = f"{lake_dir}/refined"
-    overwrite_table(refined_rows(trusted), refined_path, REFINED_PARTITIONS)
-    merged = rv.upsert_revisions(trusted, read_revisions(spark, data_dir))
-    changed = merged.filter("_changed").select("pais").distinct()
+    if not table_exists(spark, refined_path):
+        overwrite_table(refined_rows(trusted), refined_path, REFINED_PARTITIONS)
+    changed = materialize(rv.upsert_revisions(trusted, rev).filter("_changed").select("pais").distinct())
+    merged = rv.upsert_revisions(*(t.join(changed, "pais", "left_semi") for t in (trusted, rev)))
     return refresh_refined(spark, refined_path, merged.drop("_changed"), changed)
 
 

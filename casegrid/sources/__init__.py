@@ -3,8 +3,9 @@
 from casegrid.sources.sinks import (
     compact_partition_files,
     materialize,
-    overwrite_partitions,
     overwrite_table,
+    replace_partitions,
+    stage_rows,
 )
 from casegrid.sources.tables import (
     MEASURE_TABLES,
@@ -24,8 +25,9 @@ __all__ = [
     "read_csv",
     "materialize",
     "new_run_dir",
-    "overwrite_partitions",
     "overwrite_table",
+    "replace_partitions",
+    "stage_rows",
     "read_revisions",
     "read_table",
     "read_trusted",

@@ -5,13 +5,20 @@ write instead of collapsing the output into one task. With adaptive execution
 on, small partitions are coalesced into one file per directory and a large
 partition (say, a month that holds a third of all rows) is split into several
 files of the advisory size, so the write keeps its parallelism at any scale.
+
+Rows that replace partitions of a stored table are staged beside it first:
+Spark removes an old partition before it moves the new one in, so a stop
+between the two would lose rows that only the table held. The staged copy is
+complete by then, and :func:`finish_replacement` carries on from it.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
 
 
 def compact_partition_files(df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
@@ -24,7 +31,6 @@ def compact_partition_files(df: DataFrame, partition_by: Sequence[str] = ()) ->
     return df.hint("rebalance", *partition_by) if partition_by else df.hint("rebalance")
 
 
-
 def overwrite_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     """Replace the whole table at ``path``; partitions absent from ``df`` disappear."""
     writer = compact_partition_files(df, partition_by).write.mode("overwrite")
@@ -34,20 +40,64 @@ def overwrite_table(df: DataFrame, path: str, partition_by: Sequence[str] = ())
     writer.parquet(path)
 
 
-def overwrite_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:
-    """Replace only the partitions of ``path`` that ``df`` has rows for.
+def table_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a Parquet table with at least one file lies at ``path``."""
+    try:
+        spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return False
+        raise
+    return True
+
+
+def stage_rows(df: DataFrame, path: str, partition_by: Sequence[str]) -> DataFrame:
+    """Write rows meant for the table at ``path`` beside its partitions and read them back.
+
+    ``df`` may read from the table. Readers of the table do not see staged
+    rows. Columns that start with an underscore help to choose partitions and
+    never reach the table. A replacement left over from a stopped run must be
+    finished first, since this overwrites its rows.
+    """
+    staged = f"{path}/_staged/rows"
+    compact_partition_files(df, partition_by).write.mode("overwrite").parquet(staged)
+    return df.sparkSession.read.schema(df.schema).parquet(staged)
+
+
+def replace_partitions(partitions: DataFrame, path: str) -> None:
+    """Replace the listed partitions of the table at ``path`` with their staged rows.
+
+    ``partitions`` has one row per partition and the partition columns only.
+    A listed partition without staged rows becomes empty; all others stay.
+    """
+    partitions.coalesce(1).write.mode("overwrite").parquet(f"{path}/_staged/partitions")
+    finish_replacement(partitions.sparkSession, path)
+
+
+def finish_replacement(spark: SparkSession, path: str) -> None:
+    """Carry out the replacement that is due at ``path``, if any.
 
-    Every other partition directory is left as it is. ``df`` must not read
-    from ``path`` itself; pass it through :func:`materialize` first when it
-    does.
+    Jobs that update a stored table call this before they read it. Repeating
+    a replacement that was stopped at any point gives the same table.
     """
-    (
-        compact_partition_files(df, partition_by)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*partition_by)
-        .parquet(path)
-    )
+    due_path = f"{path}/_staged/partitions"
+    if not table_exists(spark, due_path):
+        return
+    due = spark.read.parquet(due_path)
+    keys = due.columns
+    chosen = due.collect()  # one row per partition
+    if not chosen:
+        return
+    staged = spark.read.parquet(f"{path}/_staged/rows")
+    rows = staged.select(*[c for c in staged.columns if not c.startswith("_")])
+    same = reduce(lambda a, b: a & b, [rows[k].eqNullSafe(due[k]) for k in keys])
+    filled = rows.join(due, same, "left_semi")
+    filled.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*keys).parquet(path)
+    held = set(rows.select(*keys).distinct().collect())
+    for gone in set(chosen) - held:
+        folder = "/".join(f"{k}={gone[k]}" for k in keys)
+        rows.drop(*keys).limit(0).write.mode("overwrite").parquet(f"{path}/{folder}")
+    spark.createDataFrame([], due.schema).coalesce(1).write.mode("overwrite").parquet(due_path)
 
 
 def materialize(df: DataFrame) -> DataFrame:

@@ -3,13 +3,14 @@
 Each job reads the feed with ``readStream`` and handles every micro-batch in
 ``foreachBatch``. The sinks are Parquet tables partitioned by the year and
 month of the revised day. A batch rewrites only the partitions it touches:
-it reads those partitions (partition pruning), merges the batch in, cuts the
-lineage with a reliable checkpoint and overwrites just those partitions.
+it reads those partitions (partition pruning), merges the batch in, stages
+the result beside the table and replaces just those partitions from there.
 
 Restarts are safe because progress is checkpointed by Spark and every merge
 is idempotent: the newest revision of a key is a maximum, and replaying a
 batch (after a failure between the write and the offset commit) merges the
-same rows again to the same result. The order and grouping of batches do
+same rows again to the same result. A stop halfway through a replacement is
+made good from the staged rows first. The order and grouping of batches do
 not matter for the same reason.
 """
 
@@ -20,7 +21,6 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.errors import AnalysisException
 
 from casegrid.functions.calendar import MICROS_PER_DAY, utc_month, utc_year
 from casegrid.operators.revisions import (
@@ -29,7 +29,7 @@ from casegrid.operators.revisions import (
     latest_revisions,
     lateness_micros,
 )
-from casegrid.sources.sinks import materialize, overwrite_partitions
+from casegrid.sources.sinks import finish_replacement, replace_partitions, stage_rows, table_exists
 from casegrid.sources.workspace import new_run_dir
 
 MONTH = ("ano", "mes")
@@ -41,14 +41,6 @@ def _with_month(df: DataFrame) -> DataFrame:
     return df.withColumns({"ano": utc_year("data"), "mes": utc_month("data")})
 
 
-def _table_exists(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.parquet(path).schema
-        return True
-    except AnalysisException:
-        return False
-
-
 def _touched_months(batch: DataFrame) -> list[tuple[int, int]]:
     """The (ano, mes) partitions a batch touches: at most one per calendar month."""
     return [(r["ano"], r["mes"]) for r in batch.select(*MONTH).distinct().collect()]
@@ -60,7 +52,7 @@ def _months_filter(months: list[tuple[int, int]]) -> F.Column:
 
 
 def _read_months(spark: SparkSession, path: str, months: list[tuple[int, int]]) -> DataFrame | None:
-    if not _table_exists(spark, path):
+    if not table_exists(spark, path):
         return None
     return spark.read.parquet(path).filter(_months_filter(months))
 
@@ -115,18 +107,20 @@ def upsert_latest_batch(batch: DataFrame, latest_path: str, totals_path: str | N
     months = _touched_months(incoming)
     if not months:
         return
+    finish_replacement(spark, latest_path)
     current = _read_months(spark, latest_path, months)
     rows = incoming.drop(*MONTH)
     if current is not None:
         rows = rows.unionByName(current.select(*LATEST_COLUMNS))
-    merged = materialize(_with_month(latest_revisions(rows)))
-    overwrite_partitions(merged, latest_path, MONTH)
+    merged = stage_rows(_with_month(latest_revisions(rows)), latest_path, MONTH)
+    replace_partitions(merged.select(*MONTH).distinct(), latest_path)
     if totals_path:
+        finish_replacement(spark, totals_path)
         totals = merged.groupBy("pais", "data", *MONTH).agg(
             F.sum("quantidade_confirmados").alias("quantidade_confirmados"),
             F.count(F.lit(1)).alias("locations"),
         )
-        overwrite_partitions(totals, totals_path, MONTH)
+        replace_partitions(stage_rows(totals, totals_path, MONTH).select(*MONTH).distinct(), totals_path)
 
 
 def stream_latest_revisions(
@@ -162,7 +156,7 @@ def stream_country_daily_totals(spark: SparkSession, data_dir: str, sink_dir: st
 
 
 def _read_sink(spark: SparkSession, path: str, columns: tuple[str, ...]) -> DataFrame:
-    if not _table_exists(spark, path):
+    if not table_exists(spark, path):
         return _empty(spark, columns)
     return spark.read.parquet(path).select(*columns)
 
@@ -178,8 +172,13 @@ def _empty(spark: SparkSession, columns: tuple[str, ...]) -> DataFrame:
     return spark.createDataFrame([], ", ".join(f"{c} {types[c]}" for c in columns))
 
 
-def split_late_batch(batch: DataFrame, on_time_path: str, late_path: str, limit_days: float) -> None:
-    """Route one batch's new messages to the on-time sink or the late quarantine."""
+def split_late_batch(
+    batch: DataFrame, on_time_path: str, late_path: str, limit_days: float, latest_path: str | None = None
+) -> None:
+    """Route one batch's new messages to the on-time log or the late quarantine.
+
+    On-time messages also go on to the newest-revision sink at ``latest_path``, if given.
+    """
     spark = batch.sparkSession
     days = lateness_micros() / F.lit(float(MICROS_PER_DAY))
     msgs = _with_month(
@@ -195,6 +194,8 @@ def split_late_batch(batch: DataFrame, on_time_path: str, late_path: str, limit_
             part = part.join(seen.select("report_id"), "report_id", "left_anti")
         # Appending never rewrites the files the anti-join read, so no checkpoint is needed.
         part.write.mode("append").partitionBy(*MONTH).parquet(path)
+    if latest_path:
+        upsert_latest_batch(batch.filter(days <= F.lit(float(limit_days))), latest_path)
 
 
 def late_revision_split(
@@ -206,15 +207,16 @@ def late_revision_split(
 ) -> DataFrame:
     """Stream the feed, send on-time messages to the revision sink and late ones to quarantine.
 
-    Returns every distinct message with its lateness and ``late`` flag, read
-    back from the two sinks.
+    The revision sink, ``<sink_dir>/latest``, keeps the newest on-time revision
+    per key. Returns every distinct message with its lateness and ``late``
+    flag, read back from the log of on-time messages and the quarantine.
     """
     sink_dir = sink_dir or new_run_dir(spark, "revision-split")
     on_time, late = f"{sink_dir}/on_time", f"{sink_dir}/late_quarantine"
 
     def handler(batch: DataFrame, batch_id: int) -> None:
         with _persisted(batch) as rows:
-            split_late_batch(rows, on_time, late, limit_days)
+            split_late_batch(rows, on_time, late, limit_days, f"{sink_dir}/latest")
 
     feed = f"{data_dir.rstrip('/')}/count_revisions.parquet"
     run_until_caught_up(feed_stream(spark, feed, files_per_batch), handler, f"{sink_dir}/_checkpoint")

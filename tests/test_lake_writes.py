@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import os
+import shutil
 import tempfile
 
 import pytest
 from pyspark.sql import functions as F
 
 from casegrid.plans import lake, revisions
-from casegrid.sources.sinks import overwrite_partitions, overwrite_table
+from casegrid.sources.sinks import finish_replacement, overwrite_table, replace_partitions, stage_rows
 from conftest import data_dir, rows_of_spark
 
 
@@ -31,15 +32,67 @@ def test_overwrite_table_drops_months_missing_from_new_data(spark):
     assert _months(path) == {"ano=2020/mes=2"}
 
 
-def test_overwrite_partitions_leaves_other_months(spark):
+def test_replaced_partitions_leave_other_months(spark):
     path = os.path.join(tempfile.mkdtemp(), "t")
-    rows = spark.createDataFrame([(1, 2020, 1), (2, 2020, 2)], "v int, ano int, mes int")
+    rows = spark.createDataFrame([(1, 2020, 1), (2, 2020, 2), (3, 2020, 3)], "v int, ano int, mes int")
     overwrite_table(rows, path, ("ano", "mes"))
-    overwrite_partitions(spark.createDataFrame([(9, 2020, 2)], "v int, ano int, mes int"), path, ("ano", "mes"))
+    stage_rows(spark.createDataFrame([(8, 2020, 1), (9, 2020, 2)], "v int, ano int, mes int"), path, ("ano", "mes"))
+    replace_partitions(spark.createDataFrame([(2020, 2), (2020, 3)], "ano int, mes int"), path)
     got = sorted(tuple(r) for r in spark.read.parquet(path).collect())
     assert got == [(1, 2020, 1), (9, 2020, 2)]
 
 
+def test_a_stop_between_removing_and_writing_a_partition_loses_no_rows(spark, monkeypatch):
+    feed = spark.read.parquet(os.path.join(data_dir("sf0.001"), "count_revisions.parquet"))
+    clean = revisions.store_trusted_copy(spark, data_dir("sf0.001"), tempfile.mkdtemp())
+    want = rows_of_spark(revisions.merge_into_trusted(spark, clean, feed))
+
+    path = revisions.store_trusted_copy(spark, data_dir("sf0.001"), tempfile.mkdtemp())
+
+    def stop(partitions, table):
+        partitions.coalesce(1).write.mode("overwrite").parquet(f"{table}/_staged/partitions")
+        raise InterruptedError
+
+    with monkeypatch.context() as patched:
+        patched.setattr(revisions, "replace_partitions", stop)
+        with pytest.raises(InterruptedError):
+            revisions.merge_into_trusted(spark, path, feed)
+    shutil.rmtree(f"{path}/ano=2020/mes=5")
+    assert rows_of_spark(revisions.merge_into_trusted(spark, path, feed)) == want
+    finish_replacement(spark, path)  # nothing is left to do
+    assert rows_of_spark(lake.read_back(spark, path, lake.TRUSTED_COLUMNS)) == want
+
+
+def test_refresh_keeps_stored_rows_of_unchanged_countries(spark):
+    source, lake_dir, feed_dir = data_dir("sf0.001"), tempfile.mkdtemp(), tempfile.mkdtemp()
+    feed = spark.read.parquet(f"{source}/count_revisions.parquet")
+    country = feed.where("pais is not null and quantidade_confirmados is not null").agg(F.min("pais")).first()[0]
+    feed.where(F.col("pais") == country).write.parquet(f"{feed_dir}/count_revisions.parquet")
+    shutil.copy(f"{source}/trusted_daily.parquet", feed_dir)
+    plain = spark.read.parquet(f"{source}/trusted_daily.parquet")
+    # Marked averages, made up for the test, show which stored rows were left alone.
+    marked = lake.refined_rows(plain).withColumn("media_movel_mortes", F.lit(-7).cast("bigint"))
+    overwrite_table(marked, f"{lake_dir}/refined", ("ano",))
+    got = revisions.incremental_refined_refresh(spark, feed_dir, lake_dir)
+    assert got.where(F.col("pais") != country).where("media_movel_mortes != -7").count() == 0
+    assert got.where(F.col("pais") == country).where("media_movel_mortes = -7").count() == 0
+    assert got.count() >= marked.count()
+
+
+def test_backfill_empties_a_chosen_month_the_sources_lack(spark):
+    path = f"{tempfile.mkdtemp()}/trusted"
+    trusted = lake.align_anchored(*lake.read_sources(spark, data_dir("sf0.001")))
+    overwrite_table(trusted, path, ("ano", "mes"))
+    before = lake.read_back(spark, path, lake.TRUSTED_COLUMNS).where("ano = 2020").count()
+    shorter = [lake.restrict_days(t, (2021, 1), (2021, 2)) for t in lake.read_sources(spark, data_dir("sf0.001"))]
+    lake.backfill_months(shorter, path, (2021, 2), (2021, 3))
+    stored = lake.read_back(spark, path, lake.TRUSTED_COLUMNS)
+    assert stored.where("ano = 2021 and mes = 3").count() == 0
+    assert stored.where("ano = 2021 and mes = 2").count() > 0
+    assert stored.where("ano = 2021 and mes = 4").count() > 0
+    assert stored.where("ano = 2020").count() == before
+
+
 def test_one_file_per_small_partition(spark):
     lake_dir = tempfile.mkdtemp()
     lake.build_refined(spark, data_dir("sf0.001"), lake_dir)

@@ -55,6 +55,15 @@ def test_latest_sink_survives_restart_and_ignores_order(spark, reverse):
     assert rows_of_spark(totals) == rows_of_spark(want_totals)
 
 
+def test_on_time_messages_reach_the_revision_sink(spark):
+    path, sink = data_dirs()[-1], tempfile.mkdtemp(prefix="split-")
+    S.late_revision_split(spark, path, 7.0, sink)
+    feed = spark.read.parquet(os.path.join(path, "count_revisions.parquet"))
+    on_time = feed.filter("unix_micros(reported_at) - unix_micros(data) <= 7 * 86400000000")
+    got = spark.read.parquet(f"{sink}/latest").select(*S.LATEST_COLUMNS)
+    assert rows_of_spark(got) == rows_of_spark(latest_revisions(on_time))
+
+
 def test_late_split_keeps_each_message_once_across_restarts(spark):
     path = data_dirs()[-1]
     files = _feed_files(path, 3, reverse=False)
