@@ -63,11 +63,14 @@ def leaked_items(docs: DataFrame, benchmark: DataFrame, window: int = 8, least_t
 
     texts = docs.select("doc_id", template_tokens(F.col("text")).alias("tokens"))
     found = _windows(texts, ["doc_id"], window, "hash", "doc_at").join(broadcast_if_small(wanted), "hash")
-    # A passage may be interrupted by an edit, so windows count over all alignments; the longest one is examined.
+    # A passage may be interrupted by an edit, so windows count over all alignments, each window of the item once
+    # however often the document repeats it; the longest alignment is examined.
     aligned = found.groupBy("doc_id", "item_id", "n_tokens", (F.col("doc_at") - F.col("item_at")).alias("shift")).agg(
-        F.countDistinct("item_at").alias("n")
+        F.collect_set("item_at").alias("places")
+    )
+    best = aligned.groupBy("doc_id", "item_id", "n_tokens").agg(
+        F.size(F.array_distinct(F.flatten(F.collect_set("places")))).alias("n"), F.max_by("shift", F.struct(F.size("places"), "shift")).alias("shift")
     )
-    best = aligned.groupBy("doc_id", "item_id", "n_tokens").agg(F.sum("n").alias("n"), F.max_by("shift", F.struct("n", "shift")).alias("shift"))
     enough = F.col("n") + window - 1 >= F.least(F.lit(least_tokens), F.col("n_tokens"))
     pairs = stored(best.where(enough).select("doc_id", "item_id", "n", "shift"), "benchmark-pairs")
 
