@@ -3,11 +3,14 @@
 Texts are reduced to templates: numbers, units that follow a number and capitalised names inside a
 sentence become typed placeholders. Windows of template tokens are hashed and joined. For the pairs
 found, the values behind the placeholders are compared: a re-parameterised question replaces equal
-values by equal values, a chance match of templates does not.
+values by equal values, a chance match of templates does not. Questions too short for a window, or made
+of little but numbers, are found by their own words and numbers.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,13 +23,15 @@ UNITS = (
     "litres|liters|seconds|minutes|hours|days|weeks|months|years|percent|cents|dollars|euros"
 )
 _NUMBER = r"\p{Nd}++(?:[.,]\p{Nd}++)*+"
-_WORD = r"[\p{L}\p{M}]++"
-_TOKEN = rf"{_NUMBER}|{_WORD}|[{NUMBER}{NAME}{UNIT}]"
+#: Scripts written without spaces between words (Thai to Lao, Burmese, Khmer, kana, Han): each letter is a token.
+_UNSPACED = r"\x{E00}-\x{EFF}\x{1000}-\x{109F}\x{1780}-\x{17FF}\x{3040}-\x{30FF}\x{3400}-\x{9FFF}\x{F900}-\x{FAFF}\x{20000}-\x{3FFFF}"
+_LETTERS = rf"[\p{{L}}\p{{M}}&&[^{_UNSPACED}]]++"
+_TOKEN = rf"{_NUMBER}|{_LETTERS}|[\p{{L}}\p{{M}}]\p{{M}}*+|[{NUMBER}{NAME}{UNIT}]"
 
 
 def template_tokens(text: Column) -> Column:
     """Lower-case words and placeholders, one for each of :func:`raw_tokens`."""
-    named = F.regexp_replace(text, r"(?<=[\p{Ll},;][ \n])\p{Lu}[\p{L}\p{M}]++", NAME)
+    named = F.regexp_replace(text, rf"(?<=[\p{{Ll}},;][ \n])\p{{Lu}}{_LETTERS}", NAME)
     numbered = F.regexp_replace(named, _NUMBER, NUMBER)
     measured = F.regexp_replace(numbered, rf"(?<={NUMBER} ?)(?:{UNITS})(?![\p{{L}}\p{{M}}])", UNIT)
     return F.regexp_extract_all(F.lower(measured), F.lit(_TOKEN), F.lit(0))
@@ -36,11 +41,10 @@ def raw_tokens(text: Column) -> Column:
     return F.regexp_extract_all(text, F.lit(_TOKEN), F.lit(0))
 
 
-def _windows(table: DataFrame, keys: list[str], window: int, hashed: str, at: str) -> DataFrame:
-    """One row per window of template tokens, from a column ``tokens``."""
-    parts = ", ".join(f"tokens[i + {k}]" for k in range(1, window))
-    each = F.expr(f"transform(slice(tokens, 1, greatest(size(tokens) - {window - 1}, 0)), (t, i) -> xxhash64(t, {parts}))")
-    return table.select(*keys, F.posexplode(each).alias(at, hashed))
+def _windows(tokens: str, width: int) -> Column:
+    """Place and hash of every window of so many tokens."""
+    parts = "".join(f", {tokens}[i + {k}]" for k in range(1, width))
+    return F.expr(f"transform(slice({tokens}, 1, greatest(size({tokens}) - {width - 1}, 0)), (t, i) -> struct(i as at, xxhash64(t{parts}) as hash))")
 
 
 def leaked_items(docs: DataFrame, benchmark: DataFrame, window: int = 8, least_tokens: int = 13) -> DataFrame:
@@ -48,42 +52,58 @@ def leaked_items(docs: DataFrame, benchmark: DataFrame, window: int = 8, least_t
 
     ``docs`` has ``doc_id, text``; ``benchmark`` has ``item_id, text``. A pair is reported when
     windows covering at least ``least_tokens`` tokens of the item, or all of a shorter one, lie in
-    the document and at most a fifth of the placeholder values disagree about what replaces what.
-    ``n_changed`` counts the placeholders whose value differs. Items with fewer tokens than a window
-    are too short to be told from ordinary text and are never reported; nor are null or empty texts
-    and rows without an id. Repeated rows and repeated ids are reported once.
+    the document and at most a fifth of the placeholder values there disagree about what replaces what.
+    ``n_changed`` counts the placeholders whose value differs. Items with fewer tokens than a window,
+    or with more placeholders than words, have no telling template: they are found by their own words
+    and numbers in any case of letters, a short one only as a whole. An item of one or two words is thus
+    reported for every text that holds them. Texts without any word or number and rows without an id
+    are never reported. Repeated rows and repeated ids are reported once.
     """
     docs = docs.select("doc_id", "text").where("doc_id is not null and text is not null")
     items = benchmark.select("item_id", "text").where("item_id is not null and text is not null").distinct()
-    items = items.select("item_id", template_tokens(F.col("text")).alias("tokens"), raw_tokens(F.col("text")).alias("raw"))
+    items = items.select(
+        "item_id", template_tokens(F.col("text")).alias("tokens"), raw_tokens(F.col("text")).alias("raw"), raw_tokens(F.lower("text")).alias("lowered")
+    )
     # Windows of mostly placeholders would match every table of figures.
     plain = F.size(F.filter("tokens", lambda t: ~t.isin(NUMBER, NAME, UNIT)))
-    items = stored(items.where((F.size("tokens") >= window) & (2 * plain >= F.size("tokens"))), "benchmark-items")
-    wanted = stored(_windows(items.withColumn("n_tokens", F.size("tokens")), ["item_id", "n_tokens"], window, "hash", "item_at"), "benchmark-windows")
-
-    texts = docs.select("doc_id", template_tokens(F.col("text")).alias("tokens"))
-    found = _windows(texts, ["doc_id"], window, "hash", "doc_at").join(broadcast_if_small(wanted), "hash")
+    n_tokens = F.size("tokens")
+    literal = (n_tokens < window) | (2 * plain < n_tokens)
+    items = stored(items.where(n_tokens > 0).withColumns({"width": F.least(n_tokens, F.lit(window)), "literal": literal}), "benchmark-items")
+    # Short items are matched whole, so each length up to a window that occurs has its own windows.
+    widths = sorted(row["width"] for row in items.where("literal").select("width").distinct().collect())
+    keyed = items.select("item_id", "width", n_tokens.alias("n_tokens"), F.when(F.col("literal"), F.col("lowered")).otherwise(F.col("tokens")).alias("keys"))
+    wanted = [
+        keyed.where(F.col("width") == width).select("item_id", "n_tokens", F.inline(_windows("keys", width)).alias("item_at", "hash"))
+        for width in sorted({window, *widths})
+    ]
+    wanted = stored(reduce(DataFrame.union, wanted), "benchmark-windows")
+
+    texts = docs.select("doc_id", template_tokens(F.col("text")).alias("tokens"), *([raw_tokens(F.lower("text")).alias("lowered")] if widths else []))
+    each = F.concat(_windows("tokens", window), *(_windows("lowered", width) for width in widths))
+    found = texts.select("doc_id", F.inline(each).alias("doc_at", "hash")).join(broadcast_if_small(wanted), "hash")
     # A passage may be interrupted by an edit, so windows count over all alignments, each window of the item once
     # however often the document repeats it; the longest alignment is examined.
     aligned = found.groupBy("doc_id", "item_id", "n_tokens", (F.col("doc_at") - F.col("item_at")).alias("shift")).agg(
         F.collect_set("item_at").alias("places")
     )
+    longest = F.max_by(F.struct("shift", F.array_min("places").alias("first"), F.array_max("places").alias("last")), F.struct(F.size("places"), "shift"))
     best = aligned.groupBy("doc_id", "item_id", "n_tokens").agg(
-        F.size(F.array_distinct(F.flatten(F.collect_set("places")))).alias("n"), F.max_by("shift", F.struct(F.size("places"), "shift")).alias("shift")
+        F.size(F.array_distinct(F.flatten(F.collect_set("places")))).alias("n"), longest.alias("longest")
     )
     enough = F.col("n") + window - 1 >= F.least(F.lit(least_tokens), F.col("n_tokens"))
-    pairs = stored(best.where(enough).select("doc_id", "item_id", "n", "shift"), "benchmark-pairs")
+    pairs = stored(best.where(enough).select("doc_id", "item_id", "n", "longest.*"), "benchmark-pairs")
 
     # Only documents with a match are read again, for the values behind the placeholders.
     compared = (
         docs.join(broadcast_if_small(pairs), "doc_id")
-        .select("doc_id", "item_id", "n", "shift", template_tokens(F.col("text")).alias("doc_tokens"), raw_tokens(F.col("text")).alias("doc_raw"))
+        .select("doc_id", "item_id", "n", "shift", "first", "last", template_tokens(F.col("text")).alias("doc_tokens"), raw_tokens(F.col("text")).alias("doc_raw"))
         .join(broadcast_if_small(items), "item_id")
     )
     slots = F.expr(
         f"""filter(transform(tokens, (t, i) -> struct(
-                if(t in ('{NUMBER}', '{NAME}', '{UNIT}') and t = get(doc_tokens, shift + i), raw[i], null) as a,
-                get(doc_raw, shift + i) as b)), p -> p.a is not null)"""
+                if(i between first and last + width - 1 and t in ('{NUMBER}', '{NAME}', '{UNIT}') and t = get(doc_tokens, shift + i),
+                   lower(raw[i]), null) as a,
+                lower(get(doc_raw, shift + i)) as b)), p -> p.a is not null)"""
     )
     compared = compared.select("doc_id", "item_id", F.col("n").alias("n_matched"), slots.alias("slots"))
     distinct = lambda values: F.size(F.array_distinct(values))
