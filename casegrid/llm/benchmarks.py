@@ -1,7 +1,8 @@
 """Removal of benchmark questions from training text, also where their numbers, names or units were changed.
 
 Texts are reduced to templates: numbers, units that follow a number and capitalised names inside a
-sentence become typed placeholders. Windows of template tokens are hashed and joined. For the pairs
+sentence become typed placeholders. A capitalised word that opens a sentence may be a name or not, so
+there are two templates, one for each reading. Windows of template tokens are hashed and joined. For the pairs
 found, the values behind the placeholders are compared: a re-parameterised question replaces equal
 values by equal values, a chance match of templates does not. Questions too short for a window, or made
 of little but numbers, are found by their own words and numbers.
@@ -18,6 +19,8 @@ from casegrid.llm.text import broadcast_if_small, read_documents, stored
 
 #: Placeholders: private-use characters, which are no letters, for a number, a name and a unit.
 NUMBER, NAME, UNIT = "\ue000", "\ue001", "\ue002"
+#: Marks a capitalised word that may be a name or just begin a sentence.
+_OPENING = "\ue003"
 UNITS = (
     "mm|cm|m|km|mg|g|kg|ml|l|s|min|h|inch|inches|feet|miles|meters|metres|kilometers|pounds|grams|"
     "litres|liters|seconds|minutes|hours|days|weeks|months|years|percent|cents|dollars|euros"
@@ -25,18 +28,30 @@ UNITS = (
 _NUMBER = r"\p{Nd}++(?:[.,]\p{Nd}++)*+"
 #: Scripts written without spaces between words (Thai to Lao, Burmese, Khmer, kana, Han): each letter is a token.
 _UNSPACED = r"\x{E00}-\x{EFF}\x{1000}-\x{109F}\x{1780}-\x{17FF}\x{3040}-\x{30FF}\x{3400}-\x{9FFF}\x{F900}-\x{FAFF}\x{20000}-\x{3FFFF}"
-_LETTERS = rf"[\p{{L}}\p{{M}}&&[^{_UNSPACED}]]++"
-_TOKEN = rf"{_NUMBER}|{_LETTERS}|[\p{{L}}\p{{M}}]\p{{M}}*+|[{NUMBER}{NAME}{UNIT}]"
+_LETTERS = rf"[a-z[\p{{L}}\p{{M}}&&[^{_UNSPACED}]]]++"
+_TOKEN = rf"{_NUMBER}|{_OPENING}?+{_LETTERS}|[\p{{L}}\p{{M}}]\p{{M}}*+|[{NUMBER}{NAME}{UNIT}]"
 
 
 def template_tokens(text: Column) -> Column:
-    """Lower-case words and placeholders, one for each of :func:`raw_tokens`."""
-    named = F.regexp_replace(text, rf"(?<=[\p{{Ll}},;][ \n])\p{{Lu}}{_LETTERS}", NAME)
-    numbered = F.regexp_replace(named, _NUMBER, NUMBER)
-    measured = F.regexp_replace(numbered, rf"(?<={NUMBER} ?)(?:{UNITS})(?![\p{{L}}\p{{M}}])", UNIT)
+    """Lower-case words, some marked as opening a sentence, and placeholders: one for each of :func:`raw_tokens`."""
+    # Each search starts with a capital or a number, and looks back only from there.
+    named = F.regexp_replace(text, rf"\p{{Lu}}(?<=[\p{{Ll}},;][ \n]\p{{Lu}}){_LETTERS}", NAME)
+    opened = F.regexp_replace(named, rf"(?=\p{{Lu}}{_LETTERS})(?<![\p{{L}}\p{{M}}]|\p{{Lu}}[ \n])", _OPENING)
+    numbered = F.regexp_replace(opened, _NUMBER, NUMBER)
+    measured = F.regexp_replace(numbered, rf"({NUMBER} ?)(?:{UNITS})(?![\p{{L}}\p{{M}}])", f"$1{UNIT}")
     return F.regexp_extract_all(F.lower(measured), F.lit(_TOKEN), F.lit(0))
 
 
+def _as_words(tokens: Column) -> Column:
+    """The template in which a word that opens a sentence is a word."""
+    return F.transform(tokens, lambda t: F.replace(t, F.lit(_OPENING), F.lit("")))
+
+
+def _as_names(tokens: Column) -> Column:
+    """The template in which a word that opens a sentence is a name."""
+    return F.transform(tokens, lambda t: F.when(F.startswith(t, F.lit(_OPENING)), NAME).otherwise(t))
+
+
 def raw_tokens(text: Column) -> Column:
     return F.regexp_extract_all(text, F.lit(_TOKEN), F.lit(0))
 
@@ -64,22 +79,26 @@ def leaked_items(docs: DataFrame, benchmark: DataFrame, window: int = 8, least_t
     items = items.select(
         "item_id", template_tokens(F.col("text")).alias("tokens"), raw_tokens(F.col("text")).alias("raw"), raw_tokens(F.lower("text")).alias("lowered")
     )
+    items = items.withColumns({"tokens": _as_words(F.col("tokens")), "names": _as_names(F.col("tokens"))})
     # Windows of mostly placeholders would match every table of figures.
-    plain = F.size(F.filter("tokens", lambda t: ~t.isin(NUMBER, NAME, UNIT)))
+    vague = lambda tokens: 2 * F.size(F.filter(tokens, lambda t: t.isin(NUMBER, NAME, UNIT))) > F.size(tokens)
     n_tokens = F.size("tokens")
-    literal = (n_tokens < window) | (2 * plain < n_tokens)
+    literal = (n_tokens < window) | vague("tokens")
     items = stored(items.where(n_tokens > 0).withColumns({"width": F.least(n_tokens, F.lit(window)), "literal": literal}), "benchmark-items")
     # Short items are matched whole, so each length up to a window that occurs has its own windows.
     widths = sorted(row["width"] for row in items.where("literal").select("width").distinct().collect())
-    keyed = items.select("item_id", "width", n_tokens.alias("n_tokens"), F.when(F.col("literal"), F.col("lowered")).otherwise(F.col("tokens")).alias("keys"))
-    wanted = [
-        keyed.where(F.col("width") == width).select("item_id", "n_tokens", F.inline(_windows("keys", width)).alias("item_at", "hash"))
-        for width in sorted({window, *widths})
-    ]
-    wanted = stored(reduce(DataFrame.union, wanted), "benchmark-windows")
+    templates = items.where("not literal")
+    sources = [(templates, "tokens", window), (templates.where(~vague("names")), "names", window)]
+    sources += [(items.where(F.col("literal") & (F.col("width") == width)), "lowered", width) for width in widths]
+    wanted = [rows.select("item_id", n_tokens.alias("n_tokens"), F.inline(_windows(keys, width)).alias("item_at", "hash")) for rows, keys, width in sources]
+    wanted = stored(reduce(DataFrame.union, wanted).distinct(), "benchmark-windows")
 
     texts = docs.select("doc_id", template_tokens(F.col("text")).alias("tokens"), *([raw_tokens(F.lower("text")).alias("lowered")] if widths else []))
-    each = F.concat(_windows("tokens", window), *(_windows("lowered", width) for width in widths))
+    texts = texts.withColumns({"tokens": _as_words(F.col("tokens")), "names": _as_names(F.col("tokens"))})
+    texts = texts.withColumns({"as_words": _windows("tokens", window), "as_names": _windows("names", window)})
+    # Most windows hold no opening of a sentence and are the same in both templates.
+    others = F.expr("filter(as_names, (w, i) -> w.hash != as_words[i].hash)")
+    each = F.concat("as_words", others, *(_windows("lowered", width) for width in widths))
     found = texts.select("doc_id", F.inline(each).alias("doc_at", "hash")).join(broadcast_if_small(wanted), "hash")
     # A passage may be interrupted by an edit, so windows count over all alignments, each window of the item once
     # however often the document repeats it; the longest alignment is examined.
@@ -96,12 +115,12 @@ def leaked_items(docs: DataFrame, benchmark: DataFrame, window: int = 8, least_t
     # Only documents with a match are read again, for the values behind the placeholders.
     compared = (
         docs.join(broadcast_if_small(pairs), "doc_id")
-        .select("doc_id", "item_id", "n", "shift", "first", "last", template_tokens(F.col("text")).alias("doc_tokens"), raw_tokens(F.col("text")).alias("doc_raw"))
+        .select("doc_id", "item_id", "n", "shift", "first", "last", _as_names(template_tokens(F.col("text"))).alias("doc_names"), raw_tokens(F.col("text")).alias("doc_raw"))
         .join(broadcast_if_small(items), "item_id")
     )
     slots = F.expr(
-        f"""filter(transform(tokens, (t, i) -> struct(
-                if(i between first and last + width - 1 and t in ('{NUMBER}', '{NAME}', '{UNIT}') and t = get(doc_tokens, shift + i),
+        f"""filter(transform(names, (t, i) -> struct(
+                if(i between first and last + width - 1 and t in ('{NUMBER}', '{NAME}', '{UNIT}') and t = get(doc_names, shift + i),
                    lower(raw[i]), null) as a,
                 lower(get(doc_raw, shift + i)) as b)), p -> p.a is not null)"""
     )
