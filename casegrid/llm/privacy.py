@@ -3,7 +3,8 @@
 Addresses and numbers are found by pattern. A word near a value reveals it when the word hardly
 occurs without it: the share of the value's information that the word discloses is the pointwise
 mutual information of the two over the information content of the value, both taken from counts
-over the whole corpus. Words above a threshold are generalised, those above a higher one removed.
+over the whole corpus. Words above a threshold are generalised, those above a higher one removed,
+wherever they stand.
 """
 
 from __future__ import annotations
@@ -25,14 +26,17 @@ _TERM = r"[\p{L}\p{M}]{3,}+"
 _SPANS = "array<struct<start:int,kind_no:int,end:int,kind:string,value:string>>"
 
 
+def _quoted(pattern: str) -> str:
+    return "'" + pattern.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def _located(text: str, pattern: str) -> Column:
-    """Every match of a pattern with its start and end in code points."""
+    """Every match of a pattern, given as SQL, with its start and end in code points."""
     # Gaps and matches alternate, so their lengths add up to the positions.
-    pattern = pattern.replace("\\", "\\\\").replace("'", "\\'")
     return F.expr(
         f"""aggregate(
-            zip_with(slice(split({text}, '{pattern}', -1), 1, size(regexp_extract_all({text}, '{pattern}', 0))),
-                     regexp_extract_all({text}, '{pattern}', 0), (gap, value) -> struct(length(gap) as gap, value)),
+            zip_with(slice(split({text}, {pattern}, -1), 1, size(regexp_extract_all({text}, {pattern}, 0))),
+                     regexp_extract_all({text}, {pattern}, 0), (gap, value) -> struct(length(gap) as gap, value)),
             struct(0 as at, cast(array() as array<struct<start:int,end:int,value:string>>) as spans),
             (done, m) -> struct(done.at + m.gap + length(m.value) as at,
                 concat(done.spans, array(struct(done.at + m.gap as start, done.at + m.gap + length(m.value) as end, m.value as value))) as spans),
@@ -59,7 +63,7 @@ def _valid(kind: str, value: Column) -> Column:
 
 
 def _spans(text: str, kind: str) -> Column:
-    valid = F.filter(_located(text, KINDS[kind]), lambda s: _valid(kind, s.value))
+    valid = F.filter(_located(text, _quoted(KINDS[kind])), lambda s: _valid(kind, s.value))
     number = F.lit(list(KINDS).index(kind))
     return F.transform(valid, lambda s: F.struct(s.start, number, s.end, F.lit(kind), s.value)).cast(_SPANS)
 
@@ -79,11 +83,13 @@ def span_list(spans: str | Column) -> Column:
 def find_personal_data(
     docs: DataFrame, reach: int = 60, least_contexts: int = 3, generalise_from: float = 0.8, remove_from: float = 0.95
 ) -> DataFrame:
-    """Add ``personal``, the spans matched by pattern, and ``revealing``, the words near them that disclose them.
+    """Add ``personal``, the spans matched by pattern, and ``revealing``, the words that disclose such a value.
 
     Words of three letters or more within ``reach`` characters of a value count as its context. A word
     can disclose a value only if both meet in ``least_contexts`` different contexts, so copies of one
-    passage are no evidence. ``revealing`` spans have the kind ``term`` (to be removed) or ``vague``
+    passage are no evidence. How much it discloses depends on the documents that hold both, at any
+    distance. It is marked in every text, also where the value is absent, but not inside other spans.
+    ``revealing`` spans have the kind ``term`` (to be removed) or ``vague``
     (to be generalised). A null or empty text has no spans; repeated rows and ids are kept, each with
     its own spans; other columns stay, but for earlier ones of these two names.
     """
@@ -99,34 +105,43 @@ def find_personal_data(
 
     contexts = marked.select("row", F.inline("around"))
     near = (
-        contexts.withColumn("terms", _located("context", _TERM))
-        .select("row", "value", "start", "end", "from", F.xxhash64("context").alias("context"), F.explode("terms").alias("t"))
-        .select(
-            "row", "value", "context", F.xxhash64(F.lower("t.value")).alias("term"),
-            (F.col("from") + F.col("t.start")).alias("term_start"), (F.col("from") + F.col("t.end")).alias("term_end"),
-            ((F.col("from") + F.col("t.end") <= F.col("start")) | (F.col("from") + F.col("t.start") >= F.col("end"))).alias("outside"),
-        )
-        .where("outside")
+        contexts.withColumn("terms", _located("context", _quoted(_TERM)))
+        .select("value", "start", "end", "from", F.xxhash64("context").alias("context"), F.explode("terms").alias("t"))
+        .where((F.col("from") + F.col("t.end") <= F.col("start")) | (F.col("from") + F.col("t.start") >= F.col("end")))
     )
-    together = near.groupBy("value", "term").agg(F.countDistinct("context").alias("n_contexts"), F.countDistinct("row").alias("n_both"))
+    together = near.groupBy("value", F.xxhash64(F.lower("t.value")).alias("term")).agg(F.countDistinct("context").alias("n_contexts"))
     together = stored(together.where(F.col("n_contexts") >= least_contexts), "personal-terms")
 
     # Document frequencies over the whole corpus, of the words and values that met often enough.
     candidates = stored(together.select("term").distinct(), "personal-candidates")
     terms = docs.select(F.explode(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(_TERM), F.lit(0)))).alias("word"))
     with_term = terms.select(F.xxhash64("word").alias("term")).join(broadcast_if_small(candidates), "term").groupBy("term").agg(F.count("*").alias("n_term"))
-    with_value = contexts.select("row", "value").distinct().groupBy("value").agg(F.count("*").alias("n_value"))
+    values = contexts.select("row", "value").distinct()
+    with_value = values.groupBy("value").agg(F.count("*").alias("n_value"))
     n_docs = marked.count()
     information = -F.log2(F.col("n_value") / F.lit(max(n_docs, 1)))
-    disclosed = 1 + F.log2(F.least(F.col("n_both") / F.col("n_term"), F.lit(1.0))) / information
-    revealing = together.join(with_term, "term").join(with_value, "value").where(information > 0).select("value", "term", disclosed.alias("disclosed"))
+    disclosed = lambda n_both: 1 + F.log2(F.least(n_both / F.col("n_term"), F.lit(1.0))) / information
+    # A pair meets in no more documents than hold the rarer of the two, which rules out most common words.
+    pairs = together.join(with_term, "term").join(with_value, "value").where(information > 0)
+    pairs = stored(pairs.where(disclosed(F.least("n_value", "n_term")) >= generalise_from).select("value", "term", "n_value", "n_term"), "personal-pairs")
+
+    # Every document's own spellings of the words that are left.
+    spelled = marked.select("row", F.explode(F.array_distinct(F.regexp_extract_all("own.text", F.lit(_TERM), F.lit(0)))).alias("word"))
+    left = stored(pairs.select("term").distinct(), "personal-words")
+    spelled = stored(spelled.withColumn("term", F.xxhash64(F.lower("word"))).join(broadcast_if_small(left), "term"), "personal-spellings")
+    both = spelled.select("row", "term").distinct().join(values, "row").join(broadcast_if_small(pairs), ["value", "term"])
+    both = both.groupBy("value", "term", "n_value", "n_term").agg(F.count("*").alias("n_both"))
+    revealing = both.select("term", disclosed(F.col("n_both")).alias("disclosed")).groupBy("term").agg(F.max("disclosed").alias("disclosed"))
     revealing = stored(revealing.where(F.col("disclosed") >= generalise_from), "personal-disclosures")
 
-    kind = F.when(F.max("disclosed") >= remove_from, "term").otherwise("vague")
-    extra = near.join(revealing, ["value", "term"]).groupBy("row", "term_start", "term_end").agg(kind.alias("kind"))
-    spans = F.array_sort(F.collect_list(F.struct(F.col("term_start").alias("start"), F.lit(len(KINDS)).alias("kind_no"), F.col("term_end").alias("end"), "kind", F.lit("").alias("value"))))
-    extra = extra.groupBy("row").agg(spans.cast(_SPANS).alias("revealing"))
-    return marked.join(extra, "row", "left").select("own.*", "personal", F.coalesce("revealing", F.array().cast(_SPANS)).alias("revealing"))
+    kind = F.when(F.col("disclosed") >= remove_from, "term").otherwise("vague")
+    extra = spelled.join(broadcast_if_small(revealing), "term").groupBy("row").agg(F.map_from_entries(F.collect_list(F.struct("word", kind))).alias("kinds"))
+    # A word is a whole run of letters, as in the counts.
+    whole = r"concat('(?<![\\p{L}\\p{M}])(?:', array_join(map_keys(kinds), '|'), ')(?![\\p{L}\\p{M}])')"
+    spans = F.transform(_located("own.text", whole), lambda t: F.struct(t.start, F.lit(len(KINDS)), t.end, F.col("kinds")[t.value], F.lit(""))).cast(_SPANS)
+    apart = F.filter(spans, lambda t: ~F.exists("personal", lambda s: (s.start < t.end) & (t.start < s.end)))
+    found = F.when(F.col("kinds").isNotNull(), apart).otherwise(F.array().cast(_SPANS))
+    return marked.join(extra, "row", "left").select("own.*", "personal", found.alias("revealing"))
 
 
 def sanitise(docs: DataFrame, **thresholds: float) -> DataFrame:
