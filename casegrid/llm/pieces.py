@@ -14,6 +14,7 @@ from collections.abc import Callable, Iterable, Iterator
 from itertools import chain
 from typing import Any
 
+import numpy as np
 import pandas as pd
 import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
@@ -23,8 +24,19 @@ from casegrid.llm.text import read_documents
 
 MARK = "▁"
 _PART = re.compile(f"{MARK}+[^{MARK}]*")
-#: Distinct words kept by a task; the table starts anew beyond it, which costs time only.
-MOST_WORDS = 1_000_000
+#: Rough size of a task's word table; it starts anew beyond it, which costs time only.
+TABLE_BYTES = 64 << 20
+#: Bytes of a table entry besides its letters and ids.
+_ENTRY = 250
+#: Letters that are cut into words at once, but for single longer texts.
+_LETTERS = 500_000
+
+
+def slices(texts: pd.Series) -> Iterator[pd.Series]:
+    """The texts in runs of bounded length: their words, as separate strings, take many times the space."""
+    portion = texts.str.len().fillna(0).cumsum() // _LETTERS
+    for _, part in texts.groupby(portion.to_numpy(), sort=False):
+        yield part
 
 
 class WordTable:
@@ -34,18 +46,20 @@ class WordTable:
         self.pieces = sentencepiece.SentencePieceProcessor(model_proto=model)
         self.render = render
         self.ids: dict[str, Any] = {}
+        self.size = 0
         #: Words that do not decode to themselves.
         self.changed: dict[str, str] = {}
 
     def words(self, texts: Iterable[str | None]) -> list[list[str]]:
         """The marked words of each text, after new ones have been segmented."""
         parts = [_PART.findall(MARK + text.replace(" ", MARK)) if text else [] for text in texts]
-        if len(self.ids) > MOST_WORDS:
-            self.ids, self.changed = {}, {}
+        if self.size > TABLE_BYTES:
+            self.ids, self.changed, self.size = {}, {}, 0
         new = [word for word in set().union(*parts) - self.ids.keys() if word != MARK]
         # The library puts one marker in front itself and takes one away when it decodes.
         encoded = self.pieces.encode([word[1:] for word in new])
         self.ids.update(zip(new, map(self.render, encoded)))
+        self.size += sum(_ENTRY + 2 * len(word) + 8 * len(ids) for word, ids in zip(new, encoded))
         self.ids[MARK] = self.render([self.pieces.piece_to_id(MARK)])
         decoded = self.pieces.decode(encoded) if new else []
         self.changed.update((word, " " + d) for word, d in zip(new, decoded) if word[1:].replace(MARK, " ") != d)
@@ -82,9 +96,9 @@ def encode_pieces(docs: DataFrame, model: bytes, text: str = "text") -> DataFram
     @F.pandas_udf("piece_ids array<int>, decoded string")
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         table = WordTable(model, tuple)
-        for texts in batches:
+        for texts in chain.from_iterable(map(slices, batches)):
             parts = table.words(texts)
-            ids = [list(chain.from_iterable(map(table.ids.__getitem__, words))) for words in parts]
+            ids = [np.fromiter(chain.from_iterable(map(table.ids.__getitem__, words)), np.int32) for words in parts]
             yield pd.DataFrame({"piece_ids": ids, "decoded": list(map(table.decode, parts))})
 
     encoded = docs.withColumn("__encoded", encode(F.col(text)))
@@ -103,7 +117,7 @@ def piece_digests(docs: DataFrame, model: bytes, text: str = "text") -> DataFram
     @F.pandas_udf("n_tokens long, ids_sha256 string, decoded_sha256 string")
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         table = WordTable(model, lambda ids: ",".join(map(str, ids)))
-        for texts in batches:
+        for texts in chain.from_iterable(map(slices, batches)):
             rows = []
             for words in table.words(texts):
                 ids = ",".join(map(table.ids.__getitem__, words))
