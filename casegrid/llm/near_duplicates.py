@@ -138,21 +138,25 @@ def families(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     links = stored(_confirmed(pairs, members, alike), "links")
     roots = components(links)
 
-    # Families found so far are stars already, so only the late links leave steps to take.
-    late = _late_links(buckets, members, roots, alike, percent)
-    roots = components(roots.toDF("a", "b").union(late))
-    joined = contents.join(roots, "id", "left").select("content", F.coalesce("root", "id").alias("component_id"))
-    return signed.drop("bands").join(joined, "content", "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
+    # Families found so far are stars already, so only the late links leave steps to take. An id that
+    # stands for several sets joins them.
+    repeated = signed.groupBy("doc_id").agg(F.count("*").alias("n")).where("n > 1").select("doc_id")
+    same = signed.join(repeated, "doc_id", "left_semi").join(contents, "content").select(F.col("doc_id").alias("a"), F.col("id").alias("b"))
+    roots = components(roots.toDF("a", "b").union(_late_links(buckets, members, roots, percent)).union(same))
+    named = signed.select("doc_id", "n_shingles", "content").join(contents, "content", "left")
+    joined = named.select("doc_id", "n_shingles", F.coalesce("id", "doc_id").alias("id")).join(roots, "id", "left")
+    return joined.select("doc_id", "n_shingles", F.coalesce("root", "id").alias("component_id"))
 
 
-def _late_links(buckets: DataFrame, members: DataFrame, roots: DataFrame, alike: Callable[..., Column], percent: int) -> DataFrame:
+def _late_links(buckets: DataFrame, members: DataFrame, roots: DataFrame, percent: int) -> DataFrame:
     """Links between families that share a bucket but were not joined through its hub.
 
-    Every document of such a bucket has a home, the largest family it meets in any. Documents with
-    one home are compared in blocks, so a large group and the many texts around it never become rows
-    of pairs; only pairs with different homes do.
+    Every document of such a bucket has a home, the largest family it meets in any, and is compared
+    with all documents of that home. Buckets in which documents of several homes meet are compared
+    as well, once for all that hold the same documents. No comparison makes rows of pairs: each
+    takes blocks of documents, and gives one link for each family that a document belongs to.
     """
-    named = members.select("id").join(roots, "id", "left").select("id", F.coalesce("root", "id").alias("root"))
+    named = members.select("id").distinct().join(roots, "id", "left").select("id", F.coalesce("root", "id").alias("root"))
     named = stored(named.join(named.groupBy("root").agg(F.count("*").alias("n")), "root"), "families")
     placed = buckets.select("band", "id").join(named, "id")
     largest = placed.groupBy("band").agg(F.max(F.struct("n", "root")).alias("top"), F.min("root").alias("a"), F.max("root").alias("b"))
@@ -160,19 +164,22 @@ def _late_links(buckets: DataFrame, members: DataFrame, roots: DataFrame, alike:
     homes = stored(met.groupBy("id", "root").agg(F.max("top").getField("root").alias("home")), "homes")
 
     mixed = stored(met.select("band", "id").join(homes, "id"), "mixed-buckets")
-    left, right = (mixed.select("band", *(F.col(c).alias(f"{c}_{side}") for c in ("id", "root", "home"))) for side in "ab")
-    across = left.join(right, "band").where("home_a < home_b and root_a != root_b")
-    across = _confirmed(across.select(F.least("id_a", "id_b").alias("a"), F.greatest("id_a", "id_b").alias("b")).distinct(), members, alike)
-
-    counted = homes.groupBy("home").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("hosts"), F.ceil(F.count_if(F.col("root") != F.col("home")) / BLOCK).cast("int").alias("guests"))
-    dealt = homes.join(counted.where("guests > 0"), "home").join(members, "id")
-    block = F.xxhash64("id")
-    guests = dealt.where("root != home").select(
-        "home", F.pmod(block, "guests").cast("int").alias("g"), F.explode(F.sequence(F.lit(0), F.col("hosts") - 1)).alias("h"), "id", "root", "own"
-    )
-    hosts = dealt.select(
-        *(F.col(c).alias(c) for c in ("home", "id", "root", "own")), F.explode(F.sequence(F.lit(0), F.col("guests") - 1)).alias("g"), F.pmod(block, "hosts").cast("int").alias("h")
-    )
+    shares = mixed.groupBy("band", "home").agg(F.count("*").alias("n"), F.sum(F.xxhash64("id").cast("decimal(38)")).alias("ids"))
+    shares = shares.groupBy("band").agg(F.max(F.struct("n", "home")).getField("home").alias("main"), F.count("*").alias("homes"), F.sum("ids").alias("ids"))
+    distinct = shares.where("homes > 1").groupBy("ids", "main").agg(F.min("band").alias("band"))
+    across = mixed.join(distinct.select("band", "main"), "band").select(F.lit(1).alias("kind"), F.col("band").alias("place"), "id", "root", (F.col("home") != F.col("main")).alias("guest"))
+    within = homes.select(F.lit(0).alias("kind"), F.col("home").alias("place"), "id", "root", (F.col("root") != F.col("home")).alias("guest"))
+    return stored(_compared(within.union(across), members, percent), "late-links")
+
+
+def _compared(placed: DataFrame, members: DataFrame, percent: int) -> DataFrame:
+    """Links ``a, b`` between the guests of each place and its other documents, of other families."""
+    place = ["kind", "place"]
+    blocks = placed.groupBy(*place).agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("hosts"), F.ceil(F.count_if("guest") / BLOCK).cast("int").alias("guests"))
+    dealt = placed.join(blocks.where("guests > 0"), place).join(members, "id").withColumn("block", F.xxhash64("id"))
+    guests = dealt.where("guest").select(*place, F.pmod("block", "guests").cast("int").alias("g"), F.explode(F.sequence(F.lit(0), F.col("hosts") - 1)).alias("h"), "id", "root", "own")
+    hosts = dealt.select(*place, F.explode(F.sequence(F.lit(0), F.col("guests") - 1)).alias("g"), F.pmod("block", "hosts").cast("int").alias("h"), "id", "root", "own")
+    hosts = hosts.toDF(*hosts.columns)  # Both sides come from one table, so Spark needs new columns to tell them apart.
 
     def compare(key: tuple, guest: pd.DataFrame, host: pd.DataFrame) -> pd.DataFrame:
         if guest.empty or host.empty:
@@ -195,9 +202,8 @@ def _late_links(buckets: DataFrame, members: DataFrame, roots: DataFrame, alike:
             found += [(doc, ids[linked[i]]) for i in np.unique(families[linked], return_index=True)[1]]
         return pd.DataFrame(found, columns=["a", "b"])
 
-    keys = ["home", "g", "h"]
-    within = guests.groupBy(*keys).cogroup(hosts.groupBy(*keys)).applyInPandas(compare, "a long, b long")
-    return stored(across.union(within), "late-links")
+    keys = [*place, "g", "h"]
+    return guests.groupBy(*keys).cogroup(hosts.groupBy(*keys)).applyInPandas(compare, "a long, b long")
 
 
 def _confirmed(pairs: DataFrame, members: DataFrame, alike: Callable[..., Column]) -> DataFrame:
