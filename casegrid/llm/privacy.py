@@ -32,15 +32,22 @@ def _quoted(pattern: str) -> str:
 
 def _located(text: str, pattern: str) -> Column:
     """Every match of a pattern, given as SQL, with its start and end in code points."""
-    # Gaps and matches alternate, so their lengths add up to the positions.
+    # Gaps and matches alternate, so their lengths add up to the positions. A list is copied whenever it
+    # grows, so matches are placed in portions of 64, which keeps the work in proportion to their number.
+    # The array of one element stands for a name: without it, each portion would search the text anew.
+    placed = "array<struct<start:int,end:int,value:string>>"
     return F.expr(
-        f"""aggregate(
-            zip_with(slice(split({text}, {pattern}, -1), 1, size(regexp_extract_all({text}, {pattern}, 0))),
-                     regexp_extract_all({text}, {pattern}, 0), (gap, value) -> struct(length(gap) as gap, value)),
-            struct(0 as at, cast(array() as array<struct<start:int,end:int,value:string>>) as spans),
-            (done, m) -> struct(done.at + m.gap + length(m.value) as at,
-                concat(done.spans, array(struct(done.at + m.gap as start, done.at + m.gap + length(m.value) as end, m.value as value))) as spans),
-            done -> done.spans)"""
+        f"""filter(flatten(element_at(transform(
+            array(zip_with(split({text}, {pattern}, -1), regexp_extract_all({text}, {pattern}, 0), (gap, value) -> struct(length(gap) as gap, value))),
+            found -> aggregate(
+                sequence(0, size(found) div 64), struct(0 as at, cast(array() as array<{placed}>) as spans),
+                (done, portion) -> element_at(transform(
+                    array(aggregate(
+                        slice(found, 64 * portion + 1, 64), struct(done.at as at, cast(array() as {placed}) as spans),
+                        (part, m) -> struct(part.at + m.gap + length(m.value) as at,
+                            concat(part.spans, array(struct(part.at + m.gap as start, part.at + m.gap + length(m.value) as end, m.value as value))) as spans))),
+                    part -> struct(part.at as at, concat(done.spans, array(part.spans)) as spans)), 1),
+                done -> done.spans)), 1)), s -> s.value is not null)"""
     )
 
 
@@ -112,10 +119,10 @@ def find_personal_data(
     together = near.groupBy("value", F.xxhash64(F.lower("t.value")).alias("term")).agg(F.countDistinct("context").alias("n_contexts"))
     together = stored(together.where(F.col("n_contexts") >= least_contexts), "personal-terms")
 
-    # Document frequencies over the whole corpus, of the words and values that met often enough.
-    candidates = stored(together.select("term").distinct(), "personal-candidates")
-    terms = docs.select(F.explode(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(_TERM), F.lit(0)))).alias("word"))
-    with_term = terms.select(F.xxhash64("word").alias("term")).join(broadcast_if_small(candidates), "term").groupBy("term").agg(F.count("*").alias("n_term"))
+    # Document frequencies over the whole corpus; words are counted before they meet the candidates.
+    words = F.explode(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(_TERM), F.lit(0))))
+    with_term = docs.select(words.alias("word")).groupBy(F.xxhash64("word").alias("term")).agg(F.count("*").alias("n_term"))
+    with_term = with_term.join(broadcast_if_small(stored(together.select("term").distinct(), "personal-candidates")), "term")
     values = contexts.select("row", "value").distinct()
     with_value = values.groupBy("value").agg(F.count("*").alias("n_value"))
     n_docs = marked.count()
@@ -125,23 +132,25 @@ def find_personal_data(
     pairs = together.join(with_term, "term").join(with_value, "value").where(information > 0)
     pairs = stored(pairs.where(disclosed(F.least("n_value", "n_term")) >= generalise_from).select("value", "term", "n_value", "n_term"), "personal-pairs")
 
-    # Every document's own spellings of the words that are left.
-    spelled = marked.select("row", F.explode(F.array_distinct(F.regexp_extract_all("own.text", F.lit(_TERM), F.lit(0)))).alias("word"))
-    left = stored(pairs.select("term").distinct(), "personal-words")
-    spelled = stored(spelled.withColumn("term", F.xxhash64(F.lower("word"))).join(broadcast_if_small(left), "term"), "personal-spellings")
-    both = spelled.select("row", "term").distinct().join(values, "row").join(broadcast_if_small(pairs), ["value", "term"])
+    # Only documents that hold a value of such a pair can hold both.
+    held = stored(values.join(broadcast_if_small(pairs.select("value").distinct()), "value"), "personal-values")
+    beside = marked.join(broadcast_if_small(held.select("row").distinct()), "row", "left_semi").select("row", F.lower("own.text").alias("text"))
+    both = beside.select("row", words.alias("word")).select("row", F.xxhash64("word").alias("term")).join(held, "row").join(broadcast_if_small(pairs), ["value", "term"])
     both = both.groupBy("value", "term", "n_value", "n_term").agg(F.count("*").alias("n_both"))
     revealing = both.select("term", disclosed(F.col("n_both")).alias("disclosed")).groupBy("term").agg(F.max("disclosed").alias("disclosed"))
     revealing = stored(revealing.where(F.col("disclosed") >= generalise_from), "personal-disclosures")
 
+    # Every document's own spellings of the revealing words.
+    spelled = marked.select("row", F.explode(F.array_distinct(F.regexp_extract_all("own.text", F.lit(_TERM), F.lit(0)))).alias("word"))
     kind = F.when(F.col("disclosed") >= remove_from, "term").otherwise("vague")
-    extra = spelled.join(broadcast_if_small(revealing), "term").groupBy("row").agg(F.map_from_entries(F.collect_list(F.struct("word", kind))).alias("kinds"))
+    spelled = spelled.withColumn("term", F.xxhash64(F.lower("word"))).join(broadcast_if_small(revealing), "term")
+    extra = stored(spelled.groupBy("row").agg(F.map_from_entries(F.collect_list(F.struct("word", kind))).alias("kinds")), "personal-spellings")
     # A word is a whole run of letters, as in the counts.
     whole = r"concat('(?<![\\p{L}\\p{M}])(?:', array_join(map_keys(kinds), '|'), ')(?![\\p{L}\\p{M}])')"
     spans = F.transform(_located("own.text", whole), lambda t: F.struct(t.start, F.lit(len(KINDS)), t.end, F.col("kinds")[t.value], F.lit(""))).cast(_SPANS)
     apart = F.filter(spans, lambda t: ~F.exists("personal", lambda s: (s.start < t.end) & (t.start < s.end)))
     found = F.when(F.col("kinds").isNotNull(), apart).otherwise(F.array().cast(_SPANS))
-    return marked.join(extra, "row", "left").select("own.*", "personal", found.alias("revealing"))
+    return marked.join(broadcast_if_small(extra, most_rows=20_000), "row", "left").select("own.*", "personal", found.alias("revealing"))
 
 
 def sanitise(docs: DataFrame, **thresholds: float) -> DataFrame:
