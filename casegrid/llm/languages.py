@@ -15,42 +15,47 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from casegrid.llm.text import read_documents
+from casegrid.llm.text import read_documents, stored
 
 ORDER = 4
 DISCOUNT = 0.75
-#: The most frequent four-character sequences kept for a language; bounds the model's size to 8 MB a language.
-MOST_GRAMS = 500_000
-#: Labelled texts, in the order of a hash, from which the rejection limits are taken.
-CALIBRATION_TEXTS = 1_000
-_CODE = np.uint64(16)
+#: Bits of a character in a sequence.
+BITS = 6
+_CODE = np.uint64(BITS)
+_LAST = np.uint64((1 << BITS) - 1)
+_SPACE = 1
 _PLACE_BITS = 20
 
 
 @cache
-def _letters() -> np.ndarray:
-    """Which code points are letters."""
-    return np.fromiter((chr(i).isalpha() for i in range(0x110000)), bool, 0x110000)
+def _symbols() -> np.ndarray:
+    """The number that stands for each code point: 0 marks the start of a text, 1 is all that is no letter.
+
+    The letters a to z have numbers of their own; all others share the remaining 36. So there are at
+    most 16.8 million sequences, however long the corpus and however many characters a script has.
+    """
+    codes = np.arange(0x110000)
+    letters = np.fromiter((chr(i).isalpha() for i in range(0x110000)), bool, 0x110000)
+    numbers = np.where((codes >= 97) & (codes <= 122), codes - 95, 28 + (codes ^ codes >> 8) % 36)
+    return np.where(codes == 0, 0, np.where(letters, numbers, _SPACE)).astype(np.uint8)
 
 
 def character_grams(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
     """Every sequence of four characters as one number, and the index of its text.
 
     Letters are lower-cased, runs of other characters become one space, and each text starts after
-    three markers. The last character of a sequence lies in the lowest 16 bits.
+    three markers. The last character of a sequence lies in the lowest bits.
     """
     joined = "".join("\0\0\0" + (text or "").lower().replace("\0", " ") for text in texts)
-    codes = np.frombuffer(joined.encode("utf-32-le", "replace"), np.uint32)
-    letters = _letters()[codes]
-    marks = codes == 0
+    symbols = _symbols()[np.frombuffer(joined.encode("utf-32-le", "replace"), np.uint32)]
     # A character stays if it is a letter, a marker or the first after one.
-    kept = letters | marks
-    kept[1:] |= letters[:-1] | marks[:-1]
-    owner = np.cumsum(marks, dtype=np.int32)[kept] // 3 - 1
-    folded = np.where(letters | marks, codes ^ (codes >> 16), 32)[kept].astype(np.uint16).astype(np.uint64)
+    kept = symbols != _SPACE
+    kept[1:] |= symbols[:-1] != _SPACE
+    owner = np.cumsum(symbols == 0, dtype=np.int32)[kept] // 3 - 1
+    folded = symbols[kept].astype(np.uint64)
     grams = folded.copy()
     for back in range(1, ORDER):
-        grams[back:] |= folded[:-back] << np.uint64(16 * back)
+        grams[back:] |= folded[:-back] << np.uint64(BITS * back)
     real = folded != 0
     return grams[real], owner[real]
 
@@ -82,14 +87,14 @@ class CharacterModel:
         self.orders = [_Counts(grams[order], counts[order])]
         for length in range(ORDER - 1, 0, -1):
             # A shorter sequence counts by the number of distinct characters before it.
-            keys, kinds = np.unique(self.orders[0].keys & np.uint64((1 << 16 * length) - 1), return_counts=True)
+            keys, kinds = np.unique(self.orders[0].keys & np.uint64((1 << BITS * length) - 1), return_counts=True)
             self.orders.insert(0, _Counts(keys, kinds))
 
     def bits(self, grams: np.ndarray) -> np.ndarray:
         """Bits for the last character of each sequence after the three before it."""
-        share = np.full(grams.size, 1.0 / 0xFFFF)
+        share = np.full(grams.size, 1.0 / int(_LAST))
         for length, counts in enumerate(self.orders, 1):
-            share = counts.probability(grams & np.uint64((1 << 16 * length) - 1), share)
+            share = counts.probability(grams & np.uint64((1 << BITS * length) - 1), share)
         return -np.log2(share)
 
 
@@ -98,6 +103,8 @@ class LanguageModels:
 
     def __init__(self, counts: dict[str, tuple[np.ndarray, np.ndarray]]) -> None:
         self.languages = sorted(counts)
+        if not counts:
+            return
         self.models = [CharacterModel(*counts[lang]) for lang in self.languages]
         self.known = np.unique(np.concatenate([counts[lang][0] for lang in self.languages]))
         self.table = np.stack([m.bits(self.known) for m in self.models], axis=1).astype(np.float32)
@@ -125,7 +132,7 @@ class LanguageModels:
         for column, model in enumerate(self.models):
             bits[new, column] = model.bits(grams[new])
         n = np.bincount(owner, minlength=len(texts)).astype(float)
-        letters = np.bincount(owner, (grams & np.uint64(0xFFFF)) != 32, minlength=len(texts))
+        letters = np.bincount(owner, (grams & _LAST) != _SPACE, minlength=len(texts))
         sums = np.stack([np.bincount(owner, bits[:, c], minlength=len(texts)) for c in range(len(self.models))], axis=1)
         n[letters == 0] = np.nan
         return sums / np.where(n == 0, np.nan, n)[:, None]
@@ -145,12 +152,14 @@ class LanguageModels:
         )
 
 
-def train(labelled: DataFrame, most_grams: int = MOST_GRAMS, calibration_texts: int = CALIBRATION_TEXTS) -> LanguageModels:
-    """Models from all rows of ``text, lang`` with both given.
+def train(labelled: DataFrame) -> LanguageModels:
+    """Models from all rows of ``text, lang`` with both given and a letter in the text.
 
-    Sequences are counted in tasks and summed by Spark; the driver gets at most ``most_grams`` for each language.
+    Sequences are counted in tasks and summed by Spark. The driver gets one number for each distinct
+    sequence of a language, and the limit above which a text is unlike the language: a bit more than
+    99 % of its own texts need. Without such rows there are no languages.
     """
-    labelled = labelled.where("text is not null and lang is not null").select("text", "lang")
+    labelled = labelled.where(F.col("text").rlike(r"\p{L}") & F.col("lang").isNotNull()).select("text", "lang")
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -160,28 +169,25 @@ def train(labelled: DataFrame, most_grams: int = MOST_GRAMS, calibration_texts:
                 grams, n = np.unique(grams, return_counts=True)
                 yield pd.DataFrame({"lang": lang, "gram": grams.astype(np.int64), "n": n})
 
-    counts = labelled.mapInPandas(count, "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n")).persist()
-    try:
-        languages = [row["lang"] for row in counts.select("lang").distinct().collect()]
-        if not languages:
-            raise ValueError("no labelled text to learn from")
-        kept = {}
-        for lang in languages:
-            own = counts.where(F.col("lang") == lang).select("gram", "n").orderBy(F.desc("n"), "gram").limit(most_grams).toPandas()
-            kept[lang] = own["gram"].to_numpy().astype(np.uint64), own["n"].to_numpy()
-    finally:
-        counts.unpersist()
-    models = LanguageModels(kept)
+    counts = stored(labelled.mapInPandas(count, "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n")), "language-counts")
+    own = {}
+    for (lang,) in counts.select("lang").distinct().collect():
+        rows = counts.where(F.col("lang") == lang).select("gram", "n").toPandas()
+        own[lang] = rows["gram"].to_numpy().astype(np.uint64), rows["n"].to_numpy()
+    models = LanguageModels(own)
+    if not own:
+        return models
     shared = labelled.sparkSession.sparkContext.broadcast(models)
 
     def own_bits(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            needed = shared.value.cross_entropy(batch["text"].tolist())
-            column = [shared.value.languages.index(lang) for lang in batch["lang"]]
-            yield pd.DataFrame({"lang": batch["lang"], "bits": needed[np.arange(len(batch)), column]})
+            for start in range(0, len(batch), 200):
+                part = batch.iloc[start : start + 200]
+                column = [shared.value.languages.index(lang) for lang in part["lang"]]
+                yield pd.DataFrame({"lang": part["lang"], "bits": shared.value.cross_entropy(part["text"].tolist())[np.arange(len(part)), column]})
 
-    sample = labelled.orderBy(F.xxhash64("text")).limit(calibration_texts).mapInPandas(own_bits, "lang string, bits double")
-    for lang, limit in sample.where("not isnan(bits)").groupBy("lang").agg(F.percentile("bits", F.lit(0.99))).collect():
+    needed = labelled.mapInPandas(own_bits, "lang string, bits double").where("not isnan(bits)")
+    for lang, limit in needed.groupBy("lang").agg(F.percentile_approx("bits", 0.99)).collect():
         models.limits[models.languages.index(lang)] = limit + 1
     return models
 
@@ -191,8 +197,10 @@ def identify_languages(docs: DataFrame, models: LanguageModels, text: str = "tex
 
     A null text or one without letters is ``und`` with score 0. Ties go to the first language by
     name. ``rejected`` marks texts unlike the training texts of the language they come closest to.
-    Other columns stay, but for earlier ones of these names.
+    If ``models`` has no language, every text is ``und``. Other columns stay, but for earlier ones of these names.
     """
+    if not models.languages:
+        return docs.withColumns({"lang_pred": F.lit("und"), "score": F.lit(0.0), "rejected": F.lit(True)})
     shared = docs.sparkSession.sparkContext.broadcast(models)
 
     @F.pandas_udf("lang_pred string, score double, rejected boolean")
