@@ -93,8 +93,8 @@ def province_share(trusted: DataFrame) -> DataFrame:
     window partition held by a single task.
     """
     distinct = trusted.dropDuplicates()
-    totals = distinct.groupBy("pais", "data").agg(F.sum(CONFIRMED).alias("total_pais"))
-    joined = distinct.join(totals, ["pais", "data"])
+    totals = distinct.groupBy(F.col("pais").alias("_pais"), F.col("data").alias("_data")).agg(F.sum(CONFIRMED).alias("total_pais"))
+    joined = distinct.join(totals, F.col("pais").eqNullSafe(F.col("_pais")) & F.col("data").eqNullSafe(F.col("_data")))
     return joined.select(
         "pais", "estado", "latitude", "longitude", "data", CONFIRMED, "total_pais"
     ).withColumn("share", guarded_ratio(CONFIRMED, "total_pais"))
@@ -162,10 +162,11 @@ def pivot_country_series(trusted: DataFrame) -> DataFrame:
 
     The column list is the set of days present, read first with one small
     distinct query (bounded by the calendar, not by the data); the pivot then
-    runs as a grouped aggregate with partial sums per (pais, day).
+    runs as a grouped aggregate with partial sums per (pais, day). Rows without
+    a day have no column.
     """
     day = epoch_day("data").alias("_day")
-    present = sorted(r["_day"] for r in trusted.select(day).distinct().collect())
+    present = sorted(r["_day"] for r in trusted.select(day).distinct().collect() if r["_day"] is not None)
     epoch = dt.date(1970, 1, 1)
     names = {d: day_column_name(epoch + dt.timedelta(days=d)) for d in present}
     if not present:

@@ -7,14 +7,14 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from casegrid.operators import quality
-from casegrid.operators.align import align_anchored, align_outer
+from casegrid.operators import quality, unmatched
+from casegrid.operators.align import TRUSTED_COLUMNS, align_anchored, align_outer
 from casegrid.operators.reshape import melt_measure_raw as melt_raw
 from casegrid.operators.reshape import parse_day_header
 from casegrid.operators.reshape import unpivot_measure as unpivot
-from casegrid.plans.lake import TRUSTED_ROWS_CTE, cells_sql, read_sources
+from casegrid.plans.lake import TRUSTED_ROWS_CTE, cells_sql, read_back, read_sources
 from casegrid.sources.sinks import overwrite_table
-from casegrid.sources.tables import MEASURE_TABLES, WIDE_ID_COLUMNS, read_wide
+from casegrid.sources.tables import MEASURE_TABLES, WIDE_ID_COLUMNS, read_trusted, read_wide
 from casegrid.sources.workspace import new_run_dir
 
 
@@ -49,6 +49,25 @@ def unpivot_checksum(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.unpivot_checksum(sources, align_anchored(*sources.values()))
 
 
+def verify_stored_trusted(spark: SparkSession, data_dir: str, trusted_path: str | None = None) -> DataFrame:
+    """Per month, whether the stored trusted table holds exactly the rows that its sources give.
+
+    The table is read as stored: at ``trusted_path``, or ``trusted_daily`` beside the sources.
+    """
+    stored = read_back(spark, trusted_path, TRUSTED_COLUMNS) if trusted_path else read_trusted(spark, data_dir)
+    return unmatched.compare_by_month(align_anchored(*read_sources(spark, data_dir)), stored)
+
+
+def country_active_cases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Active cases per country and day, with the deaths and recoveries of provinces that confirmed lacks."""
+    return unmatched.country_active_cases(*read_sources(spark, data_dir))
+
+
+def match_unlinked_locations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why deaths and recovered places miss the trusted table, and which confirmed place each probably is."""
+    return unmatched.match_unlinked_locations(*read_sources(spark, data_dir))
+
+
 def composite_key_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Country/province pairs whose underscore-joined keys collide."""
     return quality.composite_key_collisions(_sources(spark, data_dir))

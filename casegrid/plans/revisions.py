@@ -55,16 +55,20 @@ def approx_lateness_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_into_trusted(spark: SparkSession, trusted_path: str, rev: DataFrame) -> DataFrame:
     """Merge the newest revisions into the stored trusted table at ``trusted_path``.
 
-    Only the (ano, mes) partitions of revised days are read, and only those
-    holding changed or inserted rows are rewritten; all others stay as they
-    are. The merged rows are staged before they replace anything, so a rerun
+    Only the (ano, mes) partitions that hold or will get revised days are
+    read, and only those with changed or inserted rows are rewritten; all
+    others stay as they are. A row's day decides, also where its stored ano or
+    mes says otherwise. The merged rows are staged before they replace anything, so a rerun
     after a stop loses none. Rerunning with the same feed gives the same
     table. Returns the whole merged table.
     """
     finish_replacement(spark, trusted_path)
     days = rv.keyed_revisions(rev).select(rv.month_key(utc_year("data"), utc_month("data")).alias("m"))
     months = [r["m"] for r in days.distinct().collect()]  # bounded by the calendar
-    stored = read_back(spark, trusted_path, TRUSTED_COLUMNS).filter(rv.month_key("ano", "mes").isin(months))
+    table = read_back(spark, trusted_path, TRUSTED_COLUMNS)
+    partition = F.coalesce(rv.month_key("ano", "mes"), F.lit(-1))
+    holding = table.filter(rv.month_key(utc_year("data"), utc_month("data")).isin(months)).select(partition.alias("m")).distinct()
+    stored = table.filter(partition.isin([*months, *(r["m"] for r in holding.collect())]))
     merged = stage_rows(rv.upsert_revisions(stored, rev), trusted_path, TRUSTED_PARTITIONS)
     replace_partitions(merged.filter("_changed").select(*TRUSTED_PARTITIONS).distinct(), trusted_path)
     return read_back(spark, trusted_path, TRUSTED_COLUMNS)
@@ -94,13 +98,14 @@ def revision_impact_on_refined(spark: SparkSession, data_dir: str) -> DataFrame:
     trusted = read_trusted(spark, data_dir)
     merged = rv.upsert_revisions(trusted, read_revisions(spark, data_dir)).drop("_changed")
     m = SMOOTHED["quantidade_confirmados"]
-    before = refined_rows(trusted).select("pais", "data", F.col(m).alias("before_confirmados"), F.lit(True).alias("_b"))
+    before = refined_rows(trusted).select(F.col("pais").alias("_pais"), F.col("data").alias("_data"), F.col(m).alias("before_confirmados"), F.lit(True).alias("_b"))
     after = refined_rows(merged).select("pais", "data", F.col(m).alias("after_confirmados"), F.lit(True).alias("_a"))
-    j = before.join(after, ["pais", "data"], "full")
+    same_day = F.col("_pais").eqNullSafe(F.col("pais")) & F.col("_data").eqNullSafe(F.col("data"))
+    j = before.join(after, same_day, "full")
     differs = ~F.col("before_confirmados").eqNullSafe(F.col("after_confirmados")) | F.col("_a").isNull() | F.col("_b").isNull()
     return j.filter(differs).select(
-        "pais",
-        "data",
+        F.coalesce("pais", "_pais").alias("pais"),
+        F.coalesce("data", "_data").alias("data"),
         "before_confirmados",
         "after_confirmados",
         (F.col("after_confirmados") - F.col("before_confirmados")).alias("change"),

@@ -87,10 +87,13 @@ def read_wide_csv(spark: SparkSession, path: str) -> DataFrame:
 
     All columns are read as text (no schema-inference pass over the data),
     then coordinates become doubles and day cells bigints, a fractional cell
-    truncating toward zero (as :func:`casegrid.functions.cast_count` does). A header that is neither an identifier nor an
+    truncating toward zero (as :func:`casegrid.functions.cast_count` does). An empty
+    field is NULL, also between quotes; other text is kept as it is, and a quote
+    within quotes is written twice. A header that is neither an identifier nor an
     ``M/d/yy`` day keeps its name, so the day-header check can reject it.
     """
-    raw = spark.read.option("header", True).option("inferSchema", False).csv(path)
+    reader = spark.read.option("header", True).option("inferSchema", False).option("escape", '"')
+    raw = reader.option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path)
     exprs = []
     for name in raw.columns:
         src = quote(name)
@@ -98,7 +101,7 @@ def read_wide_csv(spark: SparkSession, path: str) -> DataFrame:
         if target in ("lat", "lon"):
             exprs.append(f"try_cast({src} AS DOUBLE) AS {target}")
         elif target:
-            exprs.append(f"{src} AS {target}")
+            exprs.append(f"nullif({src}, '') AS {target}")
         else:
             out = quote(_csv_day_name(name) or name)
             exprs.append(f"try_cast(try_cast({src} AS DECIMAL(38, 6)) AS BIGINT) AS {out}")

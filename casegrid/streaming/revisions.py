@@ -47,8 +47,9 @@ def _touched_months(batch: DataFrame) -> list[tuple[int, int]]:
 
 
 def _months_filter(months: list[tuple[int, int]]) -> F.Column:
-    keys = [y * 100 + m for y, m in months]
-    return (F.col("ano") * 100 + F.col("mes")).isin(keys)
+    """Rows of the given months; those without a day are a month of their own."""
+    keys = [-1 if y is None else y * 100 + m for y, m in months]
+    return F.coalesce(F.col("ano") * 100 + F.col("mes"), F.lit(-1)).isin(keys)
 
 
 def _read_months(spark: SparkSession, path: str, months: list[tuple[int, int]]) -> DataFrame | None:
