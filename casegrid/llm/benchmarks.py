@@ -15,7 +15,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from casegrid.llm.text import broadcast_if_small, read_documents, stored
+from casegrid.llm.text import broadcast_if_small, read_documents
+from casegrid.sources.workspace import stored
 
 #: Placeholders: private-use characters, which are no letters, for a number, a name and a unit.
 NUMBER, NAME, UNIT = "\ue000", "\ue001", "\ue002"

@@ -18,8 +18,9 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from casegrid.llm.near_duplicates import components
-from casegrid.llm.text import broadcast_if_small, read_documents, stored
+from casegrid.llm.text import broadcast_if_small, read_documents
+from casegrid.operators.graph import components
+from casegrid.sources.workspace import stored
 
 #: Bits in which two linked fingerprints may differ. The tables and balls below are made for it.
 MOST_BITS = 2

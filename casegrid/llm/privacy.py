@@ -12,7 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from casegrid.llm.text import broadcast_if_small, read_documents, stored
+from casegrid.llm.text import broadcast_if_small, read_documents
+from casegrid.sources.workspace import stored
 
 #: Patterns by kind, in the order in which spans with one start are listed. A match may begin where the last
 #: one ended or at the start of a run, which finds the same matches as a free search without rescanning runs.

@@ -5,8 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from casegrid.sources.workspace import new_run_dir
-
 #: Characters that separate words: the space and the ASCII controls from tab to carriage return.
 SPACE = r"[\x20\x09-\x0D]+"
 
@@ -20,16 +18,6 @@ def words(text: str | Column) -> Column:
     return F.array_remove(F.split(F.coalesce(text if isinstance(text, Column) else F.col(text), F.lit("")), SPACE), "")
 
 
-def stored(table: DataFrame, label: str) -> DataFrame:
-    """The table, computed once, written to the shared workspace and read back.
-
-    Later steps then start from files that survive the loss of executors, and Spark knows their size.
-    """
-    path = new_run_dir(table.sparkSession, label)
-    table.write.parquet(path)
-    return table.sparkSession.read.schema(table.schema).parquet(path)
-
-
 def broadcast_if_small(table: DataFrame, most_rows: int = 200_000) -> DataFrame:
     """Mark a stored table of narrow rows for a broadcast join if its count proves it small; else Spark plans the join."""
     return F.broadcast(table) if table.count() <= most_rows else table
