@@ -13,7 +13,7 @@ import logging
 
 from pyspark.sql import SparkSession
 
-from casegrid.plans import analysis, checks, lake, revisions
+from casegrid.plans import analysis, checks, epidemics, lake, published, revisions
 
 
 def _is_job(fn) -> bool:
@@ -26,7 +26,7 @@ def _is_job(fn) -> bool:
 
 
 def _jobs() -> dict:
-    modules = (lake, analysis, checks, revisions)
+    modules = (lake, published, analysis, epidemics, checks, revisions)
     return {
         name: fn
         for m in modules
