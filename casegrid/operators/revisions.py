@@ -15,7 +15,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from casegrid.functions.calendar import MICROS_PER_DAY, utc_month, utc_year
+from casegrid.functions.calendar import MICROS_PER_DAY, utc_midnight, utc_month, utc_year
 from casegrid.functions.scalar import blank_to_empty, guarded_ratio
 from casegrid.operators.series import COUNTS
 
@@ -174,7 +174,8 @@ def upsert_revisions(trusted: DataFrame, rev: DataFrame) -> DataFrame:
     revision's non-null counts (other columns as stored); a revision without
     trusted rows becomes a new row; trusted rows without a revision pass
     unchanged. Also returns, in column ``_changed``, whether the row was
-    updated or inserted, so a writer can rewrite only the touched partitions.
+    updated or inserted, so a writer can rewrite only the touched partitions,
+    and in ``_before`` the counts as they were stored, NULL for a new row.
     """
     latest = latest_revisions(rev).select(
         *KEY,
@@ -211,4 +212,62 @@ def upsert_revisions(trusted: DataFrame, rev: DataFrame) -> DataFrame:
         F.when(is_stored, stored["ano"]).otherwise(utc_year(day)).alias("ano"),
         F.when(is_stored, stored["mes"]).otherwise(utc_month(day)).alias("mes"),
         changed.alias("_changed"),
+        F.when(is_stored, F.struct(*[stored[m] for m in COUNTS])).alias("_before"),
     )
+
+
+def month_end_totals_as_known(rev: DataFrame) -> DataFrame:
+    """Per country and month's end, confirmed totals as known then, and the same figures after all revisions.
+
+    ``corte`` is the first instant of a month. A location counts with its latest day reported before it;
+    ``total_conhecido`` takes the newest message known by then, ``total_final`` the newest of the whole feed.
+    Messages without a country, a count, a day or a time are ignored.
+
+    Each location keeps one row per month in which its known figure changes, so no message is repeated
+    for the months in which it stays known.
+    """
+    confirmed = F.col("quantidade_confirmados")
+    sent = keyed_revisions(rev).where(confirmed.isNotNull() & F.col("data").isNotNull() & F.col("reported_at").isNotNull())
+    month = lambda ts: utc_year(ts) * 12 + utc_month(ts) - 1
+    last = F.lit(sent.agg(F.max(month("data"))).first()[0]).cast("int") + 1
+    newest = F.max(F.struct("reported_at", "report_id", confirmed.alias("figure")))
+    final = sent.groupBy(*KEY).agg(newest["figure"].alias("final"))
+
+    known_from = (month(F.greatest("data", "reported_at")) + 1).alias("corte")
+    steps = sent.groupBy("pais", "estado", known_from).agg(F.max(F.struct("data", "reported_at", "report_id", confirmed.alias("figure"))).alias("k"))
+    in_order = Window.partitionBy("pais", "estado").orderBy("corte")
+    known = steps.where(F.col("corte") <= last).select(
+        "pais", "estado", "corte", F.coalesce(F.lead("corte").over(in_order) - 1, last).alias("until"),
+        F.max("k").over(in_order.rowsBetween(Window.unboundedPreceding, 0)).alias("k"),
+    )
+    figures = known.select("pais", "estado", "corte", "until", "k.data", "k.figure").join(final, list(KEY))
+    monthly = figures.select("pais", "figure", "final", F.explode(F.sequence("corte", "until")).alias("corte"))
+    totals = monthly.groupBy("pais", "corte").agg(
+        F.count("*").alias("locations"), F.sum("figure").alias("total_conhecido"), F.sum("final").alias("total_final")
+    )
+    first_day = F.make_date(F.floor(F.col("corte") / 12).cast("int"), (F.col("corte") % 12 + 1).cast("int"), F.lit(1))
+    revised = F.when(F.col("total_conhecido") > 0, (F.col("total_final") - F.col("total_conhecido")) / F.col("total_conhecido"))
+    return totals.select("pais", utc_midnight(F.unix_date(first_day)).alias("corte"), "locations", "total_conhecido", "total_final", revised.alias("revisao"))
+
+
+def overwritten_figures(stored: DataFrame, loaded: DataFrame) -> DataFrame:
+    """Keys (pais, estado, data) whose summed counts differ between the stored trusted table and a new one.
+
+    ``mudanca`` is ``new`` or ``removed`` for a key of one table only, else ``revised``; NULL differs from 0.
+    Both tables are summed in one aggregate, so neither is joined.
+    """
+    names = dict(zip(COUNTS, ("confirmados", "mortes", "recuperados")))
+    sides = {"antes": stored, "depois": loaded}
+    rows = [
+        table.select(
+            "pais", blank_to_empty("estado").alias("estado"), "data", F.lit(side).alias("side"),
+            *[(F.col(m) if side == own else F.lit(None).cast("bigint")).alias(f"{n}_{own}") for m, n in names.items() for own in sides],
+        )
+        for side, table in sides.items()
+    ]
+    figures = [f"{n}_{side}" for n in names.values() for side in sides]
+    has = {side: F.bool_or(F.col("side") == side).alias(side) for side in sides}
+    summed = rows[0].unionByName(rows[1]).groupBy(*KEY).agg(*has.values(), *[F.sum(f).alias(f) for f in figures])
+    differs = reduce(lambda a, b: a | b, [~F.col(f"{n}_antes").eqNullSafe(F.col(f"{n}_depois")) for n in names.values()])
+    change = F.when(~F.col("antes"), "new").when(~F.col("depois"), "removed").when(differs, "revised")
+    return summed.withColumn("mudanca", change).where("mudanca is not null").select(*KEY, "mudanca", *figures)

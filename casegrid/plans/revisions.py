@@ -52,6 +52,21 @@ def approx_lateness_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return rv.lateness_quantiles(read_revisions(spark, data_dir))
 
 
+def stage_merge(spark: SparkSession, trusted_path: str, rev: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Stage the merged rows of all partitions that hold or will get revised days.
+
+    Returns them, and the stored rows of all other partitions.
+    """
+    days = rv.keyed_revisions(rev).select(rv.month_key(utc_year("data"), utc_month("data")).alias("m"))
+    months = [r["m"] for r in days.distinct().collect()]  # bounded by the calendar
+    table = read_back(spark, trusted_path, TRUSTED_COLUMNS)
+    partition = F.coalesce(rv.month_key("ano", "mes"), F.lit(-1))
+    holding = table.filter(rv.month_key(utc_year("data"), utc_month("data")).isin(months)).select(partition.alias("m")).distinct()
+    touched = partition.isin([*months, *(r["m"] for r in holding.collect())])
+    staged = stage_rows(rv.upsert_revisions(table.filter(touched), rev), trusted_path, TRUSTED_PARTITIONS)
+    return staged, table.filter(~touched)
+
+
 def merge_into_trusted(spark: SparkSession, trusted_path: str, rev: DataFrame) -> DataFrame:
     """Merge the newest revisions into the stored trusted table at ``trusted_path``.
 
@@ -63,17 +78,16 @@ def merge_into_trusted(spark: SparkSession, trusted_path: str, rev: DataFrame) -
     table. Returns the whole merged table.
     """
     finish_replacement(spark, trusted_path)
-    days = rv.keyed_revisions(rev).select(rv.month_key(utc_year("data"), utc_month("data")).alias("m"))
-    months = [r["m"] for r in days.distinct().collect()]  # bounded by the calendar
-    table = read_back(spark, trusted_path, TRUSTED_COLUMNS)
-    partition = F.coalesce(rv.month_key("ano", "mes"), F.lit(-1))
-    holding = table.filter(rv.month_key(utc_year("data"), utc_month("data")).isin(months)).select(partition.alias("m")).distinct()
-    stored = table.filter(partition.isin([*months, *(r["m"] for r in holding.collect())]))
-    merged = stage_rows(rv.upsert_revisions(stored, rev), trusted_path, TRUSTED_PARTITIONS)
+    merged, _ = stage_merge(spark, trusted_path, rev)
     replace_partitions(merged.filter("_changed").select(*TRUSTED_PARTITIONS).distinct(), trusted_path)
     return read_back(spark, trusted_path, TRUSTED_COLUMNS)
 
 
+def month_end_totals_as_known(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Month-end totals as known at the time, next to the same figures after all later revisions."""
+    return rv.month_end_totals_as_known(read_revisions(spark, data_dir))
+
+
 def store_trusted_copy(spark: SparkSession, data_dir: str, lake_dir: str) -> str:
     """Write the given trusted table into ``lake_dir`` as the stored, partitioned trusted table."""
     path = f"{lake_dir}/trusted"
@@ -96,7 +110,7 @@ def upsert_revisions_into_trusted(spark: SparkSession, data_dir: str, lake_dir:
 def revision_impact_on_refined(spark: SparkSession, data_dir: str) -> DataFrame:
     """Country-days whose confirmed moving average changes once revisions are merged."""
     trusted = read_trusted(spark, data_dir)
-    merged = rv.upsert_revisions(trusted, read_revisions(spark, data_dir)).drop("_changed")
+    merged = rv.upsert_revisions(trusted, read_revisions(spark, data_dir)).drop("_changed", "_before")
     m = SMOOTHED["quantidade_confirmados"]
     before = refined_rows(trusted).select(F.col("pais").alias("_pais"), F.col("data").alias("_data"), F.col(m).alias("before_confirmados"), F.lit(True).alias("_b"))
     after = refined_rows(merged).select("pais", "data", F.col(m).alias("after_confirmados"), F.lit(True).alias("_a"))
@@ -139,7 +153,7 @@ def incremental_refined_refresh(spark: SparkSession, data_dir: str, lake_dir: st
         overwrite_table(refined_rows(trusted), refined_path, REFINED_PARTITIONS)
     changed = materialize(rv.upsert_revisions(trusted, rev).filter("_changed").select("pais").distinct())
     merged = rv.upsert_revisions(*(t.join(changed, "pais", "left_semi") for t in (trusted, rev)))
-    return refresh_refined(spark, refined_path, merged.drop("_changed"), changed)
+    return refresh_refined(spark, refined_path, merged.drop("_changed", "_before"), changed)
 
 
 # Reference SQL (DuckDB dialect, over views named after the tables) stating what
@@ -253,6 +267,24 @@ FROM before_refined b FULL JOIN after_refined a USING (pais, data)
 WHERE b.media_movel_confirmados IS DISTINCT FROM a.media_movel_confirmados OR a.pais IS NULL OR b.pais IS NULL"""
 )
 
+MONTH_END_TOTALS_AS_KNOWN_SQL = """
+WITH m AS (
+    SELECT DISTINCT pais, coalesce(estado, '') AS estado, data, report_id, reported_at, quantidade_confirmados AS c
+    FROM count_revisions WHERE pais IS NOT NULL AND quantidade_confirmados IS NOT NULL
+), cuts AS (
+    SELECT unnest(generate_series(date_trunc('month', min(data)) + INTERVAL 1 MONTH,
+                                  date_trunc('month', max(data)) + INTERVAL 1 MONTH, INTERVAL 1 MONTH)) AS corte FROM m
+), known AS (
+    SELECT corte, m.* FROM cuts JOIN m ON data < corte AND reported_at < corte
+    QUALIFY row_number() OVER (PARTITION BY corte, pais, estado ORDER BY data DESC, reported_at DESC, report_id DESC) = 1
+), newest AS (
+    SELECT pais, estado, data, c AS final FROM m
+    QUALIFY row_number() OVER (PARTITION BY pais, estado, data ORDER BY reported_at DESC, report_id DESC) = 1
+)
+SELECT pais, corte, count(*) AS locations, CAST(sum(c) AS BIGINT) AS total_conhecido, CAST(sum(final) AS BIGINT) AS total_final,
+       CASE WHEN sum(c) > 0 THEN (sum(final) - sum(c)) / sum(c) END AS revisao
+FROM known JOIN newest USING (pais, estado, data) GROUP BY pais, corte"""
+
 STREAM_COUNTRY_DAILY_TOTALS_SQL = (
     "WITH"
     + KEYED_REVISIONS_CTE

@@ -14,11 +14,16 @@ complete by then, and :func:`finish_replacement` carries on from it.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+
+#: Folder value of a partition column that is NULL.
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 def compact_partition_files(df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
@@ -95,11 +100,46 @@ def finish_replacement(spark: SparkSession, path: str) -> None:
     filled.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*keys).parquet(path)
     held = set(rows.select(*keys).distinct().collect())
     for gone in set(chosen) - held:
-        folder = "/".join(f"{k}={gone[k]}" for k in keys)
+        folder = "/".join(f"{k}={NULL_PARTITION if gone[k] is None else gone[k]}" for k in keys)
         rows.drop(*keys).limit(0).write.mode("overwrite").parquet(f"{path}/{folder}")
     spark.createDataFrame([], due.schema).coalesce(1).write.mode("overwrite").parquet(due_path)
 
 
+def replace_together(partitions: Mapping[str, DataFrame], folder: str) -> None:
+    """Replace partitions of several tables in ``folder`` as one step, table by table in the given order.
+
+    ``partitions`` lists for each table the partitions to replace, by integer columns; their rows must be
+    staged. Nothing is replaced before the whole list is stored. From then on, :func:`finish_together`
+    carries out what a stop left undone.
+    """
+    listed = [
+        due.select(
+            F.lit(step).alias("step"), F.lit(table).alias("table"),
+            F.array(*(F.struct(F.lit(c).alias("name"), F.col(c).cast("int").alias("value")) for c in due.columns)).alias("keys"),
+        )
+        for step, (table, due) in enumerate(partitions.items())
+    ]
+    every = reduce(DataFrame.unionByName, listed)
+    every.coalesce(1).write.mode("overwrite").parquet(f"{folder}/_due")
+    finish_together(every.sparkSession, folder)
+
+
+def finish_together(spark: SparkSession, folder: str) -> None:
+    """Carry out the replacements that are due for the tables in ``folder``, if any; repeating them changes nothing."""
+    path = f"{folder}/_due"
+    if not table_exists(spark, path):
+        return
+    listed = spark.read.parquet(path)
+    due: dict[tuple[int, str], list] = {}
+    for row in listed.collect():  # one row per partition
+        due.setdefault((row["step"], row["table"]), []).append(row["keys"])
+    for (_, table), keys in sorted(due.items()):
+        schema = ", ".join(f"{k['name']} int" for k in keys[0])
+        replace_partitions(spark.createDataFrame([tuple(k["value"] for k in one) for one in keys], schema), f"{folder}/{table}")
+    if due:
+        spark.createDataFrame([], listed.schema).coalesce(1).write.mode("overwrite").parquet(path)
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Cut the lineage of ``df`` with a reliable checkpoint in the shared checkpoint folder.
 
