@@ -7,6 +7,7 @@ calendar day, so their length is bounded by the calendar however many locations
 from __future__ import annotations
 
 import math
+from collections.abc import Mapping
 
 import numpy as np
 import pandas as pd
@@ -14,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from casegrid.functions.calendar import epoch_day, utc_midnight
+from casegrid.functions.scalar import guarded_ratio
 from casegrid.operators.graph import components
 from casegrid.operators.location import location_new_cases
 from casegrid.operators.series import LOCATION
@@ -24,16 +26,18 @@ EARTH_KM = 6371.0
 BLOCK = 2000
 
 
-def country_calendar_cases(trusted: DataFrame) -> DataFrame:
+def country_calendar_cases(trusted: DataFrame, increments: Mapping[str, str] = {"novos_confirmados": "casos"}) -> DataFrame:
     """``pais, day, casos`` for every calendar day from a country's first to its last present one.
 
     ``casos`` sums the increments of the country's locations; it may be negative, and is 0 without any.
+    ``increments`` names the summed columns, here and in the result.
     """
-    daily = location_new_cases(trusted).groupBy("pais", epoch_day("data").alias("first")).agg(F.coalesce(F.sum("novos_confirmados"), F.lit(0)).alias("new"))
+    sums = [F.coalesce(F.sum(c), F.lit(0)).alias(name) for c, name in increments.items()]
+    daily = location_new_cases(trusted).groupBy("pais", epoch_day("data").alias("first")).agg(*sums)
     following = F.lead("first").over(Window.partitionBy("pais").orderBy("first"))
     days = F.sequence("first", F.coalesce(F.col("following") - 1, F.col("first")))
-    spread = daily.withColumn("following", following).select("pais", "first", "new", F.explode(days).alias("day"))
-    return spread.select("pais", "day", F.when(F.col("day") == F.col("first"), F.col("new")).otherwise(0).alias("casos"))
+    spread = daily.withColumn("following", following).select("pais", "first", *increments.values(), F.explode(days).alias("day"))
+    return spread.select("pais", "day", *(F.when(F.col("day") == F.col("first"), F.col(c)).otherwise(0).alias(c) for c in increments.values()))
 
 
 def infection_weights(mean: float, deviation: float, days: int) -> list[float]:
@@ -66,6 +70,46 @@ def effective_reproduction_number(trusted: DataFrame, mean: float = 4.7, deviati
     )
 
 
+def death_delay(cases: np.ndarray, deaths: np.ndarray, longest: int = 42, least: int = 28) -> int | None:
+    """By how many days weekly deaths follow weekly cases: the delay with the highest rank correlation.
+
+    Both series hold one value a day. Of correlations equal to nine digits the shortest delay counts; None
+    if no delay leaves ``least`` days with both sums, or if a series never changes.
+    """
+    weekly = [pd.Series(v).rolling(7).sum().to_numpy()[6:] for v in (cases, deaths)]
+    best, found = -math.inf, None
+    for delay in range(min(longest, len(weekly[0]) - least) + 1):
+        early, late = (pd.Series(v).rank().to_numpy() for v in (weekly[0][: len(weekly[0]) - delay], weekly[1][delay:]))
+        if np.ptp(early) and np.ptp(late):
+            correlation = round(float(np.corrcoef(early, late)[0, 1]), 9)
+            if correlation > best:
+                best, found = correlation, delay
+    return found
+
+
+def deaths_after_cases(trusted: DataFrame) -> DataFrame:
+    """Per country and month, deaths over the cases that they follow, at the country's own delay in days.
+
+    ``casos`` counts the cases of ``atraso_dias`` earlier, none before the country's first day. It is NULL, as
+    is ``letalidade``, if the country's series show no delay. A country's series has one row a day, so one
+    task can hold it.
+    """
+    series = country_calendar_cases(trusted, {"novos_confirmados": "casos", "novos_mortes": "mortes"})
+
+    def delayed(country: pd.DataFrame) -> pd.DataFrame:
+        days = country.sort_values("day")
+        delay = death_delay(days["casos"].to_numpy(), days["mortes"].to_numpy())
+        earlier = days["casos"].astype("Int64")
+        earlier = earlier * pd.NA if delay is None else earlier.shift(delay, fill_value=0)
+        return days.assign(casos=earlier, atraso_dias=pd.array([delay] * len(days), "Int32"))
+
+    daily = series.groupBy("pais").applyInPandas(delayed, "pais string, day int, casos long, mortes long, atraso_dias int")
+    date = F.date_from_unix_date("day")
+    monthly = daily.groupBy("pais", F.year(date).alias("ano"), F.month(date).alias("mes"), "atraso_dias").agg(F.sum("mortes").alias("mortes"), F.sum("casos").alias("casos"))
+    ratio = F.when(F.col("casos") > 0, guarded_ratio("mortes", "casos"))
+    return monthly.select("pais", "ano", "mes", "atraso_dias", "mortes", "casos", ratio.alias("letalidade"))
+
+
 def epidemic_waves(trusted: DataFrame) -> DataFrame:
     """Each country's weeks split into waves, one for every peak of weekly new cases.
 

@@ -21,3 +21,8 @@ def epidemic_waves(spark: SparkSession, data_dir: str) -> DataFrame:
 def outbreak_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Neighbouring locations whose cases rise, grouped across borders."""
     return epidemics.outbreak_clusters(read_trusted(spark, data_dir))
+
+
+def deaths_after_cases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many days deaths follow cases in each country, and each month's deaths over those cases."""
+    return epidemics.deaths_after_cases(read_trusted(spark, data_dir))

@@ -19,6 +19,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -90,15 +91,34 @@ def _persisted(batch: DataFrame) -> Iterator[DataFrame]:
         batch.unpersist()
 
 
-def run_until_caught_up(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str) -> None:
-    """Run ``handler`` on each micro-batch of ``stream`` until all available input is processed."""
+def run_until_caught_up(
+    stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str, batches: int | None = None
+) -> None:
+    """Run ``handler`` on each micro-batch of ``stream`` until all available input is processed.
+
+    With ``batches``, the run stops when that many are done and more is waiting; the next run goes on there.
+    """
+    done = 0
+
+    def counted(batch: DataFrame, batch_id: int) -> None:
+        nonlocal done
+        if done == batches:
+            done += 1
+            raise InterruptedError(f"stopped before batch {batch_id}, as asked")
+        handler(batch, batch_id)
+        done += 1
+
     query = (
-        stream.writeStream.foreachBatch(handler)
+        stream.writeStream.foreachBatch(counted)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
     )
-    query.awaitTermination()
+    try:
+        query.awaitTermination()
+    except StreamingQueryException:
+        if batches is None or done <= batches:
+            raise
 
 
 def upsert_latest_batch(batch: DataFrame, latest_path: str, totals_path: str | None = None) -> None:
@@ -130,8 +150,12 @@ def stream_latest_revisions(
     sink_dir: str,
     with_totals: bool = False,
     files_per_batch: int | None = None,
+    batches: int | None = None,
 ) -> None:
-    """Run the feed into ``<sink_dir>/latest`` (and ``<sink_dir>/country_daily``) until caught up."""
+    """Run the feed into ``<sink_dir>/latest`` (and ``<sink_dir>/country_daily``) until caught up.
+
+    ``batches`` ends the run earlier; the next one goes on from there.
+    """
     latest_path = f"{sink_dir}/latest"
     totals_path = f"{sink_dir}/country_daily" if with_totals else None
 
@@ -139,14 +163,19 @@ def stream_latest_revisions(
         with _persisted(batch) as rows:
             upsert_latest_batch(rows, latest_path, totals_path)
 
-    run_until_caught_up(feed_stream(spark, feed_path, files_per_batch), handler, f"{sink_dir}/_checkpoint")
+    run_until_caught_up(feed_stream(spark, feed_path, files_per_batch), handler, f"{sink_dir}/_checkpoint", batches)
+
+
+def read_latest(spark: SparkSession, sink_dir: str) -> DataFrame:
+    """The newest revision of each key that the stream has stored so far."""
+    return _read_sink(spark, f"{sink_dir}/latest", LATEST_COLUMNS)
 
 
 def stream_revisions_upsert(spark: SparkSession, data_dir: str, sink_dir: str | None = None) -> DataFrame:
     """Stream the revision feed into a table of the newest revision per key and return it."""
     sink_dir = sink_dir or new_run_dir(spark, "revision-stream")
     stream_latest_revisions(spark, f"{data_dir.rstrip('/')}/count_revisions.parquet", sink_dir)
-    return _read_sink(spark, f"{sink_dir}/latest", LATEST_COLUMNS)
+    return read_latest(spark, sink_dir)
 
 
 def stream_country_daily_totals(spark: SparkSession, data_dir: str, sink_dir: str | None = None) -> DataFrame:

@@ -104,3 +104,52 @@ def test_empty_table(spark):
     table = spark.createDataFrame([], SCHEMA)
     for job in (epidemics.effective_reproduction_number, epidemics.epidemic_waves, epidemics.outbreak_clusters):
         assert job(table).count() == 0
+
+
+def plain_delay(cases, deaths):
+    def ranks(v):
+        return [(sum(x < y for x in v) + sum(x <= y for x in v) + 1) / 2 for y in v]
+
+    def correlation(a, b):
+        mean = (len(a) + 1) / 2
+        over = sum((x - mean) * (y - mean) for x, y in zip(a, b))
+        under = math.sqrt(sum((x - mean) ** 2 for x in a) * sum((y - mean) ** 2 for y in b))
+        return round(over / under, 9) if under else None
+
+    weekly = lambda v, t: sum(v[t - 6 : t + 1])
+    found = {}
+    for d in range(43):
+        days = [t for t in range(6 + d, len(cases))]
+        if len(days) >= 28:
+            c = correlation(ranks([weekly(cases, t - d) for t in days]), ranks([weekly(deaths, t) for t in days]))
+            if c is not None:
+                found[d] = c
+    return min(found, key=lambda d: (-found[d], d), default=None)
+
+
+def test_deaths_after_cases(spark):
+    rng = random.Random(3)
+    cases = [rng.randrange(100, 1000) for _ in range(80)]
+    series = {
+        "late": (cases, [0] * 9 + [c // 50 for c in cases[:-9]]),
+        "random": (cases, [rng.randrange(-2, 5) for _ in cases]),
+        "short": (cases[:33], cases[:33]),
+        "without": (cases, [0] * 80),
+    }
+    rows = []
+    for pais, (new, dead) in series.items():
+        for i in range(len(new)):
+            day = MONDAY + dt.timedelta(days=i)
+            rows.append((pais, None, 1.0, 1.0, day, sum(new[: i + 1]), sum(dead[: i + 1]), None, day.year, day.month))
+    got = {(r.pais, r.mes): r for r in epidemics.deaths_after_cases(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert got["late", 3].atraso_dias == 9
+    for pais, (new, dead) in series.items():
+        # A location's first day has no increment.
+        new, dead = [0, *new[1:]], [0, *dead[1:]]
+        delay = plain_delay(new, dead)
+        for month in {m for p, m in got if p == pais}:
+            days = [i for i in range(len(new)) if (MONDAY + dt.timedelta(days=i)).month == month]
+            late, deaths = None if delay is None else sum(new[i - delay] for i in days if i >= delay), sum(dead[i] for i in days)
+            assert tuple(got[pais, month])[3:6] == (delay, deaths, late)
+            assert got[pais, month].letalidade == (deaths / late if late else None)
+    assert got["short", 3].atraso_dias is None and got["without", 4].letalidade is None

@@ -8,6 +8,7 @@ import tempfile
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from casegrid.operators.revisions import latest_revisions
@@ -55,6 +56,33 @@ def test_latest_sink_survives_restart_and_ignores_order(spark, reverse):
     assert rows_of_spark(totals) == rows_of_spark(want_totals)
 
 
+def test_a_stopped_run_goes_on_where_it_stopped(spark, monkeypatch):
+    path = data_dirs()[-1]
+    files = _feed_files(path, 4, reverse=False)
+    feed, sink = os.path.dirname(files[0]), tempfile.mkdtemp(prefix="sink-")
+    S.stream_latest_revisions(spark, feed, sink, files_per_batch=1, batches=1)
+    assert rows_of_spark(S.read_latest(spark, sink)) == rows_of_spark(latest_revisions(spark.read.parquet(files[0])))
+
+    def stop(partitions, table):
+        partitions.coalesce(1).write.mode("overwrite").parquet(f"{table}/_staged/partitions")
+        raise InterruptedError
+
+    # The second run stops halfway through its first batch: rows are staged, some old ones already gone.
+    with monkeypatch.context() as patched:
+        patched.setattr(S, "replace_partitions", stop)
+        with pytest.raises(StreamingQueryException):
+            S.stream_latest_revisions(spark, feed, sink, files_per_batch=1)
+    year = sorted(f for f in os.listdir(f"{sink}/latest") if f.startswith("ano="))[-1]
+    shutil.rmtree(f"{sink}/latest/{year}")
+    taken = []
+    merge = S.upsert_latest_batch
+    monkeypatch.setattr(S, "upsert_latest_batch", lambda rows, *paths: (taken.append(rows.count()), merge(rows, *paths)))
+    S.stream_latest_revisions(spark, feed, sink, files_per_batch=1)
+    assert len(taken) == 3
+    want = latest_revisions(spark.read.parquet(os.path.join(path, "count_revisions.parquet")))
+    assert rows_of_spark(S.read_latest(spark, sink)) == rows_of_spark(want)
+
+
 def test_on_time_messages_reach_the_revision_sink(spark):
     path, sink = data_dirs()[-1], tempfile.mkdtemp(prefix="split-")
     S.late_revision_split(spark, path, 7.0, sink)
