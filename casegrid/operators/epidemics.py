@@ -151,7 +151,7 @@ def rising_locations(trusted: DataFrame) -> DataFrame:
     return placed.groupBy(*LOCATION).agg(*weeks).where("casos > before").drop("before")
 
 
-def _on_globe() -> list[Column]:
+def on_globe() -> list[Column]:
     """Cartesian coordinates of a place in km, which know neither poles nor a 180th meridian."""
     lat, lon = F.radians("latitude"), F.radians("longitude")
     return [(EARTH_KM * c).alias(n) for c, n in ((F.cos(lat) * F.cos(lon), "x"), (F.cos(lat) * F.sin(lon), "y"), (F.sin(lat), "z"))]
@@ -166,7 +166,7 @@ def outbreak_clusters(trusted: DataFrame, km: float = 300) -> DataFrame:
     reach = 2 * EARTH_KM * math.sin(min(km / (2 * EARTH_KM), math.pi / 2))
     side = reach / math.sqrt(3)
     cube = F.xxhash64(*(F.floor(F.col(c) / side) for c in "xyz"))
-    places = rising_locations(trusted).select("*", *_on_globe())
+    places = rising_locations(trusted).select("*", *on_globe())
     places = stored(places.withColumns({"cube": cube, **{f"c{c}": F.floor(F.col(c) / side) for c in "xyz"}}), "rising-locations")
 
     cubes = places.groupBy("cube", "cx", "cy", "cz").agg((F.floor(F.count("*") / BLOCK) + 1).cast("int").alias("parts"))

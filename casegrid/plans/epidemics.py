@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from casegrid.operators import epidemics
+from casegrid.operators import epidemics, spread
 from casegrid.sources.tables import read_trusted
 
 
@@ -26,3 +26,8 @@ def outbreak_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 def deaths_after_cases(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many days deaths follow cases in each country, and each month's deaths over those cases."""
     return epidemics.deaths_after_cases(read_trusted(spark, data_dir))
+
+
+def spread_paths(spark: SparkSession, data_dir: str) -> DataFrame:
+    """From where the epidemic probably reached each location, and how many it reached from there."""
+    return spread.spread_paths(read_trusted(spark, data_dir))
