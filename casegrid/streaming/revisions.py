@@ -97,6 +97,7 @@ def run_until_caught_up(
     """Run ``handler`` on each micro-batch of ``stream`` until all available input is processed.
 
     With ``batches``, the run stops when that many are done and more is waiting; the next run goes on there.
+    Spark logs such a stop as a failed batch.
     """
     done = 0
 
