@@ -1,6 +1,6 @@
 """Command line: run the daily load, or one job, with the session spark-submit provides.
 
-    spark-submit casegrid/__main__.py daily --source /data/raw --lake /data/lake [--threshold 250] [--format csv]
+    spark-submit casegrid/__main__.py daily --source /data/raw --lake /data/lake [--threshold 250] [--format csv] [--audit Brazil:quantidade_mortes]
     spark-submit casegrid/__main__.py job country_daily_totals --source /data/export --out /data/reports/daily
     python -m casegrid daily ...   (local session)
 """
@@ -13,7 +13,8 @@ import logging
 
 from pyspark.sql import SparkSession
 
-from casegrid.plans import analysis, checks, epidemics, lake, published, revisions
+from casegrid.operators.series import COUNTS
+from casegrid.plans import analysis, checks, epidemics, lake, published, revisions, updates
 
 
 def _is_job(fn) -> bool:
@@ -26,7 +27,7 @@ def _is_job(fn) -> bool:
 
 
 def _jobs() -> dict:
-    modules = (lake, published, analysis, epidemics, checks, revisions)
+    modules = (lake, published, analysis, epidemics, checks, revisions, updates)
     return {
         name: fn
         for m in modules
@@ -35,6 +36,13 @@ def _jobs() -> dict:
     }
 
 
+def _audit_pair(text: str) -> tuple[str, str]:
+    country, _, measure = text.rpartition(":")
+    if measure not in COUNTS:
+        raise argparse.ArgumentTypeError(f"{text!r} does not end in one of {', '.join(COUNTS)}")
+    return country, measure
+
+
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="casegrid")
     sub = parser.add_subparsers(dest="command", required=True)
@@ -43,6 +51,9 @@ def main(argv: list[str] | None = None) -> None:
     daily.add_argument("--lake", required=True, help="folder the lake tables are written to")
     daily.add_argument("--threshold", type=int, default=lake.DEFAULT_GATE_THRESHOLD)
     daily.add_argument("--format", choices=("parquet", "csv"), default="parquet")
+    daily.add_argument(
+        "--audit", action="append", type=_audit_pair, metavar="COUNTRY:COLUMN", help="monthly totals to audit; may be repeated"
+    )
     job = sub.add_parser("job", help="run one job and write its result as Parquet")
     job.add_argument("name")
     job.add_argument("--source", required=True, help="folder holding the job's input tables")
@@ -52,7 +63,7 @@ def main(argv: list[str] | None = None) -> None:
     logging.basicConfig(level=logging.INFO, format="%(asctime)s %(name)s %(message)s")
     spark = SparkSession.builder.appName(f"casegrid-{args.command}").getOrCreate()
     if args.command == "daily":
-        written = lake.run_daily(spark, args.source, args.lake, args.threshold, fmt=args.format)
+        written = lake.run_daily(spark, args.source, args.lake, args.threshold, args.audit or lake.DEFAULT_AUDIT_PAIRS, args.format)
         for row in written.collect():
             logging.info("wrote %s: %d rows", row["table_name"], row["row_count"])
         return

@@ -29,6 +29,14 @@ def stack_measures(df: DataFrame, keep: Sequence[str], measures: Sequence[str] =
     return df.select(*keep, F.inline(cells))
 
 
+def summed_measures(df: DataFrame, keys: Sequence[str], measures: Sequence[str] = COUNTS) -> DataFrame:
+    """One row per group and measure: the ``keys``, ``measure`` and ``value``, its sum (NULL if all are NULL).
+
+    The columns are summed before they are stacked, so each input row is handled once.
+    """
+    return stack_measures(df.groupBy(*keys).agg(*[F.sum(m).alias(m) for m in measures]), keys, measures)
+
+
 def monthly_audit(trusted: DataFrame, pairs: Sequence[tuple[str, str]] | None = None) -> DataFrame:
     """Monthly totals of chosen (country, measure) pairs; every pair of every country when None.
 
@@ -46,14 +54,14 @@ def monthly_audit(trusted: DataFrame, pairs: Sequence[tuple[str, str]] | None =
             )
         source = trusted.filter(F.col("pais").isin(sorted({c for c, _ in pairs})))
     measures = COUNTS if pairs is None else [m for m in COUNTS if any(pm == m for _, pm in pairs)]
-    stacked = stack_measures(source, ["pais", "ano", "mes"], measures)
+    totals = summed_measures(source, ["pais", "ano", "mes"], measures)
     if pairs is not None:
         wanted: Column = reduce(
             lambda a, b: a | b,
             [(F.col("pais") == c) & (F.col("measure") == m) for c, m in pairs],
         )
-        stacked = stacked.filter(wanted)
-    return stacked.groupBy("pais", "measure", "ano", "mes").agg(F.sum("value").alias("total"))
+        totals = totals.filter(wanted)
+    return totals.select("pais", "measure", "ano", "mes", F.col("value").alias("total"))
 
 
 def refined_top_rows(refined: DataFrame, k: int = 20) -> DataFrame:
@@ -136,11 +144,10 @@ def reconcile_monthly_totals(sources: dict[str, DataFrame], trusted: DataFrame)
     """
     src = reduce(DataFrame.unionByName, [source_monthly_totals(df, m) for m, df in sources.items()])
     src = src.withColumn("_s", F.lit(True))
-    stacked = stack_measures(trusted, ["pais", "ano", "mes"], list(MEASURES.values()))
     names = F.create_map(*[x for m, c in MEASURES.items() for x in (F.lit(c), F.lit(m))])
     tgt = (
-        stacked.groupBy("pais", "ano", "mes", "measure")
-        .agg(F.sum("value").alias("trusted_total"))
+        summed_measures(trusted, ["pais", "ano", "mes"], list(MEASURES.values()))
+        .withColumnRenamed("value", "trusted_total")
         .withColumn("measure", names[F.col("measure")])
         .withColumn("_t", F.lit(True))
     )
@@ -167,9 +174,9 @@ def unpivot_checksum(sources: dict[str, DataFrame], trusted: DataFrame) -> DataF
     """Per measure: cell count, sum of the wide cells, sum of their long form and sum of
     the trusted column (NULL as 0 everywhere), and whether the first two agree.
 
-    The wide and long sums come from one scan per table: each row's cells are
-    summed in the row and carried on its first long row, so one aggregate
-    over the long form yields the cell count, the long sum and the wide sum.
+    The long form is that of the trusted build. The wide and long sums come from
+    one scan per table: each row's cells are summed in the row and counted on its
+    first day, so one aggregate over the long form yields the cell count and both sums.
     """
     zero = F.lit(0).cast("bigint")
     rows = []
@@ -180,20 +187,19 @@ def unpivot_checksum(sources: dict[str, DataFrame], trusted: DataFrame) -> DataF
             F.expr(cells).alias("vals"),
             F.expr(f"aggregate({cells}, 0L, (acc, x) -> acc + coalesce(x, 0L))").alias("_row_sum"),
         )
-        melted = packed.select("_row_sum", F.posexplode("vals").alias("_pos", "value"))
+        melted = melt_packed(packed, days, ["_row_sum"])
+        first_day = epoch_day("data") == F.lit(days[0].number if days else None)
         rows.append(
             melted.agg(
                 F.count(F.lit(1)).alias("cells"),
-                F.coalesce(F.sum(F.when(F.col("_pos") == 0, F.col("_row_sum"))), zero).alias("raw_sum"),
+                F.coalesce(F.sum(F.when(first_day, F.col("_row_sum"))), zero).alias("raw_sum"),
                 F.coalesce(F.sum(F.coalesce("value", zero)), zero).alias("melted_sum"),
             ).withColumn("measure", F.lit(measure))
         )
     wide_side = reduce(DataFrame.unionByName, rows)
-    stacked = stack_measures(trusted, [], list(MEASURES.values()))
     names = F.create_map(*[x for m, c in MEASURES.items() for x in (F.lit(c), F.lit(m))])
-    tgt = stacked.groupBy(names[F.col("measure")].alias("measure")).agg(
-        F.coalesce(F.sum(F.coalesce("value", zero)), zero).alias("trusted_sum")
-    )
+    sums = summed_measures(trusted, [], list(MEASURES.values()))
+    tgt = sums.select(names[F.col("measure")].alias("measure"), F.col("value").alias("trusted_sum"))
     out = wide_side.join(tgt, "measure", "left").withColumn(
         "trusted_sum", F.coalesce("trusted_sum", zero)
     )

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from casegrid.functions.sqltext import quote
@@ -62,8 +63,20 @@ def read_wide(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_trusted(spark: SparkSession, data_dir: str, name: str = "trusted_daily") -> DataFrame:
-    """Read the long trusted table (one row per location and day)."""
-    return read_table(spark, data_dir, name)
+    """Read the long trusted table (one row per location and day).
+
+    A folder without ``<name>.parquet`` is read as a lake, whose daily run stores the table in ``trusted``.
+    """
+    try:
+        return read_table(spark, data_dir, name)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        missing = error
+    try:
+        return spark.read.parquet(f"{data_dir.rstrip('/')}/trusted")
+    except AnalysisException:
+        raise missing from None
 
 
 def read_revisions(spark: SparkSession, data_dir: str, name: str = "count_revisions") -> DataFrame:

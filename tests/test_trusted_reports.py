@@ -3,8 +3,12 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
+from casegrid.operators import quality
+from casegrid.operators.align import align_anchored
 from casegrid.plans import analysis as A
+from casegrid.plans.lake import read_sources
 from conftest import assert_same, data_dirs, duck
 
 CASES = {
@@ -47,3 +51,13 @@ CASES = {
 def test_report_matches_reference_sql(spark, name, path):
     job, sql = CASES[name]
     assert_same(job(spark, path), duck(path), sql)
+
+
+def test_checksum_notices_a_damaged_unpivot(spark, monkeypatch):
+    sources = dict(zip(("confirmed", "deaths", "recovered"), read_sources(spark, data_dirs()[0])))
+    trusted = align_anchored(*sources.values())
+    assert {r.melt_matches for r in quality.unpivot_checksum(sources, trusted).collect()} == {True}
+    melt = quality.melt_packed
+    # Made up for the test: an unpivot that loses the last day.
+    monkeypatch.setattr(quality, "melt_packed", lambda packed, days, keep: melt(packed.withColumn("vals", F.expr("slice(vals, 1, size(vals) - 1)")), days[:-1], keep))
+    assert {r.melt_matches for r in quality.unpivot_checksum(sources, trusted).collect()} == {False}
