@@ -1,25 +1,12 @@
-"""Small relational helpers the jobs share: renaming projections, key filling, blank
-filters, entity slices, dynamic unpivots, sorted previews and top-k."""
+"""Small relational helpers the jobs share: blank filters, previews and top-k."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from casegrid.functions.scalar import blank_to_empty
-
-
-def project_rename(df: DataFrame, mapping: Mapping[str, str]) -> DataFrame:
-    """Select the columns of ``mapping`` in its order, renamed to its values."""
-    return df.select(*[F.col(f"`{src}`").alias(dst) for src, dst in mapping.items()])
-
-
-def fill_null_keys(df: DataFrame, cols: Sequence[str], fill: str = "") -> DataFrame:
-    """Read NULL in the given string key columns as ``fill`` so that they can join."""
-    return df.withColumns({c: F.coalesce(F.col(c), F.lit(fill)) if fill else blank_to_empty(c) for c in cols})
-
 
 def filter_nonblank(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Keep rows whose listed columns are neither NULL nor '' (no trimming)."""
@@ -30,31 +17,6 @@ def filter_nonblank(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     return df if cond is None else df.filter(cond)
 
 
-def slice_entity(df: DataFrame, col: str, value: str) -> DataFrame:
-    """Rows of one entity by exact, case-sensitive equality, without the entity column."""
-    return df.filter(F.col(col) == F.lit(value)).drop(col)
-
-
-def filter_entities(df: DataFrame, col: str, values: Sequence[str]) -> DataFrame:
-    """Rows whose entity is in ``values``."""
-    return df.filter(F.col(col).isin(list(values)))
-
-
-def unpivot_dynamic(df: DataFrame, id_cols: Sequence[str], name: str, value: str) -> DataFrame:
-    """One (name, value) row per cell of every column other than ``id_cols``; NULL cells kept.
-
-    The value columns are found from the schema, so a table that gains a
-    column a day needs no change here.
-    """
-    values = [c for c in df.columns if c not in id_cols]
-    return df.unpivot(list(id_cols), values, name, value)
-
-
-def sort_multi_key(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """Sort ascending on several keys, NULLs first (for presentation only)."""
-    return df.orderBy(*[F.col(c).asc_nulls_first() for c in cols])
-
-
 def preview(df: DataFrame, order_by: Sequence[str] = (), n: int = 20) -> DataFrame:
     """The first ``n`` rows in the given order (a bounded top-k, not a full sort)."""
     ordered = df.orderBy(*order_by) if order_by else df

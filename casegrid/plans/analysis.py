@@ -15,7 +15,7 @@ from casegrid.operators.series import country_new_cases, refined_rows
 from casegrid.plans.lake import report_trusted
 from casegrid.sources.sinks import overwrite_table
 from casegrid.sources.tables import read_trusted
-from casegrid.sources.workspace import new_run_dir
+from casegrid.sources.workspace import new_run_dir, stored
 
 log = logging.getLogger(__name__)
 
@@ -220,7 +220,7 @@ def trusted_audit(
 
 def refined_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 highest refined rows for each moving average; logs the refined schema."""
-    refined = refined_rows(read_trusted(spark, data_dir))
+    refined = stored(refined_rows(read_trusted(spark, data_dir)), "refined")  # read once for each measure
     log.info("refined schema: %s", refined.schema.simpleString())
     return refined_top_rows(refined)
 

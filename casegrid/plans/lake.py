@@ -167,7 +167,9 @@ def build_weekly_growth(spark: SparkSession, data_dir: str, lake_dir: str | None
 
 
 def log_frame(title: str, df: DataFrame, n: int = 20) -> None:
-    """Log up to ``n`` rows of ``df`` (a bounded fetch) under ``title``."""
+    """Log up to ``n`` rows of ``df`` (a bounded fetch) under ``title``; nothing is read if logging is off."""
+    if not log.isEnabledFor(logging.INFO):
+        return
     rows = df.take(n)
     log.info("%s\n%s", title, "\n".join(str(r) for r in rows))
 

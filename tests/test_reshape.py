@@ -76,15 +76,10 @@ def test_long_alignment_path_matches_the_wide_path(spark):
     assert long_path.filter(on_day).count() > 0
 
 
-def test_generic_unpivot_and_relational_helpers(spark):
+def test_relational_helpers(spark):
     from casegrid.operators import relational as rel
 
-    df = spark.createDataFrame([("A", None, 1, None), ("B", "x", 2, 3)], "k string, p string, a bigint, b bigint")
-    long = rel.unpivot_dynamic(df, ["k", "p"], "name", "v")
-    assert long.count() == 4 and long.filter("v IS NULL").count() == 1
-    assert rel.fill_null_keys(df, ["p"]).filter("p = ''").count() == 1
-    assert rel.filter_nonblank(rel.fill_null_keys(df, ["p"]), ["p"]).count() == 1
-    assert rel.slice_entity(df, "k", "B").columns == ["p", "a", "b"]
+    df = spark.createDataFrame([("A", None, 1, None), ("C", "", 1, None), ("B", "x", 2, 3)], "k string, p string, a bigint, b bigint")
+    assert [r["k"] for r in rel.filter_nonblank(df, ["p"]).collect()] == ["B"]
     assert [r["k"] for r in rel.top_k(df, "b", 5).collect()] == ["B"]
-    assert rel.project_rename(df, {"a": "x", "k": "y"}).columns == ["x", "y"]
-    assert [r["k"] for r in rel.preview(rel.sort_multi_key(df, ["p"]), n=1).collect()] == ["A"]
+    assert [r["k"] for r in rel.preview(df, ["p"], n=1).collect()] == ["A"]

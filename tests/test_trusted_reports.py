@@ -61,3 +61,8 @@ def test_checksum_notices_a_damaged_unpivot(spark, monkeypatch):
     # Made up for the test: an unpivot that loses the last day.
     monkeypatch.setattr(quality, "melt_packed", lambda packed, days, keep: melt(packed.withColumn("vals", F.expr("slice(vals, 1, size(vals) - 1)")), days[:-1], keep))
     assert {r.melt_matches for r in quality.unpivot_checksum(sources, trusted).collect()} == {False}
+
+
+def test_refined_is_built_once_for_its_audit(spark):
+    files = A.refined_audit(spark, data_dirs()[0]).inputFiles()
+    assert files and not any("trusted_daily" in f for f in files)
