@@ -25,25 +25,39 @@ KINDS = ("assign", "access", "hex", "random")
 
 _CANDIDATE = re.compile(r"[A-Za-z0-9+/_-]{20,}={0,2}")
 #: Characters in a window, and the bits a character from which a window of each class counts as random.
+#: Joined words stay below the limits for letters: 99 of 100 runs of four English words have fewer bits.
 WINDOW = 20
-LEAST_BITS = {"hex": 3.0, "mixed": 3.7}
+LEAST_BITS = {"hex": 3.0, "mixed": 3.7, "one case": 3.7, "both cases": 3.9}
 #: Public identifiers that look random: UUIDs, and paths or names of words joined by separators.
 ALLOWED = re.compile(r"[0-9A-Fa-f]{8}(?:-[0-9A-Fa-f]{4}){3}-[0-9A-Fa-f]{12}|(?:[A-Za-z]+[/_-])+[A-Za-z]+|(?:[0-9]+[/_-])+[0-9]+")
+#: The entropy of a window is ``log2(WINDOW)`` less its characters' summed cost over ``WINDOW``.
 _COST = [0.0] + [n * math.log2(n) for n in range(1, WINDOW + 1)]
+_COST_LIMITS = {kind: WINDOW * (math.log2(WINDOW) - bits) + 1e-9 for kind, bits in LEAST_BITS.items()}
+_MOST_COST = max(_COST_LIMITS.values())
 
 
-def character_class(candidate: str) -> str | None:
-    """``hex``, ``mixed`` letters and digits, or none: words and numbers alone are no secrets."""
-    if not any(c.isdigit() for c in candidate) or not any(c.isalpha() for c in candidate):
+_GROUPS = {c: group for group, chars in enumerate(("0123456789", "abcdef", "ghijklmnopqrstuvwxyz", "ABCDEF", "GHIJKLMNOPQRSTUVWXYZ", "+/_-=")) for c in chars}
+
+
+def window_class(groups: list[int]) -> str | None:
+    """Class of a window, by its number of digits, a-f, g-z, A-F, G-Z and other characters.
+
+    Numbers alone have none, nor have letters with separators but no digits: those are names and paths.
+    """
+    digits, low_hex, low, high_hex, high, other = groups
+    if digits and digits + other < WINDOW:
+        return "hex" if WINDOW - digits in (low_hex, high_hex) else "mixed"
+    if digits or other:
         return None
-    return "hex" if re.fullmatch(r"[0-9a-f]+|[0-9A-F]+", candidate) else "mixed"
+    return "both cases" if low_hex + low and high_hex + high else "one case"
 
 
-def random_stretches(candidate: str, least_bits: float) -> Iterator[tuple[int, int]]:
-    """Start and end of each stretch covered by windows whose Shannon entropy reaches the threshold."""
-    counts = Counter(candidate[:WINDOW])
+def random_stretches(candidate: str) -> Iterator[tuple[int, int]]:
+    """Start and end of each stretch covered by windows whose Shannon entropy reaches the limit of their class."""
+    counts, groups = Counter(candidate[:WINDOW]), [0] * 6
+    for c in candidate[:WINDOW]:
+        groups[_GROUPS[c]] += 1
     cost = sum(_COST[n] for n in counts.values())
-    most = WINDOW * (math.log2(WINDOW) - least_bits) + 1e-9
     start = end = -1
     for at in range(len(candidate) - WINDOW + 1):
         if at:
@@ -53,7 +67,9 @@ def random_stretches(candidate: str, least_bits: float) -> Iterator[tuple[int, i
             counts[gone] -= 1
             cost += _COST[counts[come] + 1] - _COST[counts[come]]
             counts[come] += 1
-        if cost <= most:
+            groups[_GROUPS[gone]] -= 1
+            groups[_GROUPS[come]] += 1
+        if cost <= _MOST_COST and (kind := window_class(groups)) and cost <= _COST_LIMITS[kind]:
             if at > end:
                 if end > 0:
                     yield start, end
@@ -73,9 +89,8 @@ def find_secrets(text: str | None, allowed: Collection[str] = ()) -> list[Span]:
     spans += [(m.start(), m.end(), "hex") for m in _HEX.finditer(text)]
     known = list(spans)
     for m in _CANDIDATE.finditer(text):
-        kind = character_class(m[0])
-        if kind and m[0] not in allowed and not ALLOWED.fullmatch(m[0]):
-            for start, end in random_stretches(m[0], LEAST_BITS[kind]):
+        if m[0] not in allowed and not ALLOWED.fullmatch(m[0]):
+            for start, end in random_stretches(m[0]):
                 start, end = m.start() + start, m.start() + end
                 if not any(a <= start and end <= b for a, b, _ in known):
                     spans.append((start, end, "random"))
