@@ -59,7 +59,9 @@ def dedupe_lines(docs: DataFrame, bits: int = FILTER_BITS) -> DataFrame:
 
     held = stored(known.mapInPandas(suspects, "doc_id long, line binary"), "suspected-lines")
     first = held.groupBy("line").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
-    later = held.join(first.select("line", "first"), "line").where("doc_id > first")
+    # Stored, so that the join below shares no exchange with the aggregate and a frequent line can be split.
+    first = stored(first.select("line", "first"), "first-lines")
+    later = held.join(first, "line").where("doc_id > first")
     dropped = later.groupBy("doc_id").agg(F.collect_set("line").alias("__repeated"))
 
     @F.pandas_udf("text string, n_lines long, n_dropped long")
