@@ -3,7 +3,9 @@
 A window of words is judged by its anchor, the run of words in it with the smallest hash; equal
 windows have equal anchors. Windows whose anchor a pair of Bloom filters suspects in two documents
 are sent, as stretches of text, to the shard of the anchor. Each shard indexes its stretches and
-looks up every window by backward search, so that all occurrences of a window meet in one index.
+computes matching statistics by backward search: how many words of a window are found elsewhere,
+and if all are, the first document that holds them. A shard that a frequent passage has filled is cut
+into pieces with an index each; only the first holders of their windows are compared across pieces.
 """
 
 from __future__ import annotations
@@ -24,6 +26,10 @@ from casegrid.sources.workspace import stored
 WINDOW, ANCHOR = 13, 6
 #: Documents for which there is one shard, and shards that one task handles in turn.
 DOCS_A_SHARD, SHARDS_A_TASK = 250, 8
+#: Words in one index; a shard with more is cut into pieces.
+WORDS_AN_INDEX = 500_000
+#: Columns of packed numbers: ids of documents, where stretches start in them, their lengths, hashes of their words.
+PACKED = ("docs", "first", "lengths", "words")
 
 
 class BitRanks:
@@ -44,17 +50,21 @@ class BitRanks:
 
 
 class FMIndex:
-    """Index of a sequence of small numbers for patterns of at most 15 of them."""
+    """Index of a sequence of small numbers for patterns of at most 15 of them.
 
-    def __init__(self, symbols: np.ndarray) -> None:
+    It keeps the transformed sequence as a wavelet tree, and for each suffix the ``owner`` of its place.
+    """
+
+    def __init__(self, symbols: np.ndarray, owners: np.ndarray) -> None:
         # Doubling the compared length four times sorts suffixes by their first 16 symbols.
         rank = symbols.astype(np.int64)
         for length in (1, 2, 4, 8):
             following = np.zeros_like(rank)
             following[:-length] = rank[length:] + 1
             _, rank = np.unique(rank * (rank.size + 2) + following, return_inverse=True)
-        self.suffixes = np.argsort(rank, kind="stable")
-        transformed = symbols[self.suffixes - 1]
+        suffixes = np.argsort(rank, kind="stable")
+        self.owners = owners[suffixes]
+        transformed = symbols[suffixes - 1]
         self.starts = np.concatenate([[0], np.cumsum(np.bincount(symbols))])
         self.levels = []
         for shift in range(int(symbols.max()).bit_length() - 1, -1, -1):
@@ -72,13 +82,22 @@ class FMIndex:
             at = np.where(symbol >> shift & 1, bits.zeros + ones, at - ones)
         return at
 
-    def find(self, patterns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The interval of suffixes that begin with each row of ``patterns``, by backward search."""
-        last = patterns[:, -1]
-        low, high = self.starts[last], self.starts[last + 1]
+    def matching_statistics(self, patterns: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """How many last symbols of each row of ``patterns`` occur twice or more, and the interval of suffixes that begin with them.
+
+        Backward search adds a symbol at a time; rows that only one place continues drop out.
+        """
+        low, high = self.starts[patterns[:, -1]], self.starts[patterns[:, -1] + 1]
+        lengths = (high - low > 1).astype(np.int64)
+        going = np.flatnonzero(lengths)
         for symbol in patterns.T[-2::-1]:
-            low, high = (self.offsets[symbol] + self._descend(symbol, at) for at in (low, high))
-        return low, high
+            symbol = symbol[going]
+            below, above = (self.offsets[symbol] + self._descend(symbol, at[going]) for at in (low, high))
+            repeated = above - below > 1
+            going = going[repeated]
+            low[going], high[going] = below[repeated], above[repeated]
+            lengths[going] += 1
+        return lengths, low, high
 
 
 def word_hashes(text: str | None) -> np.ndarray:
@@ -100,59 +119,79 @@ def window_anchors(words: np.ndarray) -> np.ndarray:
     return least
 
 
-def _first_holders(docs: np.ndarray, lengths: np.ndarray, words: np.ndarray) -> np.ndarray:
-    """For each window of some stretches, in order, the smallest id of a document that holds it."""
+def _window_digests(words: np.ndarray, factor: int) -> np.ndarray:
+    """A 64-bit digest of every ``WINDOW`` numbers in a row."""
+    mixed = np.zeros(words.size - WINDOW + 1, np.uint64)
+    for at in range(WINDOW):
+        mixed = (mixed ^ words[at : at + mixed.size].astype(np.uint64)) * np.uint64(factor)
+        mixed ^= mixed >> np.uint64(29)
+    return mixed
+
+
+def _first_holders(docs: np.ndarray, lengths: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each window of some stretches, in order: where it starts in ``words``, and the smallest id of a document that holds it."""
     ends = np.cumsum(lengths + 1)
     _, dense = np.unique(words, return_inverse=True)
     symbols = np.zeros(int(ends[-1]), np.int64)
     inside = np.ones(symbols.size, bool)
     inside[ends - 1] = False
     symbols[inside] = dense + 1
-    starts = np.repeat(ends - lengths - 1, lengths - WINDOW + 1)
-    starts += np.arange(starts.size) - np.repeat(np.cumsum(lengths - WINDOW + 1) - (lengths - WINDOW + 1), lengths - WINDOW + 1)
-    index = FMIndex(symbols)
-    owner = np.repeat(docs, lengths + 1)[index.suffixes]
+    n_windows = lengths - WINDOW + 1
+    stretch = np.repeat(np.arange(lengths.size), n_windows)
+    starts = (ends - lengths - 1 - np.cumsum(n_windows) + n_windows)[stretch] + np.arange(stretch.size)
+    ids, owner = np.unique(docs, return_inverse=True)
+    index = FMIndex(symbols, np.repeat(owner.astype(np.int32), lengths + 1))
     windows = np.lib.stride_tricks.sliding_window_view(symbols, WINDOW)
     # Copies of a window are looked up once.
-    mixed = np.zeros(symbols.size - WINDOW + 1, np.uint64)
-    for at in range(WINDOW):
-        mixed = (mixed ^ symbols[at : at + mixed.size].astype(np.uint64)) * np.uint64(0x9E3779B97F4A7C15)
-        mixed ^= mixed >> np.uint64(29)
-    _, sample, which = np.unique(mixed[starts], return_index=True, return_inverse=True)
-    holders = np.empty(sample.size, np.int64)
+    _, sample, which = np.unique(_window_digests(symbols, 0x9E3779B97F4A7C15)[starts], return_index=True, return_inverse=True)
+    # What stands in one place only is held by the document it was taken from.
+    holders = owner[stretch[sample]]
     for part in range(0, sample.size, 100_000):
-        low, high = index.find(windows[starts[sample[part : part + 100_000]]])
+        matched, low, high = index.matching_statistics(windows[starts[sample[part : part + 100_000]]])
         # Intervals of different windows do not overlap; in order, each minimum is one slice.
-        order = np.argsort(low)
-        bounds = np.stack([low[order], high[order]], axis=1).ravel()
-        least = np.minimum.reduceat(np.append(owner, np.iinfo(np.int64).max), bounds)[::2]
-        holders[part + order] = least
-    return holders[which]
+        repeated = np.flatnonzero(matched == WINDOW)
+        repeated = repeated[np.argsort(low[repeated])]
+        if repeated.size:
+            bounds = np.stack([low[repeated], high[repeated]], axis=1).ravel()
+            holders[part + repeated] = np.minimum.reduceat(np.append(index.owners, ids.size), bounds)[::2]
+    return starts - stretch, ids[holders[which]]
+
+
+def _by_document(owner: np.ndarray, place: np.ndarray) -> pd.DataFrame:
+    """Places packed into one row for each document."""
+    order = np.argsort(owner, kind="stable")
+    owner, place = owner[order], place[order].astype(np.int32)
+    cuts = np.flatnonzero(np.diff(owner)) + 1
+    parts = np.split(place, cuts) if owner.size else []
+    return pd.DataFrame({"doc_id": owner[np.append(0, cuts)] if parts else [], "places": [part.tobytes() for part in parts]})
+
 
+def _judged_windows(docs: bytes, first: bytes, lengths: bytes, words: bytes, whole: bool) -> Iterator[pd.DataFrame]:
+    """Places of windows that an earlier document of this index holds too, by document.
 
-def _later_windows(docs: bytes, first: bytes, lengths: bytes, words: bytes) -> pd.DataFrame:
-    """Places of the windows of a shard that an earlier document holds too, by document."""
+    Unless the index has the ``whole`` shard, the windows of first holders follow with their digests.
+    """
     doc, start, n_words = np.frombuffer(docs, np.int64), np.frombuffer(first, np.int32), np.frombuffer(lengths, np.int32).astype(np.int64)
-    holders = _first_holders(doc, n_words, np.frombuffer(words, np.uint32))
+    word = np.frombuffer(words, np.uint32)
+    at, holders = _first_holders(doc, n_words, word)
     n = n_words - WINDOW + 1
     place = np.repeat(start - np.cumsum(n) + n, n) + np.arange(n.sum())
     owner = np.repeat(doc, n)
     later = holders < owner
-    owner, place = owner[later], place[later].astype(np.int32)
-    order = np.argsort(owner, kind="stable")
-    owner, place = owner[order], place[order]
-    cuts = np.flatnonzero(np.diff(owner)) + 1
-    parts = np.split(place, cuts) if owner.size else []
-    return pd.DataFrame({"doc_id": owner[np.append(0, cuts)] if parts else [], "places": [part.tobytes() for part in parts]})
+    yield _by_document(owner[later], place[later]).assign(place=None, a=None, b=None)
+    if not whole:
+        at, owner, place = at[~later], owner[~later], place[~later]
+        digests = (_window_digests(word, factor)[at].astype(np.int64) for factor in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F))
+        yield pd.DataFrame(dict(zip(("doc_id", "place", "a", "b"), (owner, place, *digests)))).assign(places=None)
 
 
-def dedupe_passages(docs: DataFrame) -> DataFrame:
+def dedupe_passages(docs: DataFrame, words_an_index: int = WORDS_AN_INDEX) -> DataFrame:
     """Drop every word of a 13-word window that also stands in a document with a smaller ``doc_id``.
 
     ``text`` becomes the remaining words joined by spaces; ``n_words`` and ``n_removed`` are added.
     Windows are judged on the texts as given. A null text has no words and becomes an empty text.
     Rows without a ``doc_id`` neither cause nor suffer removals; rows that share one are taken for
-    copies of one document. Other columns stay.
+    copies of one document. Other columns stay. ``words_an_index`` bounds the memory of a task, not the result.
     """
     known = docs.select("doc_id", "text").where("doc_id is not null")
     shards = max(8, known.count() // DOCS_A_SHARD)
@@ -182,15 +221,26 @@ def dedupe_passages(docs: DataFrame) -> DataFrame:
                     own = lengths[part]
                     at = np.repeat(starts[part] - np.cumsum(own) + own, own) + np.arange(own.sum())
                     packed = (doc[part], first[part].astype(np.int32), own.astype(np.int32), words[at].astype(np.uint32))
-                    yield pd.DataFrame([(int(shard[part[0]]), *(column.tobytes() for column in packed))], columns=["shard", "docs", "first", "lengths", "words"])
+                    yield pd.DataFrame([(int(shard[part[0]]), at.size, *(column.tobytes() for column in packed))], columns=["shard", "n", *PACKED])
 
     def repeats(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        rows = pd.concat([pd.DataFrame({"shard": [], "docs": []}), *batches])
-        for _, own in rows.groupby("shard"):
-            yield _later_windows(*(b"".join(own[column]) for column in ("docs", "first", "lengths", "words")))
-
-    sent = known.mapInPandas(stretches, "shard int, docs binary, first binary, lengths binary, words binary")
-    found = stored(sent.repartition(-(-shards // SHARDS_A_TASK), "shard").mapInPandas(repeats, "doc_id long, places binary"), "repeated-passages")
+        rows = pd.concat([pd.DataFrame({"shard": [], "piece": [], "pieces": []}), *batches])
+        for (_, _, pieces), own in rows.groupby(["shard", "piece", "pieces"]):
+            yield from _judged_windows(*(b"".join(own[column]) for column in PACKED), whole=pieces == 1)
+
+    packed = ", ".join(f"{column} binary" for column in PACKED)
+    sent = stored(known.mapInPandas(stretches, f"shard int, n long, {packed}"), "suspected-stretches")
+    crowded = sent.groupBy("shard").agg(F.ceil(F.sum("n") / words_an_index).cast("int").alias("pieces")).where("pieces > 1")
+    dealt = sent.join(stored(crowded, "crowded-shards"), "shard", "left").withColumn("pieces", F.coalesce("pieces", F.lit(1)))
+    dealt = dealt.withColumn("piece", F.expr("cast(pmod(xxhash64(docs, first), pieces) as int)")).drop("n")
+    judged = dealt.repartition(-(-shards // SHARDS_A_TASK), "shard", "piece").mapInPandas(repeats, "doc_id long, places binary, place int, a long, b long")
+    judged = stored(judged, "repeated-passages")
+    # The first holder within a piece may still come after that of another piece.
+    holders = judged.where("places is null").select("doc_id", "place", "a", "b")
+    first = holders.groupBy("a", "b").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
+    later = holders.join(first, ["a", "b"]).where("doc_id > first").select("doc_id", "place")
+    across = later.mapInPandas(lambda batches: (_by_document(b["doc_id"].to_numpy(), b["place"].to_numpy()) for b in batches), "doc_id long, places binary")
+    found = judged.where("places is not null").select("doc_id", "places").union(across)
     gathered = found.groupBy("doc_id").agg(F.collect_list("places").alias("__places"))
 
     @F.pandas_udf("text string, n_words long, n_removed long")
