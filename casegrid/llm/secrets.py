@@ -25,7 +25,7 @@ KINDS = ("assign", "access", "hex", "random")
 
 _CANDIDATE = re.compile(r"[A-Za-z0-9+/_-]{20,}={0,2}")
 #: Characters in a window, and the bits a character from which a window of each class counts as random.
-#: Joined words stay below the limits for letters: 99 of 100 runs of four English words have fewer bits.
+#: Joined words mostly stay below the limits for letters: about 99 of 100 runs of four words do.
 WINDOW = 20
 LEAST_BITS = {"hex": 3.0, "mixed": 3.7, "one case": 3.7, "both cases": 3.9}
 #: Public identifiers that look random: UUIDs, and paths or names of words joined by separators.
