@@ -90,7 +90,8 @@ def align_anchored(
         c = _collapsed(confirmed, dc, anchor=True).withColumnRenamed("vals", "c_vals")
         d = _collapsed(deaths, _in_order_of(dd, dc)).select("pais", "estado", F.col("vals").alias("d_vals"))
         r = _collapsed(recovered, _in_order_of(dr, dc)).select("pais", "estado", F.col("vals").alias("r_vals"))
-        joined = c.join(d, ["pais", "estado"], "left").join(r, ["pais", "estado"], "left")
+        # Spark takes a packed series for a single number, so by itself it would broadcast whole tables.
+        joined = c.join(d.hint("merge"), ["pais", "estado"], "left").join(r.hint("merge"), ["pais", "estado"], "left")
         return _explode_days(joined, LOCATION, dc).select(*TRUSTED_COLUMNS)
     keys = ["pais", "estado", "data"]
     cl = melt_packed(_collapsed(confirmed, dc, anchor=True), dc, LOCATION, COUNTS[0])

@@ -7,8 +7,10 @@ import re
 
 import pytest
 
+from casegrid.operators.align import align_anchored
 from casegrid.plans import analysis as A
 from casegrid.plans import revisions as R
+from casegrid.plans.lake import read_sources
 from conftest import data_dirs, duck, rows_of_spark
 
 
@@ -140,3 +142,13 @@ def test_chosen_pairs_and_countries_are_slices_of_the_full_reports(spark):
     assert rows_of_spark(A.trusted_audit(spark, path, pairs)) == rows_of_spark(wanted)
     chosen = A.compare_countries_weekly(spark, path, ["Hecesuene"])
     assert rows_of_spark(chosen) == rows_of_spark(A.compare_countries_weekly(spark, path).filter("pais = 'Hecesuene'"))
+
+
+def test_packed_series_are_never_broadcast(spark):
+    path = data_dirs()[0]
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        plan = _plan(align_anchored(*read_sources(spark, path)))
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert plan.count("SortMergeJoin") == 2 and "Broadcast" not in plan
