@@ -1,9 +1,10 @@
-"""Small relational helpers the jobs share: blank filters, previews and top-k."""
+"""Small relational helpers the jobs share: blank filters, previews, top-k and grouping by nearly unique keys."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,3 +27,37 @@ def preview(df: DataFrame, order_by: Sequence[str] = (), n: int = 20) -> DataFra
 def top_k(df: DataFrame, measure: str, k: int = 20, tie_break: Sequence[str] = ()) -> DataFrame:
     """The ``k`` rows with the highest non-null ``measure``, ties broken by ``tie_break``."""
     return df.filter(F.col(measure).isNotNull()).orderBy(F.desc(measure), *tie_break).limit(k)
+
+
+def spread_by(df: DataFrame, *keys: str) -> DataFrame:
+    """Shuffle on ``keys`` into as many partitions as the session asks for.
+
+    Compressed series look small to adaptive execution, which would merge many of them into one task.
+    """
+    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
+def combine_copies(df: DataFrame, sums: Sequence[str] = ()) -> DataFrame:
+    """Merge equal rows that stand near each other, adding up their bigint columns ``sums``.
+
+    Copies may remain, so a grouping has to follow. Where nearly every row is different, this replaces
+    the aggregation before a shuffle: that one would hold all rows of a task, while this holds one batch.
+    """
+    keys = [c for c in df.columns if c not in sums]
+
+    def combined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            groups = pa.Table.from_batches([batch]).group_by(keys, use_threads=False).aggregate([(c, "sum") for c in sums])
+            names = [f"{c}_sum" if c in sums else c for c in batch.schema.names]
+            yield from groups.select(names).rename_columns(batch.schema.names).to_batches()
+
+    return df.mapInArrow(combined, df.schema)
+
+
+def nearly_unique_sums(df: DataFrame, sums: Sequence[str] = ()) -> DataFrame:
+    """One row for each distinct combination of the other columns, with the totals of the bigint columns ``sums``."""
+    keys = [c for c in df.columns if c not in sums]
+    # A grouping does not recognise a shuffle on floating keys as its own and would add another.
+    exact = [c for c, kind in df.dtypes if c in keys and kind not in ("float", "double")]
+    spread = spread_by(combine_copies(df, sums), *exact)
+    return spread.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in sums]) if sums else spread.dropDuplicates()

@@ -11,7 +11,7 @@ from casegrid.functions.calendar import utc_midnight
 from casegrid.functions.scalar import blank_to_empty
 from casegrid.functions.sqltext import int_array
 from casegrid.operators.align import TRUSTED_COLUMNS
-from casegrid.operators.relational import filter_nonblank
+from casegrid.operators.relational import filter_nonblank, nearly_unique_sums
 from casegrid.operators.reshape import EPOCH, collapse_locations, day_columns, packed_wide
 
 MONTH = ("ano", "mes")
@@ -24,11 +24,12 @@ def compare_by_month(expected: DataFrame, stored: DataFrame) -> DataFrame:
     paired one to one: each distinct row is counted on both sides in one aggregate, so no side is
     joined and repeated rows collapse before the shuffle.
     """
+    count = lambda n: F.lit(n).cast("bigint")
     sides = [
-        table.select(*TRUSTED_COLUMNS, F.lit(e).alias("e"), F.lit(1 - e).alias("s")).withColumn("estado", blank_to_empty("estado"))
+        table.select(*TRUSTED_COLUMNS, count(e).alias("e"), count(1 - e).alias("s")).withColumn("estado", blank_to_empty("estado"))
         for table, e in ((expected, 1), (stored, 0))
     ]
-    rows = sides[0].unionByName(sides[1]).groupBy(*TRUSTED_COLUMNS).agg(F.sum("e").alias("e"), F.sum("s").alias("s"))
+    rows = nearly_unique_sums(sides[0].unionByName(sides[1]), ["e", "s"])
     zero = F.lit(0).cast("bigint")
     months = rows.groupBy(*MONTH).agg(
         F.sum("e").alias("expected_rows"), F.sum("s").alias("stored_rows"),

@@ -8,9 +8,12 @@ import re
 import pytest
 
 from casegrid.operators.align import align_anchored
+from casegrid.operators.relational import nearly_unique_sums
+from casegrid.operators.unmatched import compare_by_month
 from casegrid.plans import analysis as A
 from casegrid.plans import revisions as R
 from casegrid.plans.lake import read_sources
+from casegrid.sources.tables import read_trusted
 from conftest import data_dirs, duck, rows_of_spark
 
 
@@ -152,3 +155,27 @@ def test_packed_series_are_never_broadcast(spark):
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", "true")
     assert plan.count("SortMergeJoin") == 2 and "Broadcast" not in plan
+
+
+def _unaggregated_before_shuffles(spark, build) -> bool:
+    """Whether rows reach their shuffle without an aggregation that would hold all of a task's rows."""
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        plan = _plan(build())
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    rows = plan.find("MapInArrow")
+    return rows > 0 and "Aggregate" not in plan[plan.rindex("Exchange hashpartitioning", 0, rows) : rows]
+
+
+def test_stored_rows_are_compared_without_aggregating_before_the_shuffle(spark):
+    stored = read_trusted(spark, data_dirs()[0])
+    assert _unaggregated_before_shuffles(spark, lambda: compare_by_month(stored, stored))
+
+
+def test_sums_of_nearly_unique_rows_pair_null_nan_and_zeros(spark):
+    rows = [("a", None, 1), ("a", None, 2), (None, float("nan"), 3), (None, float("nan"), 4), ("b", 0.0, 5), ("b", -0.0, 6), ("b", 1.0, 7)]
+    df = spark.createDataFrame(rows, "k string, x double, n bigint").repartition(3)
+    sums = sorted(r["n"] for r in nearly_unique_sums(df, ["n"]).collect())
+    assert sums == [3, 7, 7, 11]
+    assert nearly_unique_sums(df.drop("n")).count() == 4
