@@ -5,11 +5,11 @@ map side, so a country that holds a large share of all rows never lands in one
 task) and windowed afterwards: a country's window partition then holds one row
 per day, bounded by the calendar rather than by the data volume.
 
-Location series first drop exact repeated rows (a grouped aggregate, so
-copies collapse on the map side even when one row is repeated a huge number
-of times), then shuffle once on the location key; the per-day sum and every
-window partitioned by location reuse that shuffle, and a location holds at
-most one row per day.
+Location series first merge exact repeated rows within each batch (so that a
+row repeated a huge number of times shrinks before the shuffle), then shuffle
+once on the location key; dropping the remaining copies, the per-day sum and
+every window partitioned by location reuse that shuffle, and a location holds
+at most one row per day.
 """
 
 from __future__ import annotations
@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from casegrid.functions.calendar import epoch_day, utc_month, utc_year
 from casegrid.functions.scalar import blank_to_empty, round_to_long
+from casegrid.operators.relational import combine_copies, spread_by
 
 COUNTS = ("quantidade_confirmados", "quantidade_mortes", "quantidade_recuperados")
 LOCATION = ("pais", "estado", "latitude", "longitude")
@@ -64,9 +65,11 @@ def location_daily(trusted: DataFrame, measures: Sequence[str] = COUNTS) -> Data
     summed per count, NULL if all are NULL. The result carries the location
     key columns ``_lat_k``/``_lon_k`` and stays hash-partitioned on
     :data:`LOCATION_KEY`, so windows by location add no shuffle. Copies are
-    dropped before that shuffle, with partial aggregation on the map side.
+    merged batch by batch before that shuffle; the rest of them meet after it.
     """
-    keyed = trusted.withColumns(
+    # Without counts to add up, only the days present matter.
+    rows = trusted if measures else trusted.select(*LOCATION, "data")
+    keyed = combine_copies(rows).withColumns(
         {
             "_estado_raw": F.col("estado"),
             "estado": blank_to_empty("estado"),
@@ -74,7 +77,9 @@ def location_daily(trusted: DataFrame, measures: Sequence[str] = COUNTS) -> Data
             "_lon_k": coordinate_key("longitude"),
         }
     )
-    located = keyed.dropDuplicates().repartition(*LOCATION_KEY)
+    located = spread_by(keyed, *LOCATION_KEY)
+    if measures:
+        located = located.dropDuplicates()
     return located.groupBy(*LOCATION_KEY, "data").agg(
         F.any_value("latitude").alias("latitude"),
         F.any_value("longitude").alias("longitude"),

@@ -97,7 +97,7 @@ def test_location_jobs_shuffle_for_the_dedupe_and_once_on_the_location(spark):
     try:
         for df in (A.daily_new_cases(spark, path), A.location_moving_average(spark, path), A.cumulative_decreases(spark, path)):
             plan = _plan(df)
-            assert plan.count("Exchange hashpartitioning") == 2
+            assert plan.count("Exchange hashpartitioning") == 1
             assert len(re.findall(r"Exchange hashpartitioning\(pais#\d+, estado#\d+, _lat_k#\d+, _lon_k#\d+,", plan)) == 1
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", "true")
@@ -179,3 +179,7 @@ def test_sums_of_nearly_unique_rows_pair_null_nan_and_zeros(spark):
     sums = sorted(r["n"] for r in nearly_unique_sums(df, ["n"]).collect())
     assert sums == [3, 7, 7, 11]
     assert nearly_unique_sums(df.drop("n")).count() == 4
+
+
+def test_gaps_are_found_without_aggregating_before_the_shuffle(spark):
+    assert _unaggregated_before_shuffles(spark, lambda: A.date_gaps(spark, data_dirs()[0]))
