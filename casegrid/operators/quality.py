@@ -19,7 +19,7 @@ from casegrid.operators.reshape import (
     pack_days,
     packed_wide,
 )
-from casegrid.operators.relational import top_k
+from casegrid.operators.relational import nearly_unique_sums, top_k
 from casegrid.operators.series import COUNTS, SMOOTHED
 
 
@@ -278,11 +278,11 @@ def trusted_rule_checks(trusted: DataFrame) -> tuple[DataFrame, DataFrame]:
     'empty_country', 'null_day', 'calendar_mismatch', 'negative_count', and
     'repeated_row' for each copy after the first of an identical row. Clean
     rows are the rest: one copy of each row that breaks no per-row rule.
-    Copies are counted with a grouped aggregate, so a row repeated many times
-    never gathers in one task.
+    Copies are counted within each batch before they are shuffled, so a row
+    repeated many times never gathers in one task.
     """
     cols = list(TRUSTED_ROW)
-    counted = trusted.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
+    counted = nearly_unique_sums(trusted.select(*cols, F.lit(1).cast("bigint").alias("_copies")), ["_copies"])
     pais, data = F.col("pais"), F.col("data")
     differs = (F.col("ano") != utc_year(data)) | (F.col("mes") != utc_month(data))
     rules = {

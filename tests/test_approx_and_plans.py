@@ -8,6 +8,7 @@ import re
 import pytest
 
 from casegrid.operators.align import align_anchored
+from casegrid.operators.quality import trusted_rule_checks
 from casegrid.operators.relational import nearly_unique_sums
 from casegrid.operators.unmatched import compare_by_month
 from casegrid.plans import analysis as A
@@ -183,3 +184,7 @@ def test_sums_of_nearly_unique_rows_pair_null_nan_and_zeros(spark):
 
 def test_gaps_are_found_without_aggregating_before_the_shuffle(spark):
     assert _unaggregated_before_shuffles(spark, lambda: A.date_gaps(spark, data_dirs()[0]))
+
+
+def test_rules_are_checked_without_aggregating_before_the_shuffle(spark):
+    assert _unaggregated_before_shuffles(spark, lambda: trusted_rule_checks(read_trusted(spark, data_dirs()[0]))[1])
