@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from casegrid.functions.calendar import days_between, epoch_day, utc_month, utc_year
 from casegrid.functions.scalar import guarded_ratio
+from casegrid.operators.relational import nearly_unique_sums
 from casegrid.operators.series import (
     COUNTS,
     SMOOTHED,
@@ -86,13 +87,13 @@ def top_countries_per_month(trusted: DataFrame, k: int = 10) -> DataFrame:
 def province_share(trusted: DataFrame) -> DataFrame:
     """Each distinct row's share of its country's confirmed total on the same day.
 
-    Copies are dropped with a grouped aggregate (partial on the map side), the
+    Copies are merged within each batch and dropped after a shuffle, the
     country-day totals come from a second grouped aggregate, and the rows are
     joined back to their total. A country-day with very many rows is then a
     skewed join partition, which adaptive execution splits, rather than one
     window partition held by a single task.
     """
-    distinct = trusted.dropDuplicates()
+    distinct = nearly_unique_sums(trusted)
     totals = distinct.groupBy(F.col("pais").alias("_pais"), F.col("data").alias("_data")).agg(F.sum(CONFIRMED).alias("total_pais"))
     joined = distinct.join(totals, F.col("pais").eqNullSafe(F.col("_pais")) & F.col("data").eqNullSafe(F.col("_data")))
     return joined.select(

@@ -188,3 +188,7 @@ def test_gaps_are_found_without_aggregating_before_the_shuffle(spark):
 
 def test_rules_are_checked_without_aggregating_before_the_shuffle(spark):
     assert _unaggregated_before_shuffles(spark, lambda: trusted_rule_checks(read_trusted(spark, data_dirs()[0]))[1])
+
+
+def test_shares_are_computed_without_aggregating_before_the_shuffle(spark):
+    assert _unaggregated_before_shuffles(spark, lambda: A.province_share(spark, data_dirs()[0]))
