@@ -13,6 +13,7 @@ from casegrid.operators.relational import nearly_unique_sums
 from casegrid.operators.unmatched import compare_by_month
 from casegrid.plans import analysis as A
 from casegrid.plans import revisions as R
+from casegrid.plans.epidemics import effective_reproduction_number
 from casegrid.plans.lake import read_sources
 from casegrid.sources.tables import read_trusted
 from conftest import data_dirs, duck, rows_of_spark
@@ -192,3 +193,7 @@ def test_rules_are_checked_without_aggregating_before_the_shuffle(spark):
 
 def test_shares_are_computed_without_aggregating_before_the_shuffle(spark):
     assert _unaggregated_before_shuffles(spark, lambda: A.province_share(spark, data_dirs()[0]))
+
+
+def test_reproduction_numbers_start_without_aggregating_before_the_shuffle(spark):
+    assert _unaggregated_before_shuffles(spark, lambda: effective_reproduction_number(spark, data_dirs()[0]))
