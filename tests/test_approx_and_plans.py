@@ -197,3 +197,7 @@ def test_shares_are_computed_without_aggregating_before_the_shuffle(spark):
 
 def test_reproduction_numbers_start_without_aggregating_before_the_shuffle(spark):
     assert _unaggregated_before_shuffles(spark, lambda: effective_reproduction_number(spark, data_dirs()[0]))
+
+
+def test_increment_quantiles_start_without_aggregating_before_the_shuffle(spark):
+    assert _unaggregated_before_shuffles(spark, lambda: A.approx_new_case_quantiles(spark, data_dirs()[0]))
