@@ -14,7 +14,7 @@ from casegrid.operators.unmatched import compare_by_month
 from casegrid.plans import analysis as A
 from casegrid.plans import revisions as R
 from casegrid.plans.epidemics import effective_reproduction_number
-from casegrid.plans.lake import read_sources
+from casegrid.plans.lake import read_sources, restrict_days
 from casegrid.sources.tables import read_trusted
 from conftest import data_dirs, duck, rows_of_spark
 
@@ -201,3 +201,12 @@ def test_reproduction_numbers_start_without_aggregating_before_the_shuffle(spark
 
 def test_increment_quantiles_start_without_aggregating_before_the_shuffle(spark):
     assert _unaggregated_before_shuffles(spark, lambda: A.approx_new_case_quantiles(spark, data_dirs()[0]))
+
+
+def test_series_of_chosen_months_are_never_broadcast(spark):
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        plan = _plan(align_anchored(*(restrict_days(w, (2021, 1), (2021, 3)) for w in read_sources(spark, data_dirs()[0]))))
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert plan.count("SortMergeJoin") == 2 and "Broadcast" not in plan
