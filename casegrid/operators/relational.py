@@ -8,6 +8,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from casegrid.functions.calendar import utc_month, utc_year
+
 
 def filter_nonblank(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Keep rows whose listed columns are neither NULL nor '' (no trimming)."""
@@ -37,6 +39,18 @@ def spread_by(df: DataFrame, *keys: str) -> DataFrame:
     return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
 
 
+def spread_by_month(df: DataFrame, *place: str) -> DataFrame:
+    """Shuffle on the month of ``data`` and a share of the places, added as ``_month`` and ``_share``.
+
+    Groups and windows whose keys include both columns need no further shuffle. A place's days travel
+    together, so they compress well, and each task holds few months, which suits a table stored by month.
+    """
+    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    share = F.pmod(F.hash(*place), F.lit(max(1, parts // 8)))
+    month = utc_year("data") * 100 + utc_month("data")
+    return df.withColumns({"_month": month, "_share": share}).repartition(parts, "_month", "_share")
+
+
 def combine_copies(df: DataFrame, sums: Sequence[str] = ()) -> DataFrame:
     """Merge equal rows that stand near each other, adding up their bigint columns ``sums``.
 

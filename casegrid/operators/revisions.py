@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from casegrid.functions.calendar import MICROS_PER_DAY, utc_midnight, utc_month, utc_year
 from casegrid.functions.scalar import blank_to_empty, guarded_ratio
+from casegrid.operators.relational import spread_by_month
 from casegrid.operators.series import COUNTS
 
 KEY = ("pais", "estado", "data")
@@ -254,7 +255,7 @@ def overwritten_figures(stored: DataFrame, loaded: DataFrame) -> DataFrame:
     """Keys (pais, estado, data) whose summed counts differ between the stored trusted table and a new one.
 
     ``mudanca`` is ``new`` or ``removed`` for a key of one table only, else ``revised``; NULL differs from 0.
-    Both tables are summed in one aggregate, so neither is joined.
+    Both tables are summed in one aggregate, so neither is joined, after one shuffle by month and place.
     """
     names = dict(zip(COUNTS, ("confirmados", "mortes", "recuperados")))
     sides = {"antes": stored, "depois": loaded}
@@ -267,7 +268,8 @@ def overwritten_figures(stored: DataFrame, loaded: DataFrame) -> DataFrame:
     ]
     figures = [f"{n}_{side}" for n in names.values() for side in sides]
     has = {side: F.bool_or(F.col("side") == side).alias(side) for side in sides}
-    summed = rows[0].unionByName(rows[1]).groupBy(*KEY).agg(*has.values(), *[F.sum(f).alias(f) for f in figures])
+    both = spread_by_month(rows[0].unionByName(rows[1]), "pais", "estado")
+    summed = both.groupBy("_month", "_share", *KEY).agg(*has.values(), *[F.sum(f).alias(f) for f in figures])
     differs = reduce(lambda a, b: a | b, [~F.col(f"{n}_antes").eqNullSafe(F.col(f"{n}_depois")) for n in names.values()])
     change = F.when(~F.col("antes"), "new").when(~F.col("depois"), "removed").when(differs, "revised")
     return summed.withColumn("mudanca", change).where("mudanca is not null").select(*KEY, "mudanca", *figures)

@@ -117,7 +117,7 @@ def load_with_history(spark: SparkSession, lake_dir: str, loaded: DataFrame) ->
     new = stage_rows(loaded.select(*TRUSTED_COLUMNS), path, TRUSTED_PARTITIONS)
     earlier = spark.read.parquet(history).agg(F.max("carga")).first()[0] if table_exists(spark, history) else None
     load = (earlier or 0) + 1
-    changes = stage_rows(overwritten_figures(old, new).withColumn("carga", F.lit(load)), history, ("carga",))
+    changes = stage_rows(overwritten_figures(old, new).withColumn("carga", F.lit(load)), history, ("carga",), arranged=True)
     months = old.select(*TRUSTED_PARTITIONS).union(new.select(*TRUSTED_PARTITIONS)).distinct()
     replace_together({"trusted_history": changes.select("carga").distinct(), "trusted": months}, lake_dir)
     recorded = spark.read.schema(changes.schema).parquet(history)

@@ -56,16 +56,17 @@ def table_exists(spark: SparkSession, path: str) -> bool:
     return True
 
 
-def stage_rows(df: DataFrame, path: str, partition_by: Sequence[str]) -> DataFrame:
+def stage_rows(df: DataFrame, path: str, partition_by: Sequence[str], arranged: bool = False) -> DataFrame:
     """Write rows meant for the table at ``path`` beside its partitions and read them back.
 
     ``df`` may read from the table. Readers of the table do not see staged
     rows. Columns that start with an underscore help to choose partitions and
     never reach the table. A replacement left over from a stopped run must be
-    finished first, since this overwrites its rows.
+    finished first, since this overwrites its rows. Rows that are ``arranged``, each task holding few
+    partitions, are written without a shuffle.
     """
     staged = f"{path}/_staged/rows"
-    compact_partition_files(df, partition_by).write.mode("overwrite").parquet(staged)
+    (df if arranged else compact_partition_files(df, partition_by)).write.mode("overwrite").parquet(staged)
     return df.sparkSession.read.schema(df.schema).parquet(staged)
 
 

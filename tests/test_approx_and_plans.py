@@ -16,6 +16,7 @@ from casegrid.plans import revisions as R
 from casegrid.plans.epidemics import effective_reproduction_number
 from casegrid.plans.lake import read_sources, restrict_days
 from casegrid.sources.tables import read_trusted
+from casegrid.operators.revisions import overwritten_figures
 from conftest import data_dirs, duck, rows_of_spark
 
 
@@ -210,3 +211,17 @@ def test_series_of_chosen_months_are_never_broadcast(spark):
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", "true")
     assert plan.count("SortMergeJoin") == 2 and "Broadcast" not in plan
+
+
+def _static_plan(spark, build) -> str:
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        return _plan(build())
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+
+
+def test_overwritten_figures_shuffle_once_by_month(spark):
+    stored = read_trusted(spark, data_dirs()[0])
+    plan = _static_plan(spark, lambda: overwritten_figures(stored, stored))
+    assert plan.count("Exchange") == 1 and "Aggregate" not in plan[plan.index("Exchange hashpartitioning(_month") :]
