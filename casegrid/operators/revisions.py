@@ -50,12 +50,17 @@ def distinct_messages(rev: DataFrame) -> DataFrame:
     return rev.dropDuplicates(["report_id"])
 
 
-def latest_revisions(rev: DataFrame) -> DataFrame:
-    """The newest revision of each key, with its report id, time, coordinates and counts."""
+def latest_revisions(rev: DataFrame, by_month: bool = False) -> DataFrame:
+    """The newest revision of each key, with its report id, time, coordinates and counts.
+
+    With ``by_month`` the rows come arranged for a table stored by month.
+    """
     newest = F.max(
         F.struct("reported_at", "report_id", "latitude", "longitude", *COUNTS)
     ).alias("_n")
-    picked = keyed_revisions(rev).groupBy(*KEY).agg(newest)
+    keyed = keyed_revisions(rev)
+    grouped = spread_by_month(keyed, "pais", "estado").groupBy("_month", "_share", *KEY) if by_month else keyed.groupBy(*KEY)
+    picked = grouped.agg(newest)
     return picked.select(*KEY, *[F.col(f"_n.{c}").alias(c) for c in LATEST_COLUMNS[3:]])
 
 

@@ -27,6 +27,7 @@ from casegrid.functions.calendar import MICROS_PER_DAY, utc_month, utc_year
 from casegrid.operators.revisions import (
     LATEST_COLUMNS,
     distinct_messages,
+    keyed_revisions,
     latest_revisions,
     lateness_micros,
 )
@@ -125,16 +126,15 @@ def run_until_caught_up(
 def upsert_latest_batch(batch: DataFrame, latest_path: str, totals_path: str | None = None) -> None:
     """Merge one batch into the newest-revision sink (and the country totals, if asked)."""
     spark = batch.sparkSession
-    incoming = _with_month(latest_revisions(batch))
-    months = _touched_months(incoming)
+    rows = keyed_revisions(batch).select(*LATEST_COLUMNS)
+    months = _touched_months(_with_month(rows))
     if not months:
         return
     finish_replacement(spark, latest_path)
     current = _read_months(spark, latest_path, months)
-    rows = incoming.drop(*MONTH)
     if current is not None:
         rows = rows.unionByName(current.select(*LATEST_COLUMNS))
-    merged = stage_rows(_with_month(latest_revisions(rows)), latest_path, MONTH)
+    merged = stage_rows(_with_month(latest_revisions(rows, by_month=True)), latest_path, MONTH, arranged=True)
     replace_partitions(merged.select(*MONTH).distinct(), latest_path)
     if totals_path:
         finish_replacement(spark, totals_path)

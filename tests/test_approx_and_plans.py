@@ -15,8 +15,10 @@ from casegrid.plans import analysis as A
 from casegrid.plans import revisions as R
 from casegrid.plans.epidemics import effective_reproduction_number
 from casegrid.plans.lake import read_sources, restrict_days
-from casegrid.sources.tables import read_trusted
+from casegrid.sources.tables import read_revisions, read_trusted
 from casegrid.operators.revisions import overwritten_figures
+from casegrid.sources import sinks
+from casegrid.streaming.revisions import upsert_latest_batch
 from conftest import data_dirs, duck, rows_of_spark
 
 
@@ -225,3 +227,17 @@ def test_overwritten_figures_shuffle_once_by_month(spark):
     stored = read_trusted(spark, data_dirs()[0])
     plan = _static_plan(spark, lambda: overwritten_figures(stored, stored))
     assert plan.count("Exchange") == 1 and "Aggregate" not in plan[plan.index("Exchange hashpartitioning(_month") :]
+
+
+def _shuffled_for_the_write(monkeypatch) -> list:
+    """Collects the tables that are shuffled once more to be written."""
+    seen = []
+    plain = sinks.compact_partition_files
+    monkeypatch.setattr(sinks, "compact_partition_files", lambda df, by=(): seen.append(df) or plain(df, by))
+    return seen
+
+
+def test_a_batch_is_merged_without_a_shuffle_for_the_write(spark, tmp_path, monkeypatch):
+    seen = _shuffled_for_the_write(monkeypatch)
+    upsert_latest_batch(read_revisions(spark, data_dirs()[0]).limit(20), str(tmp_path / "latest"))
+    assert not seen and spark.read.parquet(str(tmp_path / "latest")).count() > 0
