@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from casegrid.functions.calendar import MICROS_PER_DAY, utc_midnight, utc_month, utc_year
 from casegrid.functions.scalar import blank_to_empty, guarded_ratio
 from casegrid.operators.relational import spread_by_month
-from casegrid.operators.series import COUNTS
+from casegrid.operators.series import COUNTS, LOCATION
 
 KEY = ("pais", "estado", "data")
 LATEST_COLUMNS = (
@@ -176,49 +176,40 @@ TRUSTED_COLUMNS = (
 def upsert_revisions(trusted: DataFrame, rev: DataFrame) -> DataFrame:
     """The trusted table with the newest revisions merged in.
 
-    One full outer join on the key: a trusted row with a revision takes the
-    revision's non-null counts (other columns as stored); a revision without
-    trusted rows becomes a new row; trusted rows without a revision pass
-    unchanged. Also returns, in column ``_changed``, whether the row was
-    updated or inserted, so a writer can rewrite only the touched partitions,
-    and in ``_before`` the counts as they were stored, NULL for a new row.
+    A trusted row with a revision takes the newest one's non-null counts (other
+    columns as stored); the newest revision of a key without trusted rows becomes a
+    new row; trusted rows without a revision pass unchanged. Also returns, in column
+    ``_changed``, whether the row was updated or inserted, so a writer can rewrite
+    only the touched partitions, and in ``_before`` the counts as they were stored,
+    NULL for a new row.
+
+    Both tables meet in one shuffle that leaves the rows arranged by month.
     """
-    latest = latest_revisions(rev).select(
-        *KEY,
-        *[F.col(c).alias(f"_r_{c}") for c in ("latitude", "longitude", *COUNTS)],
-    ).withColumn("_rev", F.lit(True))
-    stored = trusted.withColumns({"_k_estado": blank_to_empty("estado"), "_stored": F.lit(True)})
-    joined = stored.join(
-        latest,
-        (stored["pais"] == latest["pais"])
-        & (stored["_k_estado"] == latest["estado"])
-        & (stored["data"] == latest["data"]),
-        "full",
+    sent = F.struct("reported_at", "report_id", *COUNTS, "latitude", "longitude")
+    stored = trusted.select(*TRUSTED_COLUMNS, F.lit(True).alias("_stored"))
+    # A revision without a day matches no stored row, not even one without a day.
+    revised = keyed_revisions(rev).select(
+        *LOCATION, "data", *[F.lit(None).cast("bigint").alias(m) for m in COUNTS],
+        utc_year("data").alias("ano"), utc_month("data").alias("mes"), F.col("data").isNull().alias("_apart"), sent.alias("_sent"),
     )
-    is_stored = F.col("_stored").isNotNull()
-
-    def pick(name: str) -> F.Column:
-        return F.when(is_stored, stored[name]).otherwise(latest[name] if name in KEY else F.col(f"_r_{name}"))
-
-    day = F.coalesce(stored["data"], latest["data"])
-    counts = {
-        m: F.when(is_stored, F.coalesce(F.col(f"_r_{m}"), stored[m])).otherwise(F.col(f"_r_{m}"))
-        for m in COUNTS
-    }
-    changed = ~is_stored | reduce(
-        lambda a, b: a | b, [~counts[m].eqNullSafe(stored[m]) for m in COUNTS]
+    rows = stored.unionByName(revised, allowMissingColumns=True).withColumns(
+        {"_k_estado": blank_to_empty("estado"), "_apart": F.coalesce("_apart", F.lit(False)), "_stored": F.coalesce("_stored", F.lit(False))}
     )
-    return joined.select(
-        pick("pais").alias("pais"),
-        pick("estado").alias("estado"),
-        pick("latitude").alias("latitude"),
-        pick("longitude").alias("longitude"),
-        day.alias("data"),
+    key = Window.partitionBy("_month", "_share", "pais", "_k_estado", "data", "_apart").orderBy(F.col("_sent").desc_nulls_last())
+    whole = key.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    matched = spread_by_month(rows, "pais", "_k_estado").withColumns(
+        {"_newest": F.first("_sent").over(whole), "_known": F.max("_stored").over(whole), "_n": F.row_number().over(key)}
+    )
+    counts = {m: F.coalesce(F.col(f"_newest.{m}"), F.col(m)) for m in COUNTS}
+    changed = reduce(lambda a, b: a | b, [~counts[m].eqNullSafe(F.col(m)) for m in COUNTS], ~F.col("_stored"))
+    return matched.where("_stored or (not _known and _n = 1)").select(
+        *LOCATION,
+        "data",
         *[counts[m].alias(m) for m in COUNTS],
-        F.when(is_stored, stored["ano"]).otherwise(utc_year(day)).alias("ano"),
-        F.when(is_stored, stored["mes"]).otherwise(utc_month(day)).alias("mes"),
+        "ano",
+        "mes",
         changed.alias("_changed"),
-        F.when(is_stored, F.struct(*[stored[m] for m in COUNTS])).alias("_before"),
+        F.when(F.col("_stored"), F.struct(*COUNTS)).alias("_before"),
     )
 
 

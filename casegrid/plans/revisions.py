@@ -63,7 +63,7 @@ def stage_merge(spark: SparkSession, trusted_path: str, rev: DataFrame) -> tuple
     partition = F.coalesce(rv.month_key("ano", "mes"), F.lit(-1))
     holding = table.filter(rv.month_key(utc_year("data"), utc_month("data")).isin(months)).select(partition.alias("m")).distinct()
     touched = partition.isin([*months, *(r["m"] for r in holding.collect())])
-    staged = stage_rows(rv.upsert_revisions(table.filter(touched), rev), trusted_path, TRUSTED_PARTITIONS)
+    staged = stage_rows(rv.upsert_revisions(table.filter(touched), rev), trusted_path, TRUSTED_PARTITIONS, arranged=True)
     return staged, table.filter(~touched)
 
 

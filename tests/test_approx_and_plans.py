@@ -6,6 +6,7 @@ import math
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from casegrid.operators.align import align_anchored
 from casegrid.operators.quality import trusted_rule_checks
@@ -16,7 +17,7 @@ from casegrid.plans import revisions as R
 from casegrid.plans.epidemics import effective_reproduction_number
 from casegrid.plans.lake import read_sources, restrict_days
 from casegrid.sources.tables import read_revisions, read_trusted
-from casegrid.operators.revisions import overwritten_figures
+from casegrid.operators.revisions import overwritten_figures, upsert_revisions
 from casegrid.sources import sinks
 from casegrid.streaming.revisions import upsert_latest_batch
 from conftest import data_dirs, duck, rows_of_spark
@@ -241,3 +242,20 @@ def test_a_batch_is_merged_without_a_shuffle_for_the_write(spark, tmp_path, monk
     seen = _shuffled_for_the_write(monkeypatch)
     upsert_latest_batch(read_revisions(spark, data_dirs()[0]).limit(20), str(tmp_path / "latest"))
     assert not seen and spark.read.parquet(str(tmp_path / "latest")).count() > 0
+
+
+def test_revisions_are_merged_in_one_shuffle(spark):
+    path = data_dirs()[0]
+    plan = _static_plan(spark, lambda: upsert_revisions(read_trusted(spark, path), read_revisions(spark, path)))
+    assert plan.count("Exchange") == 1 and "Join" not in plan
+
+
+def test_merged_revisions_never_match_a_missing_day(spark):
+    trusted = spark.createDataFrame(
+        [("A", None, 1.0, 1.0, None, 5, 5, 5, None, None)],
+        "pais string, estado string, latitude double, longitude double, data timestamp, quantidade_confirmados bigint, "
+        "quantidade_mortes bigint, quantidade_recuperados bigint, ano int, mes int",
+    )
+    rev = trusted.select("*", F.lit(1).cast("bigint").alias("report_id"), F.current_timestamp().alias("reported_at")).withColumn("quantidade_mortes", F.lit(7).cast("bigint"))
+    merged = upsert_revisions(trusted, rev.union(rev)).select("estado", "quantidade_mortes", "_changed").collect()
+    assert sorted(map(tuple, merged), key=str) == [("", 7, True), (None, 5, False)]
