@@ -9,10 +9,9 @@ from pyspark.sql import functions as F
 
 from casegrid.functions.calendar import utc_midnight
 from casegrid.functions.scalar import blank_to_empty
-from casegrid.functions.sqltext import int_array
 from casegrid.operators.align import TRUSTED_COLUMNS
 from casegrid.operators.relational import filter_nonblank, nearly_unique_sums
-from casegrid.operators.reshape import EPOCH, collapse_locations, day_columns, packed_wide
+from casegrid.operators.reshape import DayColumn, collapse_locations, day_columns, day_literals, packed_wide
 
 MONTH = ("ano", "mes")
 
@@ -38,34 +37,33 @@ def compare_by_month(expected: DataFrame, stored: DataFrame) -> DataFrame:
     return months.withColumn("intact", (F.col("missing_rows") == 0) & (F.col("surplus_rows") == 0))
 
 
-def _stopped(series: Column) -> Column:
-    """Which days of a running total are 0 after an earlier positive one, so that the place no longer reports."""
-    first = F.array_position(F.transform(series, lambda v: F.coalesce(v > 0, F.lit(False))), True)
-    return F.transform(series, lambda v, i: F.coalesce((v == 0) & (first > 0) & (i >= first), F.lit(False)))
-
-
 def country_active_cases(confirmed: DataFrame, deaths: DataFrame, recovered: DataFrame) -> DataFrame:
     """Per country and day, the three totals over all places of each table, and the active cases.
 
     The measures meet per country, so a province that one table lacks loses nothing. Recoveries are
     NULL on days on which any of the country's places has stopped reporting them. Every country of
     any table has a row for each day of any table.
+
+    A place has stopped on the days with a 0 after its first positive one, which is found once per place.
     """
     names = ("confirmados", "mortes", "recuperados")
     tables = dict(zip(names, (confirmed, deaths, recovered)))
     columns = {name: {d.day: d for d in day_columns(table)} for name, table in tables.items()}
     every = sorted(set().union(*columns.values()))
-    numbers = int_array((day - EPOCH).days for day in every)
     parts = []
     for name, table in tables.items():
         own = columns[name]
-        collapsed = collapse_locations(filter_nonblank(packed_wide(table, list(own.values())), ["pais"]))
-        # Cells in the order of all tables' days; a day that this table lacks is NULL.
-        places = {day: i for i, day in enumerate(own)}
-        series = F.transform(int_array(places.get(day, -1) for day in every), lambda i: F.when(i >= 0, F.get("vals", i)))
-        cells = collapsed.select("pais", series.alias("vals")).withColumn("off", _stopped(F.col("vals")) if name == "recuperados" else F.transform("vals", lambda v: F.lit(False)))
-        cells = cells.select("pais", F.inline(F.arrays_zip(numbers.alias("day"), F.col("vals").alias("v"), F.col("off").alias("off"))))
-        parts.append(cells.select("pais", "day", "off", *(F.col("v").alias(n) if n == name else F.lit(None).cast("bigint").alias(n) for n in names)))
+        # A day that this table lacks is an empty column.
+        lacking = [DayColumn(f"{day:d_%Y_%m_%d}", day) for day in every if day not in own]
+        whole = table.selectExpr("*", *(f"CAST(NULL AS BIGINT) AS {d.name}" for d in lacking))
+        days = sorted([*own.values(), *lacking], key=lambda d: d.day)
+        places = collapse_locations(filter_nonblank(packed_wide(whole, days), ["pais"]))
+        cells = F.arrays_zip(day_literals(days).alias("day"), F.col("vals").alias("v"))
+        first = F.array_position(F.transform("vals", lambda v: F.coalesce(v > 0, F.lit(False))), True)
+        began = F.when(first > 0, F.element_at(day_literals(days), first.cast("int")))
+        cells = places.select("pais", "vals", began.alias("began")).select("pais", "began", F.inline(cells))
+        off = F.coalesce((F.col("v") == 0) & (F.col("day") > F.col("began")), F.lit(False)) if name == "recuperados" else F.lit(False)
+        parts.append(cells.select("pais", "day", off.alias("off"), *(F.col("v").alias(n) if n == name else F.lit(None).cast("bigint").alias(n) for n in names)))
     daily = reduce(DataFrame.unionByName, parts).groupBy("pais", "day").agg(*(F.sum(n).alias(n) for n in names), F.bool_or("off").alias("off"))
     daily = daily.withColumn("recuperados", F.when(~F.col("off"), F.col("recuperados")))
     return daily.select("pais", utc_midnight(F.col("day")).alias("data"), *names, (F.col("confirmados") - F.col("mortes") - F.col("recuperados")).alias("ativos"))

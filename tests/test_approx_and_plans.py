@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from casegrid.operators.align import align_anchored
 from casegrid.operators.quality import trusted_rule_checks
 from casegrid.operators.relational import nearly_unique_sums
-from casegrid.operators.unmatched import compare_by_month
+from casegrid.operators.unmatched import compare_by_month, country_active_cases
 from casegrid.plans import analysis as A
 from casegrid.plans import revisions as R
 from casegrid.plans.epidemics import effective_reproduction_number
@@ -259,3 +259,8 @@ def test_merged_revisions_never_match_a_missing_day(spark):
     rev = trusted.select("*", F.lit(1).cast("bigint").alias("report_id"), F.current_timestamp().alias("reported_at")).withColumn("quantidade_mortes", F.lit(7).cast("bigint"))
     merged = upsert_revisions(trusted, rev.union(rev)).select("estado", "quantidade_mortes", "_changed").collect()
     assert sorted(map(tuple, merged), key=str) == [("", 7, True), (None, 5, False)]
+
+
+def test_active_cases_evaluate_a_series_once_per_place(spark):
+    plan = _static_plan(spark, lambda: country_active_cases(*read_sources(spark, data_dirs()[0])))
+    assert "array_position" in plan and not re.search(r"lambdafunction[^\n]*lambda v[^\n]*array_position", plan)
