@@ -264,3 +264,11 @@ def test_merged_revisions_never_match_a_missing_day(spark):
 def test_active_cases_evaluate_a_series_once_per_place(spark):
     plan = _static_plan(spark, lambda: country_active_cases(*read_sources(spark, data_dirs()[0])))
     assert "array_position" in plan and not re.search(r"lambdafunction[^\n]*lambda v[^\n]*array_position", plan)
+
+
+def test_a_lake_update_stages_merged_rows_without_a_shuffle_for_the_write(spark, tmp_path, monkeypatch):
+    path = str(tmp_path / "trusted")
+    read_trusted(spark, data_dirs()[0]).limit(50).write.partitionBy("ano", "mes").parquet(path)
+    seen = _shuffled_for_the_write(monkeypatch)
+    staged, _ = R.stage_merge(spark, path, read_revisions(spark, data_dirs()[0]).limit(20))
+    assert not seen and staged.count() > 0
