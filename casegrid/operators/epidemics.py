@@ -18,12 +18,13 @@ from casegrid.functions.calendar import epoch_day, utc_midnight
 from casegrid.functions.scalar import guarded_ratio
 from casegrid.operators.graph import components
 from casegrid.operators.location import location_new_cases
+from casegrid.operators.relational import spread_by
 from casegrid.operators.series import LOCATION
 from casegrid.sources.workspace import stored
 
 EARTH_KM = 6371.0
 #: Locations of a grid cell that are compared at once.
-BLOCK = 2000
+BLOCK = 100
 
 
 def country_calendar_cases(trusted: DataFrame, increments: Mapping[str, str] = {"novos_confirmados": "casos"}) -> DataFrame:
@@ -147,7 +148,12 @@ def rising_locations(trusted: DataFrame) -> DataFrame:
     sunday = -1 if last is None else last - (last + 4) % 7
     day, new = epoch_day("data"), F.coalesce("novos_confirmados", F.lit(0))
     weeks = [F.sum(F.when(day.between(end - 6, end), new).otherwise(0)).alias(name) for end, name in ((sunday, "casos"), (sunday - 7, "before"))]
-    placed = location_new_cases(trusted).where("latitude is not null and longitude is not null")
+    placed = trusted.where("latitude is not null and longitude is not null")
+    # The first increment of these weeks needs the location's last day before them; older days change nothing.
+    start = F.lit(sunday - 13)
+    days = placed.groupBy(*LOCATION).agg(F.max(day).alias("last"), F.max(F.when(day < start, day)).alias("before"))
+    oldest = days.where(F.col("last") >= start).agg(F.min("before")).first()[0]
+    placed = location_new_cases(placed.where(day >= (start if oldest is None else F.lit(oldest))))
     return placed.groupBy(*LOCATION).agg(*weeks).where("casos > before").drop("before")
 
 
@@ -171,24 +177,24 @@ def outbreak_clusters(trusted: DataFrame, km: float = 300) -> DataFrame:
 
     cubes = places.groupBy("cube", "cx", "cy", "cz").agg((F.floor(F.count("*") / BLOCK) + 1).cast("int").alias("parts"))
     steps = F.expr("filter(flatten(flatten(transform(sequence(-2, 2), i -> transform(sequence(-2, 2), j -> transform(sequence(-2, 2), k -> struct(i, j, k)))))), s -> s > struct(0, 0, 0))")
-    beside = cubes.select(F.col("cube").alias("a"), F.col("parts").alias("parts_a"), "cx", "cy", "cz", F.inline(steps).alias("i", "j", "k"))
-    beside = beside.select("a", "parts_a", *((F.col(f"c{c}") + F.col(s)).alias(f"c{c}") for c, s in zip("xyz", "ijk")))
-    pairs = stored(beside.join(cubes.select(F.col("cube").alias("b"), F.col("parts").alias("parts_b"), "cx", "cy", "cz"), ["cx", "cy", "cz"]).select("a", "b", "parts_a", "parts_b"), "neighbouring-cubes")
-
-    def dealt(own: str, other: str) -> DataFrame:
-        """The places of one side of every pair, in parts that each meet all parts of the other side."""
-        part = F.pmod(F.xxhash64("x", "y", "z"), f"parts_{own}").cast("int").alias(f"part_{own}")
-        every = F.explode(F.sequence(F.lit(0), F.col(f"parts_{other}") - 1)).alias(f"part_{other}")
-        points = places.select(F.col("cube").alias(own), "x", "y", "z").distinct()
-        return pairs.join(points, own).select("a", "b", part, every, "x", "y", "z").toDF("a", "b", f"part_{own}", f"part_{other}", "x", "y", "z")
-
-    def linked(key: tuple, left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
-        one, two = (side[["x", "y", "z"]].to_numpy() for side in (left, right))
-        near = any((((two - place) ** 2).sum(axis=1) <= reach**2 * (1 + 1e-12)).any() for place in one)
-        return pd.DataFrame({"a": [key[0]], "b": [key[1]]}) if near else pd.DataFrame({"a": np.zeros(0, int), "b": np.zeros(0, int)})
-
-    keys = ["a", "b", "part_a", "part_b"]
-    links = dealt("a", "b").groupBy(*keys).cogroup(dealt("b", "a").groupBy(*keys)).applyInPandas(linked, "a long, b long")
+    beside = cubes.select(F.col("cube").alias("a"), "cx", "cy", "cz", F.inline(steps).alias("i", "j", "k"))
+    beside = beside.select("a", *((F.col(f"c{c}") + F.col(s)).alias(f"c{c}") for c, s in zip("xyz", "ijk")))
+    pairs = stored(beside.join(cubes.select(F.col("cube").alias("b"), "cx", "cy", "cz"), ["cx", "cy", "cz"]).select("a", "b"), "neighbouring-cubes")
+
+    part = F.pmod(F.xxhash64("x", "y", "z"), "parts")
+    points = places.select("cube", "x", "y", "z").distinct().join(cubes.select("cube", "parts"), "cube")
+    blocks = points.groupBy("cube", part.alias("part")).agg(F.collect_list(F.struct("x", "y", "z")).alias("p"))
+    blocks = stored(blocks.select("cube", "part", "p.x", "p.y", "p.z"), "blocks-of-places")
+    one, two = (blocks.select(F.col("cube").alias(own), *(F.col(c).alias(f"{c}_{own}") for c in ("part", *"xyz"))) for own in "ab")
+    # Few bytes, much to compute: these rows need all tasks.
+    met = spread_by(pairs.join(one, "a").join(two, "b"), "a", "b", "part_a", "part_b")
+
+    @F.pandas_udf("boolean")
+    def near(xa: pd.Series, ya: pd.Series, za: pd.Series, xb: pd.Series, yb: pd.Series, zb: pd.Series) -> pd.Series:
+        squares = (sum(np.subtract.outer(u, v) ** 2 for u, v in zip(row[:3], row[3:])) for row in zip(xa, ya, za, xb, yb, zb))
+        return pd.Series([bool((d <= reach**2 * (1 + 1e-12)).any()) for d in squares], dtype=bool)
+
+    links = met.where(near(*(f"{c}_{own}" for own in "ab" for c in "xyz"))).select("a", "b").distinct()
     roots = stored(components(links), "outbreak-links")
     grouped = places.join(roots.withColumnRenamed("id", "cube"), "cube", "left").withColumn("foco", F.coalesce("root", "cube"))
     sizes = grouped.groupBy("foco").agg(F.count("*").alias("locais"), F.sum("casos").alias("casos_foco"))

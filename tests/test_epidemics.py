@@ -153,3 +153,15 @@ def test_deaths_after_cases(spark):
             assert tuple(got[pais, month])[3:6] == (delay, deaths, late)
             assert got[pais, month].letalidade == (deaths / late if late else None)
     assert got["short", 3].atraso_dias is None and got["without", 4].letalidade is None
+
+
+def test_clusters_need_no_series_from_long_ago(spark, monkeypatch):
+    first = dt.datetime(2021, 1, 1, tzinfo=dt.timezone.utc)
+    rows = [("A", "p", 1.0, 1.0, first + dt.timedelta(n), n * n) for n in range(90) if n != 70]
+    table = spark.createDataFrame(rows, "pais string, estado string, latitude double, longitude double, data timestamp, quantidade_confirmados bigint")
+    table = table.selectExpr("*", "0L as quantidade_mortes", "0L as quantidade_recuperados")
+    seen, plain = [], epidemics.location_new_cases
+    whole = epidemics.rising_locations(table).collect()
+    monkeypatch.setattr(epidemics, "location_new_cases", lambda rows: seen.append(rows) or plain(rows))
+    assert epidemics.rising_locations(table).collect() == whole and len(whole) == 1
+    assert seen[0].count() < 30
