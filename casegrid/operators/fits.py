@@ -22,6 +22,7 @@ from casegrid.operators.series import (
     COUNTS,
     LOCATION,
     LOCATION_KEY,
+    by_day,
     country_daily,
     location_daily,
 )
@@ -106,7 +107,7 @@ def weekly_new_cases(trusted: DataFrame) -> DataFrame:
     """
     reports = location_daily(trusted, [CONFIRMED]).filter(F.col(CONFIRMED).isNotNull())
     reports = reports.withColumn("day", epoch_day("data"))
-    earlier = Window.partitionBy(*LOCATION_KEY).orderBy("day")
+    earlier = by_day(LOCATION_KEY)
     steps = reports.select(
         "pais",
         "day",

@@ -7,9 +7,9 @@ per day, bounded by the calendar rather than by the data volume.
 
 Location series first merge exact repeated rows within each batch (so that a
 row repeated a huge number of times shrinks before the shuffle), then shuffle
-once on the location key; dropping the remaining copies, the per-day sum and
-every window partitioned by location reuse that shuffle, and a location holds
-at most one row per day.
+and sort once on the location key; dropping the remaining copies, the per-day sum
+and every window partitioned by location reuse both, and a location holds at most
+one row per day.
 """
 
 from __future__ import annotations
@@ -66,25 +66,31 @@ def location_daily(trusted: DataFrame, measures: Sequence[str] = COUNTS) -> Data
     key columns ``_lat_k``/``_lon_k`` and stays hash-partitioned on
     :data:`LOCATION_KEY`, so windows by location add no shuffle. Copies are
     merged batch by batch before that shuffle; the rest of them meet after it.
+
+    One sort brings a location's days, the rows of a day and their copies
+    together. Everything here and every window by location in day order reads
+    the rows in that order, so a task holds its rows once.
     """
     # Without counts to add up, only the days present matter.
     rows = trusted if measures else trusted.select(*LOCATION, "data")
     keyed = combine_copies(rows).withColumns(
         {
-            "_estado_raw": F.col("estado"),
+            "_unnamed": F.col("estado").isNull(),
             "estado": blank_to_empty("estado"),
             "_lat_k": coordinate_key("latitude"),
             "_lon_k": coordinate_key("longitude"),
         }
     )
     located = spread_by(keyed, *LOCATION_KEY)
+    day = Window.partitionBy(*LOCATION_KEY, "data")
+    others = [c for c in located.columns if c not in (*LOCATION, *LOCATION_KEY, "data")]
+    in_order = day.orderBy(*others)
+    numbered = located.withColumn("_n", F.row_number().over(in_order))
     if measures:
-        located = located.dropDuplicates()
-    return located.groupBy(*LOCATION_KEY, "data").agg(
-        F.any_value("latitude").alias("latitude"),
-        F.any_value("longitude").alias("longitude"),
-        *[F.sum(m).alias(m) for m in measures],
-    )
+        # Copies share a rank, which is the number of the first of them.
+        single = numbered.withColumn("_single", F.col("_n") == F.rank().over(in_order))
+        numbered = single.withColumns({m: F.sum(F.when(F.col("_single"), F.col(m))).over(day) for m in measures})
+    return numbered.where("_n = 1").select(*LOCATION_KEY, "data", "latitude", "longitude", *measures)
 
 
 def by_day(keys: Sequence[str]) -> Window:

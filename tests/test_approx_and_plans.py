@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 import re
 
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 from casegrid.operators.align import align_anchored
 from casegrid.operators.quality import trusted_rule_checks
 from casegrid.operators.relational import nearly_unique_sums
+from casegrid.operators.series import location_daily
 from casegrid.operators.unmatched import compare_by_month, country_active_cases
 from casegrid.plans import analysis as A
 from casegrid.plans import revisions as R
@@ -272,3 +274,23 @@ def test_a_lake_update_stages_merged_rows_without_a_shuffle_for_the_write(spark,
     seen = _shuffled_for_the_write(monkeypatch)
     staged, _ = R.stage_merge(spark, path, read_revisions(spark, data_dirs()[0]).limit(20))
     assert not seen and staged.count() > 0
+
+
+def _sorts_each_location_once(spark, build) -> bool:
+    """Whether a location's rows are held by one sort only, with no grouping beside it."""
+    steps = [line for line in _static_plan(spark, build).splitlines() if "_lat_k#" in line]
+    return sum(" Sort [" in f" {s}" for s in steps) == 1 and not any("Aggregate(keys=[pais" in s and "_lat_k" in s.split("functions=")[0] for s in steps)
+
+
+def test_increment_quantiles_hold_locations_once(spark):
+    assert _sorts_each_location_once(spark, lambda: A.approx_new_case_quantiles(spark, data_dirs()[0]))
+
+
+def test_location_series_drop_copies_and_add_up_different_rows(spark):
+    day = dt.datetime(2021, 1, 1)
+    rows = [("a", None, 0.0, None, day, 1, None), ("a", None, -0.0, None, day, 1, None), ("a", "", 0.0, None, day, 1, None), ("a", "", 0.0, None, day, 2, None), ("a", "p", None, float("nan"), day, None, 5)]
+    schema = "pais string, estado string, latitude double, longitude double, data timestamp, quantidade_confirmados bigint, quantidade_mortes bigint"
+    table = spark.createDataFrame(rows, schema).repartition(3)
+    found = location_daily(table, ["quantidade_confirmados", "quantidade_mortes"]).select("estado", "quantidade_confirmados", "quantidade_mortes")
+    assert sorted(map(tuple, found.collect())) == [("", 4, None), ("p", None, 5)]
+    assert location_daily(table, []).count() == 2
