@@ -16,7 +16,7 @@ from casegrid.operators.series import location_daily
 from casegrid.operators.unmatched import compare_by_month, country_active_cases
 from casegrid.plans import analysis as A
 from casegrid.plans import revisions as R
-from casegrid.plans.epidemics import effective_reproduction_number
+from casegrid.plans.epidemics import effective_reproduction_number, epidemic_waves
 from casegrid.plans.lake import read_sources, restrict_days
 from casegrid.sources.tables import read_revisions, read_trusted
 from casegrid.operators.revisions import overwritten_figures, upsert_revisions
@@ -290,6 +290,10 @@ def test_reproduction_numbers_hold_locations_once(spark):
     assert _sorts_each_location_once(spark, lambda: effective_reproduction_number(spark, data_dirs()[0]))
 
 
+def test_waves_hold_locations_once(spark):
+    assert _sorts_each_location_once(spark, lambda: epidemic_waves(spark, data_dirs()[0]))
+
+
 def test_location_series_drop_copies_and_add_up_different_rows(spark):
     day = dt.datetime(2021, 1, 1)
     rows = [("a", None, 0.0, None, day, 1, None), ("a", None, -0.0, None, day, 1, None), ("a", "", 0.0, None, day, 1, None), ("a", "", 0.0, None, day, 2, None), ("a", "p", None, float("nan"), day, None, 5)]
