@@ -298,6 +298,10 @@ def test_the_backtest_holds_locations_once(spark):
     assert _sorts_each_location_once(spark, lambda: A.forecast_backtest(spark, data_dirs()[0]))
 
 
+def test_forecasts_hold_locations_once(spark):
+    assert _sorts_each_location_once(spark, lambda: A.forecast_weekly_cases(spark, data_dirs()[0]))
+
+
 def test_location_series_drop_copies_and_add_up_different_rows(spark):
     day = dt.datetime(2021, 1, 1)
     rows = [("a", None, 0.0, None, day, 1, None), ("a", None, -0.0, None, day, 1, None), ("a", "", 0.0, None, day, 1, None), ("a", "", 0.0, None, day, 2, None), ("a", "p", None, float("nan"), day, None, 5)]
