@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casegrid.functions.calendar import utc_month, utc_year
 
+#: Rows that a task should hold at once; tables with more of them get more tasks.
+ROWS_PER_TASK = 1_000_000
+
 
 def filter_nonblank(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Keep rows whose listed columns are neither NULL nor '' (no trimming)."""
@@ -31,21 +35,27 @@ def top_k(df: DataFrame, measure: str, k: int = 20, tie_break: Sequence[str] = (
     return df.filter(F.col(measure).isNotNull()).orderBy(F.desc(measure), *tie_break).limit(k)
 
 
-def spread_by(df: DataFrame, *keys: str) -> DataFrame:
-    """Shuffle on ``keys`` into as many partitions as the session asks for.
+def parts_for(spark: SparkSession, rows: int) -> int:
+    """As many partitions as the session asks for, or more if ``rows`` would be too many for a task."""
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), math.ceil(rows / ROWS_PER_TASK))
+
+
+def spread_by(df: DataFrame, *keys: str, rows: int = 0) -> DataFrame:
+    """Shuffle on ``keys`` into as many partitions as the session asks for, or more if ``rows`` need them.
 
     Compressed series look small to adaptive execution, which would merge many of them into one task.
     """
-    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+    return df.repartition(parts_for(df.sparkSession, rows), *keys)
 
 
-def spread_by_month(df: DataFrame, *place: str) -> DataFrame:
+def spread_by_month(df: DataFrame, *place: str | Column, rows: int = 0) -> DataFrame:
     """Shuffle on the month of ``data`` and a share of the places, added as ``_month`` and ``_share``.
 
     Groups and windows whose keys include both columns need no further shuffle. A place's days travel
     together, so they compress well, and each task holds few months, which suits a table stored by month.
+    Pass the number of ``rows`` if they may be too many for the session's partitions.
     """
-    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    parts = parts_for(df.sparkSession, rows)
     share = F.pmod(F.hash(*place), F.lit(max(1, parts // 8)))
     month = utc_year("data") * 100 + utc_month("data")
     return df.withColumns({"_month": month, "_share": share}).repartition(parts, "_month", "_share")

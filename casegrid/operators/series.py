@@ -69,7 +69,8 @@ def location_daily(trusted: DataFrame, measures: Sequence[str] = COUNTS) -> Data
 
     One sort brings a location's days, the rows of a day and their copies
     together. Everything here and every window by location in day order reads
-    the rows in that order, so a task holds its rows once.
+    the rows in that order, so a task holds its rows once. The rows are counted first, since
+    the number of tasks follows from it: a larger table gets more of them, not larger ones.
     """
     # Without counts to add up, only the days present matter.
     rows = trusted if measures else trusted.select(*LOCATION, "data")
@@ -81,7 +82,7 @@ def location_daily(trusted: DataFrame, measures: Sequence[str] = COUNTS) -> Data
             "_lon_k": coordinate_key("longitude"),
         }
     )
-    located = spread_by(keyed, *LOCATION_KEY)
+    located = spread_by(keyed, *LOCATION_KEY, rows=trusted.count())
     day = Window.partitionBy(*LOCATION_KEY, "data")
     others = [c for c in located.columns if c not in (*LOCATION, *LOCATION_KEY, "data")]
     in_order = day.orderBy(*others)

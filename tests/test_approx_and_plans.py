@@ -9,6 +9,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from casegrid.operators import relational
 from casegrid.operators.align import align_anchored
 from casegrid.operators.quality import trusted_rule_checks
 from casegrid.operators.relational import nearly_unique_sums
@@ -310,3 +311,11 @@ def test_location_series_drop_copies_and_add_up_different_rows(spark):
     found = location_daily(table, ["quantidade_confirmados", "quantidade_mortes"]).select("estado", "quantidade_confirmados", "quantidade_mortes")
     assert sorted(map(tuple, found.collect())) == [("", 4, None), ("p", None, 5)]
     assert location_daily(table, []).count() == 2
+
+
+@pytest.mark.parametrize("job", [effective_reproduction_number])
+def test_location_jobs_get_more_tasks_for_more_rows(spark, monkeypatch, job):
+    rows = read_trusted(spark, data_dirs()[0]).count()
+    monkeypatch.setattr(relational, "ROWS_PER_TASK", rows // 20)
+    plan = _static_plan(spark, lambda: job(spark, data_dirs()[0]))
+    assert int(re.search(r"Exchange hashpartitioning\(pais#\d+, estado#\d+, _lat_k#\d+, _lon_k#\d+, (\d+)\)", plan)[1]) >= 20
