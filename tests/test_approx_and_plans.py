@@ -313,7 +313,7 @@ def test_location_series_drop_copies_and_add_up_different_rows(spark):
     assert location_daily(table, []).count() == 2
 
 
-@pytest.mark.parametrize("job", [effective_reproduction_number, epidemic_waves, A.forecast_backtest])
+@pytest.mark.parametrize("job", [effective_reproduction_number, epidemic_waves, A.forecast_backtest, A.forecast_weekly_cases])
 def test_location_jobs_get_more_tasks_for_more_rows(spark, monkeypatch, job):
     rows = read_trusted(spark, data_dirs()[0]).count()
     monkeypatch.setattr(relational, "ROWS_PER_TASK", rows // 20)
