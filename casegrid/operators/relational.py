@@ -61,6 +61,16 @@ def spread_by_month(df: DataFrame, *place: str | Column, rows: int = 0) -> DataF
     return df.withColumns({"_month": month, "_share": share}).repartition(parts, "_month", "_share")
 
 
+def deal_months(df: DataFrame, months: int, largest: int, *place: str) -> DataFrame:
+    """Give each task one month (``ano``, ``mes``), or a share of its places if the month is too large for one task.
+
+    ``months`` is their number and ``largest`` the number of rows of the largest one.
+    """
+    shares = max(1, math.ceil(largest / ROWS_PER_TASK))
+    month = F.col("ano") * 12 + F.col("mes")
+    return df.repartitionById(months * shares, month * shares + F.pmod(F.hash(*place), F.lit(shares)))
+
+
 def combine_copies(df: DataFrame, sums: Sequence[str] = ()) -> DataFrame:
     """Merge equal rows that stand near each other, adding up their bigint columns ``sums``.
 

@@ -9,6 +9,7 @@ tables of one clean run.
 from __future__ import annotations
 
 import logging
+from collections import Counter
 from collections.abc import Sequence
 from functools import reduce
 
@@ -19,8 +20,8 @@ from casegrid.functions.sqltext import select_names
 from casegrid.operators.align import TRUSTED_COLUMNS, align_anchored
 from casegrid.operators.growth import weekly_growth
 from casegrid.operators.quality import monthly_audit, refined_top_rows
-from casegrid.operators.relational import preview
-from casegrid.operators.reshape import day_columns
+from casegrid.operators.relational import deal_months, preview
+from casegrid.operators.reshape import LOCATION, day_columns
 from casegrid.operators.series import refined_rows
 from casegrid.sources.sinks import finish_replacement, overwrite_table, replace_partitions, stage_rows, table_exists
 from casegrid.sources.tables import (
@@ -112,12 +113,31 @@ def read_back(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFra
     return spark.read.schema(schema).parquet(path).select(*columns)
 
 
-def write_trusted(rows: DataFrame, lake_dir: str) -> str:
+def write_trusted(rows: DataFrame, lake_dir: str, months: tuple[int, int] | None = None) -> str:
+    """Replace a lake's trusted table by ``rows`` and return its path.
+
+    ``months`` tells how many there are and how many rows the largest has; without it they are counted. The
+    write sorts what a task holds, and series compress so well that their size does not show how much that is.
+    """
     path = f"{lake_dir}/trusted"
-    overwrite_table(rows, path, TRUSTED_PARTITIONS)
+    if months is None:
+        counts = rows.groupBy(*TRUSTED_PARTITIONS).count()
+        months = counts.agg(F.count("*"), F.coalesce(F.max("count"), F.lit(0))).first()
+    number, largest = months
+    overwrite_table(deal_months(rows, max(1, number), largest, *LOCATION), path, TRUSTED_PARTITIONS, arranged=True)
     return path
 
 
+def store_aligned(sources: Sequence[DataFrame], lake_dir: str) -> str:
+    """Write the trusted table of the three wide tables.
+
+    Each confirmed row has a cell for every day, which tells the size of a month before the tables are joined.
+    """
+    aligned = align_anchored(*sources)
+    days = Counter((d.day.year, d.day.month) for d in day_columns(sources[0]))
+    return write_trusted(aligned, lake_dir, (len(days), max(days.values(), default=0) * sources[0].count()))
+
+
 def build_trusted(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Turn the three wide tables into the trusted table, write it and return it.
 
@@ -125,7 +145,7 @@ def build_trusted(spark: SparkSession, data_dir: str, lake_dir: str | None = Non
     The write replaces the whole previous table.
     """
     lake_dir = lake_dir or new_run_dir(spark, "lake")
-    path = write_trusted(align_anchored(*read_sources(spark, data_dir)), lake_dir)
+    path = store_aligned(read_sources(spark, data_dir), lake_dir)
     return read_back(spark, path, TRUSTED_COLUMNS)
 
 
@@ -200,7 +220,7 @@ def run_daily(
     if not gate["passed"]:
         return spark.createDataFrame([], "table_name string, row_count bigint")
 
-    trusted_path = write_trusted(align_anchored(*sources), lake_dir)
+    trusted_path = store_aligned(sources, lake_dir)
     trusted = read_back(spark, trusted_path, TRUSTED_COLUMNS)
     report_trusted(trusted)
     audit = monthly_audit(trusted, audit_pairs)
@@ -280,7 +300,7 @@ def backfill_trusted_months(
     """
     if lake_dir is None:
         lake_dir = new_run_dir(spark, "lake")
-        write_trusted(align_anchored(*read_sources(spark, data_dir)), lake_dir)
+        store_aligned(read_sources(spark, data_dir), lake_dir)
     path = f"{lake_dir}/trusted"
     backfill_months(read_sources(spark, data_dir), path, first, last)
     return read_back(spark, path, TRUSTED_COLUMNS).filter(months_between(first, last))

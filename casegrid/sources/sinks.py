@@ -36,9 +36,12 @@ def compact_partition_files(df: DataFrame, partition_by: Sequence[str] = ()) ->
     return df.hint("rebalance", *partition_by) if partition_by else df.hint("rebalance")
 
 
-def overwrite_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
-    """Replace the whole table at ``path``; partitions absent from ``df`` disappear."""
-    writer = compact_partition_files(df, partition_by).write.mode("overwrite")
+def overwrite_table(df: DataFrame, path: str, partition_by: Sequence[str] = (), arranged: bool = False) -> None:
+    """Replace the whole table at ``path``; partitions absent from ``df`` disappear.
+
+    Rows that are ``arranged``, each task holding few partitions, are written without a further shuffle.
+    """
+    writer = (df if arranged else compact_partition_files(df, partition_by)).write.mode("overwrite")
     writer = writer.option("partitionOverwriteMode", "static")
     if partition_by:
         writer = writer.partitionBy(*partition_by)

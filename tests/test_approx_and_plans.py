@@ -18,7 +18,7 @@ from casegrid.operators.unmatched import compare_by_month, country_active_cases
 from casegrid.plans import analysis as A
 from casegrid.plans import revisions as R
 from casegrid.plans.epidemics import effective_reproduction_number, epidemic_waves
-from casegrid.plans.lake import read_sources, restrict_days
+from casegrid.plans.lake import build_trusted, read_sources, restrict_days
 from casegrid.sources.tables import read_revisions, read_trusted
 from casegrid.operators.revisions import overwritten_figures, upsert_revisions
 from casegrid.sources import sinks
@@ -319,3 +319,12 @@ def test_location_jobs_get_more_tasks_for_more_rows(spark, monkeypatch, job):
     monkeypatch.setattr(relational, "ROWS_PER_TASK", rows // 20)
     plan = _static_plan(spark, lambda: job(spark, data_dirs()[0]))
     assert int(re.search(r"Exchange hashpartitioning\(pais#\d+, estado#\d+, _lat_k#\d+, _lon_k#\d+, (\d+)\)", plan)[1]) >= 20
+
+
+def test_a_stored_month_is_shared_by_more_tasks_if_it_has_more_rows(spark, tmp_path, monkeypatch):
+    path = data_dirs()[0]
+    files = lambda lake: len(list((tmp_path / lake / "trusted").glob("ano=2021/mes=1/*.parquet")))
+    build_trusted(spark, path, str(tmp_path / "a"))
+    monkeypatch.setattr(relational, "ROWS_PER_TASK", 31 * read_sources(spark, path)[0].count() // 4)
+    assert build_trusted(spark, path, str(tmp_path / "b")).count() == spark.read.parquet(str(tmp_path / "a/trusted")).count()
+    assert files("a") == 1 and files("b") > 2
