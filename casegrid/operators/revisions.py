@@ -173,43 +173,35 @@ TRUSTED_COLUMNS = (
 )
 
 
-def upsert_revisions(trusted: DataFrame, rev: DataFrame) -> DataFrame:
+def upsert_revisions(trusted: DataFrame, rev: DataFrame, rows: int = 0) -> DataFrame:
     """The trusted table with the newest revisions merged in.
 
     A trusted row with a revision takes the newest one's non-null counts (other
     columns as stored); the newest revision of a key without trusted rows becomes a
     new row; trusted rows without a revision pass unchanged. Also returns, in column
     ``_changed``, whether the row was updated or inserted, so a writer can rewrite
-    only the touched partitions, and in ``_before`` the counts as they were stored,
-    NULL for a new row.
+    only the touched partitions, and in ``_stored`` whether it was there before.
 
-    Both tables meet in one shuffle that leaves the rows arranged by month.
+    Both tables meet in one shuffle that leaves the rows arranged by month. Pass the number
+    of their ``rows`` if they may be too many for the session's partitions.
     """
-    sent = F.struct("reported_at", "report_id", *COUNTS, "latitude", "longitude")
     stored = trusted.select(*TRUSTED_COLUMNS, F.lit(True).alias("_stored"))
-    # A revision without a day matches no stored row, not even one without a day.
     revised = keyed_revisions(rev).select(
-        *LOCATION, "data", *[F.lit(None).cast("bigint").alias(m) for m in COUNTS],
-        utc_year("data").alias("ano"), utc_month("data").alias("mes"), F.col("data").isNull().alias("_apart"), sent.alias("_sent"),
-    )
-    rows = stored.unionByName(revised, allowMissingColumns=True).withColumns(
-        {"_k_estado": blank_to_empty("estado"), "_apart": F.coalesce("_apart", F.lit(False)), "_stored": F.coalesce("_stored", F.lit(False))}
+        *LOCATION, "data", *COUNTS, utc_year("data").alias("ano"), utc_month("data").alias("mes"), F.lit(False).alias("_stored"), "reported_at", "report_id"
     )
-    key = Window.partitionBy("_month", "_share", "pais", "_k_estado", "data", "_apart").orderBy(F.col("_sent").desc_nulls_last())
+    both = spread_by_month(stored.unionByName(revised, allowMissingColumns=True), "pais", blank_to_empty("estado"), rows=rows)
+    # A revision without a day matches no stored row, not even one without a day.
+    apart = ~F.col("_stored") & F.col("data").isNull()
+    newest_first = [F.col(c).desc_nulls_last() for c in ("reported_at", "report_id", *COUNTS, "latitude", "longitude")]
+    key = Window.partitionBy("_month", "_share", "pais", blank_to_empty("estado"), "data", apart).orderBy("_stored", *newest_first)
     whole = key.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    matched = spread_by_month(rows, "pais", "_k_estado").withColumns(
-        {"_newest": F.first("_sent").over(whole), "_known": F.max("_stored").over(whole), "_n": F.row_number().over(key)}
+    matched = both.withColumns(
+        {"_newest": F.first(F.when(~F.col("_stored"), F.struct(*COUNTS))).over(whole), "_known": F.max("_stored").over(whole), "_n": F.row_number().over(key)}
     )
     counts = {m: F.coalesce(F.col(f"_newest.{m}"), F.col(m)) for m in COUNTS}
     changed = reduce(lambda a, b: a | b, [~counts[m].eqNullSafe(F.col(m)) for m in COUNTS], ~F.col("_stored"))
     return matched.where("_stored or (not _known and _n = 1)").select(
-        *LOCATION,
-        "data",
-        *[counts[m].alias(m) for m in COUNTS],
-        "ano",
-        "mes",
-        changed.alias("_changed"),
-        F.when(F.col("_stored"), F.struct(*COUNTS)).alias("_before"),
+        *LOCATION, "data", *[counts[m].alias(m) for m in COUNTS], "ano", "mes", changed.alias("_changed"), "_stored"
     )
 
 

@@ -9,7 +9,7 @@ from casegrid.functions.calendar import utc_month, utc_year
 from casegrid.operators import revisions as rv
 from casegrid.operators.align import TRUSTED_COLUMNS
 from casegrid.operators.series import SMOOTHED, refined_rows
-from casegrid.plans.lake import REFINED_COLUMNS, REFINED_PARTITIONS, TRUSTED_PARTITIONS, read_back
+from casegrid.plans.lake import REFINED_COLUMNS, REFINED_PARTITIONS, TRUSTED_PARTITIONS, read_back, write_trusted
 from casegrid.sources.sinks import (
     finish_replacement,
     materialize,
@@ -63,7 +63,9 @@ def stage_merge(spark: SparkSession, trusted_path: str, rev: DataFrame) -> tuple
     partition = F.coalesce(rv.month_key("ano", "mes"), F.lit(-1))
     holding = table.filter(rv.month_key(utc_year("data"), utc_month("data")).isin(months)).select(partition.alias("m")).distinct()
     touched = partition.isin([*months, *(r["m"] for r in holding.collect())])
-    staged = stage_rows(rv.upsert_revisions(table.filter(touched), rev), trusted_path, TRUSTED_PARTITIONS, arranged=True)
+    held = table.filter(touched)
+    merged = rv.upsert_revisions(held, rev, rows=held.count() + rev.count())
+    staged = stage_rows(merged, trusted_path, TRUSTED_PARTITIONS, arranged=True)
     return staged, table.filter(~touched)
 
 
@@ -90,9 +92,7 @@ def month_end_totals_as_known(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def store_trusted_copy(spark: SparkSession, data_dir: str, lake_dir: str) -> str:
     """Write the given trusted table into ``lake_dir`` as the stored, partitioned trusted table."""
-    path = f"{lake_dir}/trusted"
-    overwrite_table(read_trusted(spark, data_dir).select(*TRUSTED_COLUMNS), path, TRUSTED_PARTITIONS)
-    return path
+    return write_trusted(read_trusted(spark, data_dir).select(*TRUSTED_COLUMNS), lake_dir)
 
 
 def upsert_revisions_into_trusted(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
@@ -110,7 +110,7 @@ def upsert_revisions_into_trusted(spark: SparkSession, data_dir: str, lake_dir:
 def revision_impact_on_refined(spark: SparkSession, data_dir: str) -> DataFrame:
     """Country-days whose confirmed moving average changes once revisions are merged."""
     trusted = read_trusted(spark, data_dir)
-    merged = rv.upsert_revisions(trusted, read_revisions(spark, data_dir)).drop("_changed", "_before")
+    merged = rv.upsert_revisions(trusted, read_revisions(spark, data_dir)).drop("_changed", "_stored")
     m = SMOOTHED["quantidade_confirmados"]
     before = refined_rows(trusted).select(F.col("pais").alias("_pais"), F.col("data").alias("_data"), F.col(m).alias("before_confirmados"), F.lit(True).alias("_b"))
     after = refined_rows(merged).select("pais", "data", F.col(m).alias("after_confirmados"), F.lit(True).alias("_a"))
@@ -153,7 +153,7 @@ def incremental_refined_refresh(spark: SparkSession, data_dir: str, lake_dir: st
         overwrite_table(refined_rows(trusted), refined_path, REFINED_PARTITIONS)
     changed = materialize(rv.upsert_revisions(trusted, rev).filter("_changed").select("pais").distinct())
     merged = rv.upsert_revisions(*(t.join(changed, "pais", "left_semi") for t in (trusted, rev)))
-    return refresh_refined(spark, refined_path, merged.drop("_changed", "_before"), changed)
+    return refresh_refined(spark, refined_path, merged.drop("_changed", "_stored"), changed)
 
 
 # Reference SQL (DuckDB dialect, over views named after the tables) stating what

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from casegrid.operators.align import TRUSTED_COLUMNS, align_anchored
 from casegrid.operators.growth import weekly_growth
 from casegrid.operators.revisions import overwritten_figures
-from casegrid.operators.series import COUNTS, refined_rows
+from casegrid.operators.series import refined_rows
 from casegrid.plans.lake import (
     REFINED_COLUMNS,
     REFINED_PARTITIONS,
@@ -64,8 +64,9 @@ def apply_revisions(spark: SparkSession, lake_dir: str, rev: DataFrame) -> DataF
         finish_replacement(spark, f"{lake_dir}/{table}")
     staged, others = stage_merge(spark, f"{lake_dir}/trusted", rev)
     changed = staged.where("_changed")
-    before = changed.where("_before is not null").withColumns({m: F.col(f"_before.{m}") for m in COUNTS})
-    differences = {"trusted": stored(differing_rows(before.select(*TRUSTED_COLUMNS), changed.select(*TRUSTED_COLUMNS), TRUSTED_PARTITIONS), "changes")}
+    # Merging the same figures again changes nothing, so no changed row equals one that another replaced: all are unpaired.
+    unpaired = changed.groupBy(*TRUSTED_PARTITIONS).agg(F.count("*").alias("changed_rows"), F.count_if("_stored").alias("removed_rows"))
+    differences = {"trusted": stored(unpaired, "changes")}
 
     countries = stored(changed.select("pais").distinct(), "changed-countries")
     merged = others.unionByName(staged.select(*TRUSTED_COLUMNS)).join(countries, "pais", "left_semi")

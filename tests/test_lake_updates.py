@@ -137,3 +137,19 @@ def test_history_keeps_overwritten_figures(spark, monkeypatch):
     assert updates.load_with_history(spark, folder, frame(first)).count() == 3
     history = spark.read.parquet(f"{folder}/trusted_history")
     assert plain(history.where(F.col("carga") == 1).select(*updates.HISTORY_COLUMNS)) == want and history.count() == 6
+
+
+def test_changed_trusted_rows_are_counted_without_comparing_them(spark, monkeypatch):
+    first = [day_row("A", None, at(1, 1), 5, 1, 1), day_row("A", None, at(1, 1), 5, 1, 1), day_row("A", "", at(1, 1), 7, 1, 1), day_row("B", "", at(2, 1), 2, 0, 0)]
+    folder = tempfile.mkdtemp()
+    trusted = spark.createDataFrame(first, TRUSTED)
+    lake.write_trusted(trusted, folder)
+    lake.write_refined(trusted, folder)
+    lake.write_weekly_growth(trusted, folder)
+    compared, plain = [], updates.differing_rows
+    monkeypatch.setattr(updates, "differing_rows", lambda old, new, by: compared.append(old.columns) or plain(old, new, by))
+    feed = [message(1, ("A", None), at(1, 1), at(1, 2), 7), message(2, ("C", "x"), at(1, 3), at(1, 4), 1)]
+    report = updates.apply_revisions(spark, folder, spark.createDataFrame(feed, FEED)).where("table_name = 'trusted'").collect()
+    # Two rows rise to the figure that a third one has already; one place is new.
+    assert [tuple(r)[1:] for r in report] == [(2021, 5, 3, 2)]
+    assert len(compared) == 2 and not any("estado" in columns for columns in compared)
