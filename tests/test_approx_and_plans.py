@@ -19,6 +19,7 @@ from casegrid.plans import analysis as A
 from casegrid.plans import revisions as R
 from casegrid.plans.epidemics import effective_reproduction_number, epidemic_waves
 from casegrid.plans.lake import build_trusted, read_sources, restrict_days
+from casegrid.plans.published import country_situation_report
 from casegrid.sources.tables import read_revisions, read_trusted
 from casegrid.operators.revisions import overwritten_figures, upsert_revisions
 from casegrid.sources import sinks
@@ -328,3 +329,10 @@ def test_a_stored_month_is_shared_by_more_tasks_if_it_has_more_rows(spark, tmp_p
     monkeypatch.setattr(relational, "ROWS_PER_TASK", 31 * read_sources(spark, path)[0].count() // 4)
     assert build_trusted(spark, path, str(tmp_path / "b")).count() == spark.read.parquet(str(tmp_path / "a/trusted")).count()
     assert files("a") == 1 and files("b") > 2
+
+
+def test_the_daily_report_shares_a_large_month_among_tasks(spark, tmp_path, monkeypatch):
+    path = data_dirs()[0]
+    monkeypatch.setattr(relational, "ROWS_PER_TASK", 31 * read_sources(spark, path)[0].count() // 4)
+    country_situation_report(spark, path, str(tmp_path))
+    assert len(list((tmp_path / "trusted").glob("ano=2021/mes=1/*.parquet"))) > 2
